@@ -128,3 +128,23 @@ def python_bool_text(flag: Column | str) -> Column:
 def one_line(text: Column | str) -> Column:
     """Puts multi-line text (such as an address) on one line, joining lines with ', '."""
     return F.regexp_replace(_col(text), r"\r?\n", ", ")
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the instant with the same wall-clock reading in UTC.
+
+    Built from the day number and the time of day, so it never depends on the session
+    time zone; event-time watermarks and windows need this zoned type, and day windows
+    then start at the wall-clock midnight.
+    """
+    t = _col(ts)
+    micros = (F.unix_date(F.to_date(t)).cast("long") * F.lit(86400 * 1000000)
+              + F.hour(t).cast("long") * F.lit(3600 * 1000000)
+              + F.minute(t).cast("long") * F.lit(60 * 1000000)
+              + (F.date_part(F.lit("SECOND"), t) * F.lit(1000000)).cast("long"))
+    return F.timestamp_micros(micros)
+
+
+def instant_date(instant: Column | str) -> Column:
+    """The UTC calendar date of an instant (the inverse of `wall_clock_instant` for days)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86400 * 1000000)).cast("int"))

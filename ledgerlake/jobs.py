@@ -14,8 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.operators import analytics, conform, kpis, quality, sketches
-from ledgerlake.sources.tables import read_staging, read_table, read_typed
+from ledgerlake.plans import refresh, snapshots, storage
+from ledgerlake.session import run_folder
+from ledgerlake.sources import csv_io, landing
+from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
+from ledgerlake.streaming import jobs as stream_jobs
 
 
 def _typed(spark: SparkSession, folder: str):
@@ -204,3 +209,117 @@ def accounts_opened_before_join(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_on_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     _, accounts, txns = _typed(spark, folder)
     return quality.transactions_on_inactive_accounts(accounts, txns)
+
+
+# Landing files, staging loads and CSV round trips.
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_manifest(read_table(spark, folder, "landing_files"))
+
+
+def landing_publish(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.publish_landing(read_table(spark, folder, "landing_files"),
+                                   run_folder(spark, "landing-publish"))
+
+
+def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage all landing CSV files as text (replacing staging); returns staged transactions."""
+    staged = refresh.stage_landing(read_table(spark, folder, "landing_files"),
+                                   run_folder(spark, "staging"))
+    return staged["stg_transactions"]
+
+
+def csv_infer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fallback load: stage landing CSV files with inferred column types, replacing staging."""
+    target = run_folder(spark, "staging-inferred")
+    files = read_table(spark, folder, "landing_files")
+    for name, rows in landing.stage_all(files).items():
+        write_table(csv_io.infer_types(rows), target, name)
+    return read_table(spark, target, "stg_transactions")
+
+
+def csv_landing_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transaction table as landing CSV and read the files back as staging text."""
+    target = csv_io.write_landing_csv(_facts(spark, folder), run_folder(spark, "landing-csv"))
+    return csv_io.read_csv_as_text(spark, target, schemas.FACT_TRANSACTIONS)
+
+
+# Warehouse refreshes, snapshots and table rewrites.
+
+def staging_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_typed_tables(spark, read_staging(spark, folder),
+                                        run_folder(spark, "warehouse"))
+
+
+def daily_landing_load(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "daily-load")
+    return refresh.daily_landing_load(read_table(spark, folder, "landing_files"),
+                                      f"{run}/staging", f"{run}/warehouse")
+
+
+def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.dashboard_snapshot(*_typed(spark, folder), run_folder(spark, "dashboard"))
+
+
+def kpi_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    customers, accounts, txns = _typed(spark, folder)
+    return snapshots.kpi_report_snapshot(customers, accounts, txns, run_folder(spark, "kpi-report"),
+                                         as_of=report_date(txns))
+
+
+def fact_monthly_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    target = storage.write_fact_by_month(_facts(spark, folder), run_folder(spark, "fact-by-month"))
+    return storage.partition_row_counts(spark, target)
+
+
+def transactions_idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the transaction table to a work folder and merge newly staged transactions into it."""
+    table = write_table(_facts(spark, folder), run_folder(spark, "fact-append"), "fact_transactions")
+    return storage.append_new_transactions(spark, table, read_table(spark, folder, "stg_transactions"))
+
+
+# Streams, each run until the available input is processed.
+
+def _fact_source(folder: str) -> str:
+    return f"{folder.rstrip('/')}/fact_transactions.parquet"
+
+
+def _run_totals(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    run = run_folder(spark, name)
+    query = stream_jobs.run_totals(build(stream_jobs.transaction_stream(spark, _fact_source(folder))),
+                                   f"{run}/result", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/result")
+
+
+def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_totals(spark, folder, "stream-daily-volume", stream_jobs.daily_volume_totals)
+
+
+def stream_merchant_fraud_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_totals(spark, folder, "stream-merchant-fraud", stream_jobs.merchant_fraud_totals)
+
+
+def stream_transactions_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream-dedup")
+    rows = stream_jobs.first_per_transaction(stream_jobs.transaction_stream(spark, _fact_source(folder)))
+    stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(f"{run}/result")
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the landing CSV files to a landing folder, then ingest them as a file stream."""
+    run = run_folder(spark, "stream-landing")
+    landing.publish_landing(read_table(spark, folder, "landing_files"), f"{run}/landing").count()
+    files = stream_jobs.landing_file_stream(spark, f"{run}/landing", files_per_batch=1)
+    rows = stream_jobs.staged_transaction_stream(files)
+    stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(schemas.STG_TRANSACTIONS).parquet(f"{run}/result")
+
+
+def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream-velocity")
+    txns = stream_jobs.transaction_stream(spark, _fact_source(folder))
+    stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    schema = "account_id string, window_start date, window_end date, txn_count bigint, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{run}/alerts")

@@ -69,3 +69,18 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its (Hadoop-compatible) filesystem; runs on the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names an existing file (not a folder); runs on the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
