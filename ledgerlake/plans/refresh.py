@@ -57,3 +57,26 @@ def daily_landing_load(files: DataFrame, staging: str, warehouse: str) -> DataFr
 def load_status(result: DataFrame) -> DataFrame:
     """Whether a refresh wrote its tables, for alerting on failed loads."""
     return result.agg(F.bool_and(F.col("written_rows") == F.col("staged_rows")).alias("loaded"))
+
+
+def _violation_rows_sql(table: str) -> str:
+    from ledgerlake.operators.quality import _type_check_sql
+    from ledgerlake.schemas import FOREIGN_KEYS, PRIMARY_KEY
+
+    key = PRIMARY_KEY[table]
+    checks = [f"{key} IS NULL",
+              f"{key} IN (SELECT {key} FROM {table} GROUP BY 1 HAVING COUNT(*) > 1)"]
+    if table in FOREIGN_KEYS:
+        fk, parent, pk = FOREIGN_KEYS[table]
+        checks.append(f"({fk} IS NOT NULL AND {fk} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL))")
+    checks += [f"COALESCE({c}, false)" for c in
+               (_type_check_sql(table, col) for col in STAGING[table].fieldNames()) if c]
+    return (f"SELECT '{STAGING_TARGET[table]}' AS table_name, COUNT(*) AS staged_rows, "
+            f"COUNT(*) FILTER (WHERE {' OR '.join(checks)}) AS violation_rows FROM {table}")
+
+
+STAGING_FULL_REFRESH_SQL = (
+    "WITH counts AS (" + " UNION ALL ".join(_violation_rows_sql(t) for t in STAGING) + ") "
+    "SELECT table_name, staged_rows, violation_rows, "
+    "CASE WHEN (SELECT SUM(violation_rows) FROM counts) = 0 THEN staged_rows ELSE 0 END AS written_rows "
+    "FROM counts")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import month_start_date
-from ledgerlake.operators.conform import conform_transactions
+from ledgerlake.operators.conform import CONFORM_TRANSACTIONS_SQL, conform_transactions
 from ledgerlake.operators.quality import type_violation_flag
-from ledgerlake.schemas import FACT_TRANSACTIONS
+from ledgerlake.schemas import FACT_TRANSACTIONS, STG_TRANSACTIONS
 
 MONTHLY_SCHEMA = T.StructType(FACT_TRANSACTIONS.fields + [T.StructField("txn_month", T.DateType())])
 
@@ -69,3 +69,31 @@ def append_new_transactions(spark: SparkSession, table: str, staged: DataFrame)
     current = spark.read.parquet(table)
     new_transactions(current, staged).write.mode("append").parquet(table)
     return spark.read.parquet(table)
+
+
+FACT_MONTHLY_PARTITIONED_WRITE_SQL = """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month, COUNT(*) AS rows
+FROM fact_transactions GROUP BY 1
+"""
+
+
+def _no_type_violation_sql() -> str:
+    from ledgerlake.operators.quality import _type_check_sql
+
+    checks = [_type_check_sql("stg_transactions", c) for c in STG_TRANSACTIONS.fieldNames()]
+    return " AND ".join(f"NOT COALESCE({c}, false)" for c in checks if c)
+
+
+TRANSACTIONS_IDEMPOTENT_APPEND_SQL = """
+WITH distinct_rows AS (
+    SELECT DISTINCT * FROM stg_transactions WHERE transaction_id IS NOT NULL
+), single AS (
+    SELECT transaction_id FROM distinct_rows GROUP BY 1 HAVING COUNT(*) = 1
+), stg_transactions AS (
+    SELECT d.* FROM distinct_rows d JOIN single USING (transaction_id)
+    WHERE """ + _no_type_violation_sql() + """
+      AND d.transaction_id NOT IN (SELECT transaction_id FROM fact_transactions)
+)
+SELECT * FROM fact_transactions
+UNION ALL
+""" + CONFORM_TRANSACTIONS_SQL

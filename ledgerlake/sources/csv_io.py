@@ -59,7 +59,7 @@ def read_csv_as_text(spark: SparkSession, folder: str, schema: T.StructType) ->
     Uses the same record rules as landing staging (quoted line breaks, doubled quotes,
     empty field NULL, fail on a short record).
     """
-    files = (spark.read.option("wholetext", True).text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .where(F.col("_metadata.file_name").endswith(".csv"))
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
@@ -100,3 +100,13 @@ def infer_types(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c).try_cast(chosen).alias(c))
     return df.select(*cols)
+
+
+CSV_LANDING_WRITE_SQL = """
+SELECT transaction_id, account_id, transaction_type, CAST(amount AS VARCHAR) AS amount,
+       strftime(transaction_date, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN strftime(transaction_date, '%f') = '000000' THEN ''
+                 ELSE '.' || strftime(transaction_date, '%f') END AS transaction_date,
+       merchant_name, CASE WHEN is_fraud THEN 'True' ELSE 'False' END AS is_fraud
+FROM fact_transactions
+"""

@@ -96,7 +96,7 @@ def read_landing_dir(spark, folder: str) -> DataFrame:
     """
     root = folder.split(":", 1)[-1].lstrip("/").rstrip("/") + "/"
     root_sql = root.replace("'", "''")
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    return (spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("uri"),
                     F.col("_metadata.file_size").alias("length"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
@@ -148,3 +148,8 @@ def publish_landing(files: DataFrame, target_root: str) -> DataFrame:
     """
     schema = "path string, target_path string, length bigint"
     return csv_files(files).select("path", "content").mapInPandas(_copy_batches(target_root), schema)
+
+
+LANDING_MANIFEST_SQL = "SELECT path, length, modified FROM landing_files WHERE path LIKE '%.csv'"
+
+LANDING_PUBLISH_SQL = "SELECT path, path AS target_path, length FROM landing_files WHERE path LIKE '%.csv'"

@@ -145,3 +145,15 @@ def run_velocity_alerts(txns: DataFrame, target: str, checkpoint: str, once: boo
     writer = (velocity_windows(txns, **window_args).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(_record_new_alerts(target)))
     return (writer.trigger(availableNow=True) if once else writer).start()
+
+
+STREAM_MERCHANT_FRAUD_TOTALS_SQL = """
+SELECT merchant_name, COUNT(*) AS total_transactions,
+       CAST(COUNT(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_transactions,
+       CAST(COUNT(*) FILTER (WHERE is_fraud) * 100 AS DOUBLE) / COUNT(*) AS fraud_rate_percentage
+FROM fact_transactions GROUP BY 1
+"""
+
+STREAM_TRANSACTIONS_DEDUP_SQL = """
+SELECT * FROM fact_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1
+"""
