@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import analytics, conform, kpis, quality, sketches
+from ledgerlake.operators import analytics, conform, fraud_model, kpis, quality, sketches
 from ledgerlake.plans import refresh, snapshots, storage
 from ledgerlake.session import run_folder
-from ledgerlake.sources import csv_io, landing
+from ledgerlake.sources import csv_io, landing, synthetic
 from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
 from ledgerlake.streaming import jobs as stream_jobs
 
@@ -323,3 +323,32 @@ def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
     schema = "account_id string, window_start date, window_end date, txn_count bigint, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{run}/alerts")
+
+
+# Seeded stand-in data and the fraud model.
+
+SYNTH_SEED = 42
+
+
+def _day_after_latest(df: DataFrame, column: str) -> dt.date:
+    latest = df.agg(F.max(column)).first()[0]
+    return (latest or dt.date.today()) + dt.timedelta(days=1)
+
+
+def synth_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in accounts for the customer table, as of the day after its latest join date."""
+    customers = read_table(spark, folder, "dim_customers")
+    return synthetic.synth_accounts(customers, seed=SYNTH_SEED,
+                                    as_of=_day_after_latest(customers, "join_date"))
+
+
+def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in transactions over the account table's active accounts."""
+    accounts = read_table(spark, folder, "dim_accounts")
+    return synthetic.synth_transactions(accounts, seed=SYNTH_SEED,
+                                        as_of=_day_after_latest(accounts, "open_date"))
+
+
+def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    _, accounts, txns = _typed(spark, folder)
+    return fraud_model.fraud_scores(accounts, txns)
