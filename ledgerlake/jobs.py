@@ -321,8 +321,7 @@ def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream-velocity")
     txns = stream_jobs.transaction_stream(spark, _fact_source(folder))
     stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
-    schema = "account_id string, window_start date, window_end date, txn_count bigint, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{run}/alerts")
+    return spark.read.schema(stream_jobs.ALERT_SCHEMA).parquet(f"{run}/alerts")
 
 
 # Seeded stand-in data and the fraud model.
@@ -351,4 +350,4 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     _, accounts, txns = _typed(spark, folder)
-    return fraud_model.fraud_scores(accounts, txns)
+    return fraud_model.fraud_scores(accounts, txns, run_folder(spark, "fraud-scores"))

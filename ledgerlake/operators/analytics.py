@@ -26,8 +26,7 @@ FACT_COLUMNS = ["transaction_id", "account_id", "transaction_type", "amount",
                 "transaction_date", "merchant_name", "is_fraud"]
 
 
-def transactions_enriched(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
-                          hot_share: float = 0.01) -> DataFrame:
+def transactions_enriched(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Each transaction with its account's type and status and its owner's name and country.
 
     The two dimensions are joined first (one row per account), so the fact table crosses
@@ -37,7 +36,7 @@ def transactions_enriched(customers: DataFrame, accounts: DataFrame, txns: DataF
     lookup = (accounts.select("account_id", "customer_id", "account_type", "status")
               .join(customers.select("customer_id", "first_name", "last_name", "country"),
                     "customer_id", "left"))
-    joined = split_hot_join(txns.select(*FACT_COLUMNS), lookup, "account_id", "left", hot_share)
+    joined = split_hot_join(txns.select(*FACT_COLUMNS), lookup, "account_id", "left")
     return joined.select(*FACT_COLUMNS, "customer_id", "account_type", "status",
                          "first_name", "last_name", "country")
 

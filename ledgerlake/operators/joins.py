@@ -1,11 +1,17 @@
-"""Joins of the skewed fact table to a dimension.
+"""Joins of the skewed fact table to a dimension, and key-membership flags.
 
-A single account (or merchant) may hold a large share of all transactions. A plain
-shuffle join sends every row of that key to one task. `split_hot_join` finds the keys that
-hold more than `share` of the rows (at most `1 / share` keys can, so the list has a proven
-bound), joins those rows against a broadcast of the matching dimension rows, joins the rest
-with an ordinary shuffle join, and unions the two. The dimension key must be unique, which
-bounds the broadcast side by the number of hot keys.
+A single account (or merchant) may hold a large share of all transactions; a plain shuffle
+join would send every row of that key to one task. These helpers split hot keys out
+inside the plan, without driver round trips:
+
+1. `frequent_keys` samples the big side's key column and keeps at most `cap` of the most
+   frequent keys. The `limit(cap)` bounds this set whatever the data, so broadcasting it
+   is safe. A key that holds a large share of the rows is all but certain to be in it; a
+   key that is missed still joins correctly, only through the shuffle path.
+2. The big side is tagged by a broadcast hash join against that set (no shuffle of the
+   big side). Hot rows join a broadcast of the few matching dimension rows (at most `cap`,
+   since the dimension key is unique); the rest take an ordinary shuffle join; rows with
+   a NULL key never cross a shuffle, because they cannot match.
 """
 
 from __future__ import annotations
@@ -13,25 +19,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_CAP = 64
+SAMPLE_FRACTION = 0.02
+SAMPLE_SEED = 29
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Non-NULL values of `key` holding more than `share` of the rows of `df`.
 
-    Runs two small jobs (a row count and a partially aggregated key count); at most
-    `floor(1 / share)` values can qualify, so the collected list is bounded.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    cap = int(1 / share) + 1
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") > F.lit(share * total))
-            .select(key).limit(cap).collect())
-    return [r[0] for r in rows]
+def frequent_keys(df: DataFrame, key: str, cap: int = HOT_CAP,
+                  fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """At most `cap` most frequent non-NULL values of `key` in a sample of `df` (one column)."""
+    return (df.select(key).where(F.col(key).isNotNull())
+            .sample(fraction=fraction, seed=SAMPLE_SEED)
+            .groupBy(key).count().where(F.col("count") > 1)
+            .orderBy(F.desc("count"), F.asc(key)).limit(cap).select(key))
+
+
+def _tag_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                   share: float = 0.01) -> DataFrame:
+                   cap: int = HOT_CAP) -> DataFrame:
     """Equi-join `big` to `small` on `key` (unique in `small`), splitting out hot keys.
 
     Supported `how`: 'inner' and 'left' (rows of `big` are kept). The result has the
@@ -39,43 +46,44 @@ def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left"
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports 'inner' and 'left'")
-    hot = hot_keys(big, key, share)
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_rows = big.where(F.coalesce(~is_hot, F.lit(True))).join(small.where(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    columns = big.join(small, key, how).columns
+    hot = frequent_keys(big, key, cap)
+    keyed = big.where(F.col(key).isNotNull())
+    tagged = _tag_hot(keyed, key, hot)
+    hot_small = small.join(F.broadcast(hot), key, "left_semi")
+    hot_part = (tagged.where(F.col("_hot")).drop("_hot")
+                .join(F.broadcast(hot_small), key, how))
+    cold_part = (tagged.where(F.col("_hot").isNull()).drop("_hot")
+                 .join(small.join(F.broadcast(hot), key, "left_anti"), key, how))
+    parts = [hot_part.select(*columns), cold_part.select(*columns)]
+    if how == "left":
+        fill = {f.name: f.dataType for f in small.schema.fields if f.name != key}
+        parts.append(big.where(F.col(key).isNull()).select(
+            *[F.lit(None).cast(fill[c]).alias(c) if c in fill else F.col(c) for c in columns]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def flag_membership(df: DataFrame, key: str, keys: DataFrame, flag: str,
-                    share: float = 0.01) -> DataFrame:
+                    cap: int = HOT_CAP) -> DataFrame:
     """Add boolean column `flag`: whether the row's non-NULL `key` occurs in `keys`.
 
-    `keys` is a one-column frame of candidate values (repeats allowed). Rows with a NULL key
-    get False without crossing a shuffle. Hot keys of `df` are resolved by one small lookup
-    and marked with a literal test; the remaining rows are left-joined against the distinct
-    key set, so no task receives the rows of a hot key.
+    `keys` is a one-column frame of candidate values (repeats allowed). Rows with a NULL
+    key get False without crossing a shuffle; hot keys are resolved against a broadcast of
+    their (at most `cap`) members; the remaining rows are left-joined to the distinct set.
     """
+    columns = [*df.columns, flag]
     key_set = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-    hot = hot_keys(df, key, share)
-    hot_members = ([r[0] for r in key_set.where(F.col(key).isin(hot)).collect()] if hot else [])
-    null_rows = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    parts = [null_rows]
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        parts.append(df.where(is_hot).withColumn(
-            flag, F.col(key).isin(hot_members) if hot_members else F.lit(False)))
-        cold = df.where(F.col(key).isNotNull() & ~is_hot)
-        cold_keys = key_set.where(~is_hot)
-    else:
-        cold = df.where(F.col(key).isNotNull())
-        cold_keys = key_set
-    marked = cold_keys.withColumn(flag, F.lit(True))
-    parts.append(cold.join(marked, key, "left")
-                 .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-                 .select(*df.columns, flag))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    marked = key_set.withColumn(flag, F.lit(True))
+    hot = frequent_keys(df, key, cap)
+    tagged = _tag_hot(df.where(F.col(key).isNotNull()), key, hot)
+    hot_marked = marked.join(F.broadcast(hot), key, "left_semi")
+    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_marked), key, "left")
+    cold_part = (tagged.where(F.col("_hot").isNull()).drop("_hot")
+                 .join(marked.join(F.broadcast(hot), key, "left_anti"), key, "left"))
+    null_part = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
+    return (hot_part.select(*columns).unionByName(cold_part.select(*columns))
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+            .unionByName(null_part.select(*columns)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_date, parse_money, parse_timestamp
@@ -145,9 +145,12 @@ def violation_counts(staged: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in staged.items():
         key = PRIMARY_KEY[name]
-        repeated = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-                    .where(F.col("count") > 1).select(key))
-        flagged = flag_membership(df, key, repeated, "_repeated")
+        # Keys are near-unique, so a count per key partition is a cheap, balanced window;
+        # NULL keys (a violation by themselves) skip it.
+        per_key = Window.partitionBy(key)
+        flagged = (df.where(F.col(key).isNotNull())
+                   .withColumn("_repeated", F.count(F.lit(1)).over(per_key) > 1)
+                   .unionByName(df.where(F.col(key).isNull()).withColumn("_repeated", F.lit(True))))
         bad = F.col(key).isNull() | F.col("_repeated") | type_violation_flag(df)
         if name in FOREIGN_KEYS and FOREIGN_KEYS[name][1] in staged:
             fk, parent_name, parent_key = FOREIGN_KEYS[name]

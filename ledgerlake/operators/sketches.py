@@ -4,15 +4,17 @@ Exact percentiles use a value histogram: transactions are first counted per (typ
 with map-side partial aggregation, and the cumulative count runs over the histogram, whose
 size is the number of distinct amounts (bounded by the money domain, not the row count).
 The approximate versions use Spark's mergeable sketches: Greenwald-Khanna summaries
-(`percentile_approx`) and HyperLogLog++ (`approx_count_distinct`), which aggregate
-partially on every task and never hold a group's values in one place.
+(`percentile_approx`) and Apache DataSketches HLL sketches (`hll_sketch_agg`), which
+aggregate partially on every task and never hold a group's values in one place. An HLL
+sketch with lg_k = 14 has a relative standard error of about 0.8 percent and stays in
+its exact, compact list form for small groups, so many small groups stay cheap.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import date_of
@@ -56,20 +58,28 @@ def approx_amount_quantiles_by_type(txns: DataFrame, accuracy: int = 10000) -> D
                     *[F.col("q")[i].alias(name) for i, name in enumerate(QUANTILES)]))
 
 
-def approx_daily_active_accounts(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct accounts per date (HyperLogLog++, relative error `rsd`), exact rows."""
+LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = LG_K) -> Column:
+    """Approximate count of distinct non-NULL values through a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_daily_active_accounts(txns: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    """Approximate distinct accounts per date (HLL sketch), exact row counts."""
     return (txns.where(F.col("transaction_date").isNotNull())
             .groupBy(date_of("transaction_date").alias("date"))
-            .agg(F.approx_count_distinct("account_id", rsd).alias("active_accounts"),
+            .agg(approx_distinct("account_id", lg_k).alias("active_accounts"),
                  F.count(F.lit(1)).alias("txn_count")))
 
 
 def approx_merchant_customer_reach(accounts: DataFrame, txns: DataFrame,
-                                   rsd: float = 0.01) -> DataFrame:
+                                   lg_k: int = LG_K) -> DataFrame:
     """Approximate distinct accounts and owners per non-NULL merchant, exact row counts.
 
     Rows are reduced to (merchant, account) pairs with counts, pairs pick up their owner,
-    and one aggregation merges HyperLogLog sketches for both distinct counts.
+    and one aggregation merges HLL sketches for both distinct counts.
     """
     pairs = (txns.where(F.col("merchant_name").isNotNull())
              .groupBy("merchant_name", "account_id").agg(F.count(F.lit(1)).alias("n")))
@@ -77,5 +87,5 @@ def approx_merchant_customer_reach(accounts: DataFrame, txns: DataFrame,
     return (pairs.join(owners, "account_id", "left")
             .groupBy("merchant_name")
             .agg(F.sum("n").alias("txn_count"),
-                 F.approx_count_distinct("account_id", rsd).alias("distinct_accounts"),
-                 F.approx_count_distinct("customer_id", rsd).alias("distinct_customers")))
+                 approx_distinct("account_id", lg_k).alias("distinct_accounts"),
+                 approx_distinct("customer_id", lg_k).alias("distinct_customers")))

@@ -15,9 +15,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+KNOWN_SCHEMAS = {**TYPED, **STAGING}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one warehouse table from `folder`."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one warehouse table from `folder`.
+
+    Tables with a declared schema are read with it, which checks the stored columns
+    against the warehouse definition and skips inferring a schema from file footers.
+    """
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def read_typed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -26,6 +26,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("ledgerlake-tests")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "America/New_York"))
     session = builder.getOrCreate()
