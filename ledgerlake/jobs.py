@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import analytics, conform, fraud_model, kpis, quality, sketches
-from ledgerlake.plans import refresh, snapshots, storage
+from ledgerlake.plans import pipeline, refresh, snapshots, storage
 from ledgerlake.session import run_folder
 from ledgerlake.sources import csv_io, landing, synthetic
 from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
@@ -351,3 +351,8 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     _, accounts, txns = _typed(spark, folder)
     return fraud_model.fraud_scores(accounts, txns, run_folder(spark, "fraud-scores"))
+
+
+def elt_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily load from the landing listing, in a fresh work folder."""
+    return pipeline.elt_pipeline(read_table(spark, folder, "landing_files"), run_folder(spark, "elt"))

@@ -67,3 +67,26 @@ def test_idempotent_append_adds_each_id_once(spark, data_dir, scratch):
     assert once == twice > fact.count()
     dup = staged.limit(5)
     assert storage.append_new_transactions(spark, table, dup.unionByName(dup)).count() == once
+
+
+def test_pipeline_loads_clean_landing_files_and_stores_snapshots(spark, scratch):
+    from ledgerlake.plans import pipeline
+
+    # made-up landing files for the test
+    files = spark.createDataFrame([
+        ("landing/batch=0001/customers.csv", "customer_id,first_name,last_name,email,address,city,country,join_date\n"
+         'c1,Ann,Lee,a@example.com,"1 Main St, Town",Town,Nowhere,2024-01-01\n'),
+        ("landing/batch=0001/accounts.csv", "account_id,customer_id,account_type,balance,open_date,status\n"
+         "a1,c1,Checking,60000.00,2024-01-02,Active\n"),
+        ("landing/batch=0001/transactions_0000.csv",
+         "transaction_id,account_id,transaction_type,amount,transaction_date,merchant_name,is_fraud\n"
+         "t1,a1,Payment,5.00,2024-01-03T04:05:06,Acme,False\nt2,a1,Fee,1.50,2024-01-04T00:00:00,,True\n"),
+        ("landing/batch=0001/_SUCCESS", ""),
+    ], "path string, content string")
+    status = {r[0]: tuple(r[1:]) for r in pipeline.elt_pipeline(files, scratch, as_of="2024-02-01").collect()}
+    assert status == {"dim_customers": (1, 0, 1), "dim_accounts": (1, 0, 1), "fact_transactions": (2, 0, 2)}
+    headline = spark.read.parquet(scratch + "/snapshots/dashboard/headline.parquet").first()
+    assert (headline["row_count"], headline["fraud_count"], headline["total_volume_text"]) == (2, 1, "$6.50")
+    report = spark.read.parquet(scratch + "/snapshots/report/customer_segments.parquet").first()
+    assert report["customer_segment"] == "High Value - Inactive"
+    assert pipeline.create_warehouse(spark, scratch + "/warehouse") == []
