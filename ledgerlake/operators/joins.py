@@ -1,21 +1,23 @@
 """Joins of the skewed fact table to a dimension, and key-membership flags.
 
 A single account (or merchant) may hold a large share of all transactions; a plain shuffle
-join would send every row of that key to one task. These helpers split hot keys out
-inside the plan, without driver round trips:
-
-1. `frequent_keys` samples the big side's key column and keeps at most `cap` of the most
-   frequent keys. The `limit(cap)` bounds this set whatever the data, so broadcasting it
-   is safe. A key that holds a large share of the rows is all but certain to be in it; a
-   key that is missed still joins correctly, only through the shuffle path.
-2. The big side is tagged by a broadcast hash join against that set (no shuffle of the
-   big side). Hot rows join a broadcast of the few matching dimension rows (at most `cap`,
-   since the dimension key is unique); the rest take an ordinary shuffle join; rows with
-   a NULL key never cross a shuffle, because they cannot match.
+join would send every row of that key to one task. These helpers split hot keys out:
+
+1. `frequent_keys` samples the big side's key column and returns at most `cap` of the most
+   frequent keys, as a literal list (one small job; `limit(cap)` bounds what reaches the
+   driver). A key holding a large share of the rows is all but certain to be in it; a key
+   that is missed still joins correctly, only through the shuffle path. Because the list
+   is a literal, the hot and cold branches always agree on which rows are hot.
+2. Hot rows join a broadcast of the few matching dimension rows (at most `cap`, since the
+   dimension key is unique); the rest take an ordinary shuffle join, with the hot keys
+   filtered out of both sides. Rows with a NULL key never cross a shuffle, since they
+   cannot match.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,66 +26,65 @@ SAMPLE_FRACTION = 0.02
 SAMPLE_SEED = 29
 
 
-def frequent_keys(df: DataFrame, key: str, cap: int = HOT_CAP,
-                  fraction: float = SAMPLE_FRACTION) -> DataFrame:
-    """At most `cap` most frequent non-NULL values of `key` in a sample of `df` (one column)."""
-    return (df.select(key).where(F.col(key).isNotNull())
+def frequent_keys(df: DataFrame, key: str, cap: int = HOT_CAP, fraction: float = SAMPLE_FRACTION) -> list:
+    """At most `cap` most frequent non-NULL values of `key` in a seeded sample of `df`."""
+    rows = (df.select(key).where(F.col(key).isNotNull())
             .sample(fraction=fraction, seed=SAMPLE_SEED)
             .groupBy(key).count().where(F.col("count") > 1)
-            .orderBy(F.desc("count"), F.asc(key)).limit(cap).select(key))
+            .orderBy(F.desc("count"), F.asc(key)).limit(cap).collect())
+    return [r[0] for r in rows]
 
 
-def _tag_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                   cap: int = HOT_CAP) -> DataFrame:
+                   hot: list | None = None, cap: int = HOT_CAP) -> DataFrame:
     """Equi-join `big` to `small` on `key` (unique in `small`), splitting out hot keys.
 
-    Supported `how`: 'inner' and 'left' (rows of `big` are kept). The result has the
-    columns of `big.join(small, key, how)`.
+    Supported `how`: 'inner' and 'left' (rows of `big` are kept). `hot` may be given
+    (for example, keys found once on a source table); otherwise it is sampled from `big`.
+    The result has the columns of `big.join(small, key, how)`.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports 'inner' and 'left'")
     columns = big.join(small, key, how).columns
-    hot = frequent_keys(big, key, cap)
-    keyed = big.where(F.col(key).isNotNull())
-    tagged = _tag_hot(keyed, key, hot)
-    hot_small = small.join(F.broadcast(hot), key, "left_semi")
-    hot_part = (tagged.where(F.col("_hot")).drop("_hot")
-                .join(F.broadcast(hot_small), key, how))
-    cold_part = (tagged.where(F.col("_hot").isNull()).drop("_hot")
-                 .join(small.join(F.broadcast(hot), key, "left_anti"), key, how))
-    parts = [hot_part.select(*columns), cold_part.select(*columns)]
+    hot = frequent_keys(big, key, cap) if hot is None else hot
+    k = F.col(key)
+    parts = []
+    if hot:
+        is_hot = k.isin(hot)
+        parts.append(big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how).select(*columns))
+        parts.append(big.where(k.isNotNull() & ~is_hot).join(small.where(~is_hot), key, how).select(*columns))
+    else:
+        parts.append(big.where(k.isNotNull()).join(small, key, how).select(*columns))
     if how == "left":
         fill = {f.name: f.dataType for f in small.schema.fields if f.name != key}
-        parts.append(big.where(F.col(key).isNull()).select(
+        parts.append(big.where(k.isNull()).select(
             *[F.lit(None).cast(fill[c]).alias(c) if c in fill else F.col(c) for c in columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 def flag_membership(df: DataFrame, key: str, keys: DataFrame, flag: str,
-                    cap: int = HOT_CAP) -> DataFrame:
+                    hot: list | None = None, cap: int = HOT_CAP) -> DataFrame:
     """Add boolean column `flag`: whether the row's non-NULL `key` occurs in `keys`.
 
-    `keys` is a one-column frame of candidate values (repeats allowed). Rows with a NULL
-    key get False without crossing a shuffle; hot keys are resolved against a broadcast of
-    their (at most `cap`) members; the remaining rows are left-joined to the distinct set.
+    `keys` is a one-column frame of candidate values (repeats allowed). Rows with a NULL key
+    get False without crossing a shuffle; hot keys are resolved against a broadcast of their
+    (at most `cap`) distinct members; the other rows are left-joined to the distinct set.
     """
     columns = [*df.columns, flag]
-    key_set = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-    marked = key_set.withColumn(flag, F.lit(True))
-    hot = frequent_keys(df, key, cap)
-    tagged = _tag_hot(df.where(F.col(key).isNotNull()), key, hot)
-    hot_marked = marked.join(F.broadcast(hot), key, "left_semi")
-    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_marked), key, "left")
-    cold_part = (tagged.where(F.col("_hot").isNull()).drop("_hot")
-                 .join(marked.join(F.broadcast(hot), key, "left_anti"), key, "left"))
-    null_part = df.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
-    return (hot_part.select(*columns).unionByName(cold_part.select(*columns))
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-            .unionByName(null_part.select(*columns)))
+    k = F.col(key)
+    marked = (keys.select(F.col(keys.columns[0]).alias(key)).where(k.isNotNull()).distinct()
+              .withColumn(flag, F.lit(True)))
+    hot = frequent_keys(df, key, cap) if hot is None else hot
+    parts = [df.where(k.isNull()).withColumn(flag, F.lit(False))]
+    if hot:
+        is_hot = k.isin(hot)
+        parts.append(df.where(is_hot).join(F.broadcast(marked.where(is_hot)), key, "left"))
+        parts.append(df.where(k.isNotNull() & ~is_hot).join(marked.where(~is_hot), key, "left"))
+    else:
+        parts.append(df.where(k.isNotNull()).join(marked, key, "left"))
+    return _union([p.select(*columns) for p in parts]).withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False)))
