@@ -66,6 +66,22 @@ def read_csv_as_text(spark: SparkSession, folder: str, schema: T.StructType) ->
     return parse_records(csv_records(files), text_schema)
 
 
+def read_staging_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Bulk-read header-first CSV files of any size into text columns of `schema`, by position.
+
+    Spark's CSV source streams each file, so a file never has to fit in one row; quoted
+    fields may hold line breaks (which makes each file one split), doubled quotes stand for
+    one quote, an empty field is NULL and any other text is kept exactly. A record with the
+    wrong number of fields fails the read.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return (spark.read.schema(text_schema)
+            .options(header="true", sep=",", quote='"', escape='"', multiLine="true",
+                     mode="FAILFAST", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                     enforceSchema="false")
+            .csv(paths))
+
+
 # Candidate types for inference, narrowest first, each with the text shape it accepts; a
 # column takes the first candidate that parses every non-NULL value, else stays text.
 INFER_CANDIDATES = {

@@ -107,3 +107,11 @@ def test_inferred_load_types(spark):
     types = dict(csv_io.infer_types(staged).dtypes)
     assert types == {"a": "bigint", "b": "string", "c": "boolean", "d": "double", "e": "date",
                      "f": "timestamp_ntz"}
+
+
+def test_bulk_reader_agrees_with_landing_parser(spark, data_dir, scratch):
+    fact = read_table(spark, tables_dir(data_dir, "sf0.001"), "fact_transactions")
+    target = csv_io.write_landing_csv(fact, scratch + "/csv", records_per_file=300)
+    bulk = [tuple(r) for r in csv_io.read_staging_csv(spark, target, FACT_TRANSACTIONS).collect()]
+    parsed = [tuple(r) for r in csv_io.read_csv_as_text(spark, target, FACT_TRANSACTIONS).collect()]
+    assert same_multiset(bulk, parsed) and len(bulk) == fact.count()
