@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over Parquet tables and compare rows."""
+"""Comparison helpers: run the SQL definitions in DuckDB over Parquet tables and compare rows."""
 
 from __future__ import annotations
 

@@ -81,3 +81,23 @@ def test_velocity_alerts_match_brute_force_windows(spark, scratch):
         if sum(start <= d < start + dt.timedelta(days=10) for d in days) > 25:
             want.add(("busy", start))
     assert got == want
+
+
+def test_landing_ingest_across_restart_equals_batch_staging(spark, data_dir, scratch):
+    from ledgerlake.sources import landing
+
+    files = read_table(spark, tables_dir(data_dir, "sf0.01"), "landing_files")
+    want = rows(landing.stage_files(files, "stg_transactions").collect())
+    # two made-up deliveries of the same landing files, the second after a restart
+    first = files.where(~files.path.contains("transactions") | files.path.endswith(".tmp"))
+    landing.publish_landing(first, f"{scratch}/landing").collect()
+    second = files.where(files.path.contains("transactions"))
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for wave in (None, second):
+        if wave is not None:
+            landing.publish_landing(wave, f"{scratch}/landing").collect()
+        stream = streams.staged_transaction_stream(
+            streams.landing_file_stream(spark, f"{scratch}/landing", files_per_batch=1))
+        streams.run_append(stream, out, ckpt).awaitTermination()
+    got = rows(spark.read.parquet(out).collect())
+    assert same_multiset(got, want)
