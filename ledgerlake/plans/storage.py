@@ -18,14 +18,15 @@ def write_fact_by_month(txns: DataFrame, target: str) -> str:
     """Rewrite the transactions under `target`, partitioned by `txn_month` (first day of the
     month; NULL dates go to one NULL partition), replacing the folder.
 
-    Rows are range-partitioned on (month, time) rather than hashed on the month, so a busy
-    month is spread over many tasks and every file covers a narrow, sorted time range,
-    which keeps Parquet min/max statistics selective for date filters.
+    Rows are range-partitioned on (month, time, id) rather than hashed on the month, so a
+    busy month is spread over many tasks, rows sharing one month and time (the NULL
+    partition included) still split by id, and every file covers a narrow, sorted time
+    range, which keeps Parquet min/max statistics selective for date filters.
     """
     spark = txns.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (txns.select(*FACT_TRANSACTIONS.fieldNames(), month_start_date("transaction_date").alias("txn_month"))
-     .repartitionByRange(parts, "txn_month", "transaction_date")
+     .repartitionByRange(parts, "txn_month", "transaction_date", "transaction_id")
      .sortWithinPartitions("txn_month", "transaction_date")
      .write.mode("overwrite").partitionBy("txn_month").parquet(target))
     return target
