@@ -56,8 +56,12 @@ def new_transactions(current: DataFrame, staged: DataFrame) -> DataFrame:
               .where(F.col("lo").eqNullSafe(F.col("hi")))
               .select(*[F.col(f"lo.{c}").alias(c) for c in cols]))
     eligible = per_id.where(~type_violation_flag(per_id))
-    existing = current.select("transaction_id")
-    return conform_transactions(eligible.join(existing, "transaction_id", "left_anti").select(*cols))
+    # The table is large and the staged batch small: look up only the staged ids in the
+    # table (a semi-join whose small side the planner can broadcast by its measured size),
+    # then drop those ids from the batch, so the table's ids are never shuffled.
+    present = current.select("transaction_id").join(eligible.select("transaction_id"), "transaction_id",
+                                                    "left_semi")
+    return conform_transactions(eligible.join(present, "transaction_id", "left_anti").select(*cols))
 
 
 def append_new_transactions(spark: SparkSession, table: str, staged: DataFrame) -> DataFrame:
