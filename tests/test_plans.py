@@ -90,3 +90,28 @@ def test_pipeline_loads_clean_landing_files_and_stores_snapshots(spark, scratch)
     report = spark.read.parquet(scratch + "/snapshots/report/customer_segments.parquet").first()
     assert report["customer_segment"] == "High Value - Inactive"
     assert pipeline.create_warehouse(spark, scratch + "/warehouse") == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_daily_landing_load_matches_brute_force(spark, data_dir, scratch, scale):
+    import csv
+    import io
+
+    import duckdb
+    import pandas as pd
+
+    from ledgerlake.schemas import STAGING
+
+    files = read_table(spark, tables_dir(data_dir, scale), "landing_files")
+    listing = files.select("path", "content").collect()
+    con = duckdb.connect()
+    for table, prefix in [("stg_customers", "customers"), ("stg_accounts", "accounts"),
+                          ("stg_transactions", "transactions")]:
+        parsed = [[v if v != "" else None for v in rec]
+                  for f in listing if f["path"].endswith(".csv") and f["path"].rsplit("/", 1)[-1].startswith(prefix)
+                  for i, rec in enumerate(csv.reader(io.StringIO(f["content"], newline=""))) if i]
+        con.register(f"{table}_rows", pd.DataFrame(parsed, columns=STAGING[table].fieldNames(), dtype=object))
+        con.execute(f"CREATE TABLE {table} AS SELECT * FROM {table}_rows")
+    want = sorted(con.execute(refresh.STAGING_FULL_REFRESH_SQL).fetchall())
+    got = sorted(tuple(r) for r in refresh.daily_landing_load(files, scratch + "/stg", scratch + "/dw").collect())
+    assert got == want
