@@ -6,7 +6,6 @@ cluster's shared checkpoint folder, `spark.checkpoint.dir`, never on a machine-l
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,15 +61,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/ledgerlake-runs/{job}-{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str | None:
-    """The filesystem path of a `file:` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("///", "/", 1) if uri.startswith("file:///") else uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its (Hadoop-compatible) filesystem; runs on the driver."""
     jvm = spark.sparkContext._jvm

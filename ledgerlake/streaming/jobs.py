@@ -34,8 +34,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder)
     instead of the JVM heap, unless the session already chose a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB)
 
 
