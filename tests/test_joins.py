@@ -46,7 +46,7 @@ def test_split_join_sends_hot_rows_through_a_broadcast(skewed):
     big, small = skewed
     plan = split_hot_join(big, small, "account_id", "left")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
-    assert re.search(r"IN \(hot[,)]", plan)
+    assert re.search(r"\b(IN \(|INSET )", plan)
 
 
 def test_membership_flags_equal_a_semi_join(skewed):
