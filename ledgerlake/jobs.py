@@ -356,3 +356,11 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def elt_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily load from the landing listing, in a fresh work folder."""
     return pipeline.elt_pipeline(read_table(spark, folder, "landing_files"), run_folder(spark, "elt"))
+
+
+def merchant_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.merchant_spelling_variants(_facts(spark, folder))
+
+
+def account_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.account_status_variants(read_table(spark, folder, "dim_accounts"))

@@ -206,3 +206,56 @@ FROM fact_transactions t JOIN dim_accounts a ON t.account_id = a.account_id
 WHERE a.status IS DISTINCT FROM 'Active'
 GROUP BY a.account_id, a.status
 """
+
+
+CANONICAL_STATUSES = ["Active", "Closed", "Frozen"]
+
+
+def merchant_spelling_variants(txns: DataFrame) -> DataFrame:
+    """Merchant names that differ from another spelling only in letter case or surrounding
+    spaces: one row per spelling of every such merchant, with its transaction count.
+
+    Rows are first reduced to one per exact spelling; the window then sees only the few
+    spellings of each normalised name.
+    """
+    spellings = (txns.where(F.col("merchant_name").isNotNull()).groupBy("merchant_name")
+                 .agg(F.count(F.lit(1)).alias("txn_count"))
+                 .withColumn("merchant_key", F.lower(F.trim("merchant_name"))))
+    per_key = Window.partitionBy("merchant_key")
+    return (spellings.withColumn("spellings", F.count(F.lit(1)).over(per_key))
+            .where(F.col("spellings") > 1)
+            .select("merchant_key", "merchant_name", "txn_count"))
+
+
+MERCHANT_SPELLING_VARIANTS_SQL = """
+WITH spellings AS (
+    SELECT lower(trim(merchant_name)) AS merchant_key, merchant_name, COUNT(*) AS txn_count
+    FROM fact_transactions WHERE merchant_name IS NOT NULL GROUP BY merchant_name
+)
+SELECT merchant_key, merchant_name, txn_count FROM spellings
+WHERE merchant_key IN (SELECT merchant_key FROM spellings GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+
+def account_status_variants(accounts: DataFrame) -> DataFrame:
+    """Non-NULL account statuses that are not exactly a canonical status, with the canonical
+    status they match after trimming spaces and ignoring case (NULL when none) and the
+    number of accounts carrying each."""
+    norm = F.lower(F.trim("status"))
+    canonical = F.lit(None).cast("string")
+    for value in reversed(CANONICAL_STATUSES):
+        canonical = F.when(norm == F.lit(value.lower()), F.lit(value)).otherwise(canonical)
+    return (accounts.where(F.col("status").isNotNull() & ~F.col("status").isin(CANONICAL_STATUSES))
+            .groupBy("status").agg(F.count(F.lit(1)).alias("accounts"))
+            .select("status", canonical.alias("canonical_status"), "accounts"))
+
+
+ACCOUNT_STATUS_VARIANTS_SQL = """
+SELECT status,
+       CASE lower(trim(status)) WHEN 'active' THEN 'Active' WHEN 'closed' THEN 'Closed'
+                                WHEN 'frozen' THEN 'Frozen' END AS canonical_status,
+       COUNT(*) AS accounts
+FROM dim_accounts
+WHERE status IS NOT NULL AND status NOT IN ('Active', 'Closed', 'Frozen')
+GROUP BY status
+"""
