@@ -22,6 +22,21 @@ _DEFAULTS = {
 }
 
 
+# Suggested settings for a large cluster reading on the order of 100 TB: many initial shuffle
+# partitions that adaptive execution coalesces to about 256 MB each, 512 MB scan splits,
+# skew splitting at 5x the median partition, and RocksDB for streaming state.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "ledgerlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with adaptive execution and skew-join splitting on.

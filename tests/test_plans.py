@@ -115,3 +115,17 @@ def test_daily_landing_load_matches_brute_force(spark, data_dir, scratch, scale)
     want = sorted(con.execute(refresh.STAGING_FULL_REFRESH_SQL).fetchall())
     got = sorted(tuple(r) for r in refresh.daily_landing_load(files, scratch + "/stg", scratch + "/dw").collect())
     assert got == want
+
+
+def test_velocity_prunes_month_partitions(spark, data_dir, scratch):
+    from ledgerlake.operators import kpis
+
+    folder = tables_dir(data_dir, "sf0.001")
+    customers, accounts = read_table(spark, folder, "dim_customers"), read_table(spark, folder, "dim_accounts")
+    fact = read_table(spark, folder, "fact_transactions")
+    by_month = storage.read_fact_by_month(spark, storage.write_fact_by_month(fact, scratch + "/by_month"))
+    pruned = kpis.account_velocity(customers, accounts, by_month, as_of="2026-01-01", min_txns=0)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_month" in plan and "txn_month#" in plan
+    plain = kpis.account_velocity(customers, accounts, fact, as_of="2026-01-01", min_txns=0)
+    assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in plain.collect()]
