@@ -37,14 +37,19 @@ def refresh_typed_tables(spark: SparkSession, staged: dict[str, DataFrame], ware
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def stage_landing(files: DataFrame, staging: str) -> dict[str, DataFrame]:
-    """Parse the listing's CSV files and replace the three text staging tables under `staging`.
+def stage_landing(files: DataFrame, staging: str, mode: str = "overwrite") -> dict[str, DataFrame]:
+    """Parse the listing's CSV files into the three text staging tables under `staging`.
 
-    Returns the staging tables as read back from storage, which cuts the parse lineage.
+    `mode="overwrite"` replaces the staging contents (a rerun loads the same rows);
+    `mode="append"` adds to them, as a bulk copy into a staging table would, and the key
+    checks then report the repeated rows of a repeated load. Returns the staging tables as
+    read back from storage, which cuts the parse lineage.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
     spark = files.sparkSession
     for name, rows in stage_all(files).items():
-        write_table(rows, staging, name)
+        write_table(rows, staging, name, mode=mode)
     return {name: read_table(spark, staging, name) for name in STAGING}
 
 

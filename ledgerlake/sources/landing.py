@@ -105,6 +105,18 @@ def read_landing_dir(spark, folder: str) -> DataFrame:
                     "length", "modified", "content"))
 
 
+def manifest_from_storage(spark, folder: str) -> DataFrame:
+    """Path (relative to `folder`), size and modification time of every '*.csv' file under
+    `folder`, recursively, from the filesystem listing alone: only the columns selected are
+    produced, so file contents are never read. The suffix test is case-sensitive."""
+    root = folder.split(":", 1)[-1].lstrip("/").rstrip("/") + "/"
+    root_sql = root.replace("'", "''")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.csv").load(folder)
+            .select(F.expr(f"substring(path, instr(path, '{root_sql}') + {len(root)})").alias("path"),
+                    "length", F.col("modificationTime").cast("timestamp_ntz").alias("modified")))
+
+
 def _filesystem(root: str):
     from pyarrow import fs
 

@@ -115,3 +115,28 @@ def test_bulk_reader_agrees_with_landing_parser(spark, data_dir, scratch):
     bulk = [tuple(r) for r in csv_io.read_staging_csv(spark, target, FACT_TRANSACTIONS).collect()]
     parsed = [tuple(r) for r in csv_io.read_csv_as_text(spark, target, FACT_TRANSACTIONS).collect()]
     assert same_multiset(bulk, parsed) and len(bulk) == fact.count()
+
+
+def test_manifest_from_storage_lists_published_csv_files(spark, data_dir, scratch):
+    files = read_table(spark, tables_dir(data_dir, "sf0.001"), "landing_files")
+    landing.publish_landing(files, scratch).collect()
+    # made-up files that must not be listed: wrong case and a partial copy
+    os.makedirs(os.path.join(scratch, "landing", "extra"), exist_ok=True)
+    for name in ("X.CSV", "y.csv.tmp"):
+        with open(os.path.join(scratch, "landing", "extra", name), "w") as fh:
+            fh.write("a,b\n")
+    got = {(r["path"], r["length"]) for r in landing.manifest_from_storage(spark, scratch).collect()}
+    want = {(r["path"], r["length"]) for r in landing.landing_manifest(files).collect()}
+    assert got == want
+
+
+def test_appending_a_repeated_load_shows_up_as_repeated_keys(spark, data_dir, scratch):
+    from ledgerlake.operators import quality
+    from ledgerlake.plans import refresh
+
+    files = read_table(spark, tables_dir(data_dir, "sf0.001"), "landing_files")
+    once = refresh.stage_landing(files, scratch)["stg_accounts"].count()
+    staged = refresh.stage_landing(files, scratch, mode="append")
+    assert staged["stg_accounts"].count() == 2 * once
+    repeated = quality.primary_key_violations({"stg_accounts": staged["stg_accounts"]})
+    assert repeated.where("key_value IS NOT NULL").agg({"row_count": "min"}).first()[0] >= 2
