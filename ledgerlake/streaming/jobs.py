@@ -85,7 +85,12 @@ def merchant_fraud_totals(txns: DataFrame) -> DataFrame:
 
 
 def first_per_transaction(txns: DataFrame) -> DataFrame:
-    """Keep the first row seen for each transaction id, across batches and restarts."""
+    """Keep the first row seen for each transaction id, across batches and restarts.
+
+    The state holds every id seen (copies may arrive any time later), so it grows with the
+    number of distinct ids; RocksDB keeps it on executor disks. When re-sends are known to
+    arrive within a bounded delay, `dropDuplicatesWithinWatermark` bounds the state instead.
+    """
     return txns.dropDuplicates(["transaction_id"])
 
 

@@ -140,3 +140,20 @@ def test_appending_a_repeated_load_shows_up_as_repeated_keys(spark, data_dir, sc
     assert staged["stg_accounts"].count() == 2 * once
     repeated = quality.primary_key_violations({"stg_accounts": staged["stg_accounts"]})
     assert repeated.where("key_value IS NOT NULL").agg({"row_count": "min"}).first()[0] >= 2
+
+
+def test_awkward_text_survives_the_landing_round_trip(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    # made-up transactions with awkward merchant text
+    names = ['Quote "Q" & Co', "Comma, Inc", "Two\nLines", "CR\r\nLF", " padded ", "NA", "Łódź Café", None]
+    fact = spark.createDataFrame(
+        [(f"t{i}", "a1", "Payment", Decimal("1.50"), dt.datetime(2024, 1, 2, 3, 4, 5, i), name, i % 2 == 0)
+         for i, name in enumerate(names)], FACT_TRANSACTIONS)
+    target = csv_io.write_landing_csv(fact, scratch + "/awkward")
+    raw = "".join(open(os.path.join(target, f), encoding="utf-8").read()
+                  for f in os.listdir(target) if f.endswith(".csv"))
+    assert '"Quote ""Q"" & Co"' in raw and '"Comma, Inc"' in raw
+    back = conform_transactions(csv_io.read_csv_as_text(spark, target, FACT_TRANSACTIONS))
+    assert same_multiset([tuple(r) for r in back.collect()], [tuple(r) for r in fact.collect()])
