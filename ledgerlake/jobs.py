@@ -45,128 +45,158 @@ def report_date(txns: DataFrame) -> dt.date:
 # Report and dashboard KPIs.
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume and count with the previous month's volume and growth, newest first."""
     return kpis.monthly_growth(_facts(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: balance (repeated per transaction, as in the report), activity and segment."""
     return kpis.customer_segments(*_typed(spark, folder))
 
 
 def customer_segments_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments with each account's balance counted once."""
     return kpis.customer_segments(*_typed(spark, folder), balance_mode="actual")
 
 
 def merchant_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty merchants with the highest fraud rate among those with more than ten rows."""
     return kpis.merchant_fraud(_facts(spark, folder))
 
 
 def account_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with more than 100 transactions in the 30 days before the report date, for review."""
     customers, accounts, txns = _typed(spark, folder)
     return kpis.account_velocity(customers, accounts, txns, as_of=report_date(txns))
 
 
 def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction row count and whether there is anything to report."""
     return kpis.fact_row_count(_facts(spark, folder))
 
 
 def total_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of all transaction amounts, for the dashboard headline."""
     return kpis.total_volume(_facts(spark, folder))
 
 
 def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose status is exactly 'Active', for the dashboard headline."""
     return kpis.active_accounts(read_table(spark, folder, "dim_accounts"))
 
 
 def fraud_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions flagged as fraud, for the dashboard headline."""
     return kpis.fraud_count(_facts(spark, folder))
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume for the latest 30 dates with data, for the dashboard trend chart."""
     return kpis.daily_volume(_facts(spark, folder))
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per segment, for the dashboard's segmentation chart."""
     return kpis.segment_distribution(*_typed(spark, folder))
 
 
 def top_fraud_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's ten highest fraud rates, without money columns."""
     return kpis.top_fraud_merchants(_facts(spark, folder))
 
 
 # Analyst breakdowns.
 
 def transactions_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with its account's type and status and its owner's name and country."""
     return analytics.transactions_enriched(*_typed(spark, folder))
 
 
 def account_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, including idle ones: count, amount, first and last transaction time."""
     _, accounts, txns = _typed(spark, folder)
     return analytics.account_activity_summary(accounts, txns)
 
 
 def monthly_volume_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume, count and fraud count per transaction type."""
     return analytics.monthly_volume_by_type(_facts(spark, folder))
 
 
 def monthly_growth_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month growth computed separately for each account type."""
     _, accounts, txns = _typed(spark, folder)
     return analytics.monthly_growth_by_account_type(accounts, txns)
 
 
 def merchant_fraud_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts, amounts and rates for every merchant and month."""
     return analytics.merchant_fraud_monthly(_facts(spark, folder))
 
 
 def customer_segments_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per segment within each country."""
     return analytics.customer_segments_by_country(*_typed(spark, folder))
 
 
 def account_velocity_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and transacting day: count and amount over the trailing 30 days."""
     return analytics.account_velocity_rolling(_facts(spark, folder))
 
 
 def daily_volume_all_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The full daily series of volume and count."""
     return analytics.daily_volume_all_dates(_facts(spark, folder))
 
 
 def fraud_by_transaction_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud count, amount and rate per transaction type."""
     return analytics.fraud_by_transaction_type(_facts(spark, folder))
 
 
 def account_type_status_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and total balance per account type and status."""
     return analytics.account_type_status_matrix(read_table(spark, folder, "dim_accounts"))
 
 
 def join_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer cohorts by join month: customers, accounts, transactions and volume."""
     return analytics.join_cohort_activity(*_typed(spark, folder))
 
 
 def merchant_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant: rows, distinct accounts and distinct account owners."""
     _, accounts, txns = _typed(spark, folder)
     return analytics.merchant_customer_reach(accounts, txns)
 
 
 def daily_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transacting accounts and rows per date."""
     return analytics.daily_active_accounts(_facts(spark, folder))
 
 
 def fraud_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily fraud count, amount and rate, for fraud monitoring."""
     return analytics.fraud_daily_trend(_facts(spark, folder))
 
 
 def amount_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 95th percentile of amount per transaction type."""
     return sketches.amount_percentiles_by_type(_facts(spark, folder))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based median and 95th percentile of amount per type (rank error about 0.01%)."""
     return sketches.approx_amount_quantiles_by_type(_facts(spark, folder))
 
 
 def approx_daily_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct transacting accounts per date."""
     return sketches.approx_daily_active_accounts(_facts(spark, folder))
 
 
 def approx_merchant_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct accounts and owners per merchant."""
     _, accounts, txns = _typed(spark, folder)
     return sketches.approx_merchant_customer_reach(accounts, txns)
 
@@ -174,39 +204,48 @@ def approx_merchant_customer_reach(spark: SparkSession, folder: str) -> DataFram
 # Conformance and data quality.
 
 def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer text as typed customer rows."""
     return conform.conform_customers(read_table(spark, folder, "stg_customers"))
 
 
 def conform_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged account text as typed account rows."""
     return conform.conform_accounts(read_table(spark, folder, "stg_accounts"))
 
 
 def conform_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged transaction text as typed transaction rows."""
     return conform.conform_transactions(read_table(spark, folder, "stg_transactions"))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated keys in the typed and staging tables."""
     return quality.primary_key_violations({**read_typed(spark, folder), **read_staging(spark, folder)})
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose foreign key has no parent, in the typed and staging tables."""
     return quality.foreign_key_violations({**read_typed(spark, folder), **read_staging(spark, folder)})
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged values that are too long or do not parse as their column's type."""
     return quality.column_type_violations(read_staging(spark, folder))
 
 
 def staging_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows loaded more than once."""
     return quality.duplicate_rows(read_staging(spark, folder))
 
 
 def accounts_opened_before_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts opened before their owner became a customer."""
     customers, accounts, _ = _typed(spark, folder)
     return quality.accounts_opened_before_join(customers, accounts)
 
 
 def transactions_on_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts not exactly 'Active' that carry transactions, with counts and amounts."""
     _, accounts, txns = _typed(spark, folder)
     return quality.transactions_on_inactive_accounts(accounts, txns)
 
@@ -214,10 +253,12 @@ def transactions_on_inactive_accounts(spark: SparkSession, folder: str) -> DataF
 # Landing files, staging loads and CSV round trips.
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of the landing listing, with sizes and modification times."""
     return landing.landing_manifest(read_table(spark, folder, "landing_files"))
 
 
 def landing_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the landing CSV files, byte for byte, to a landing area in the shared folder."""
     return landing.publish_landing(read_table(spark, folder, "landing_files"),
                                    run_folder(spark, "landing-publish"))
 
@@ -247,27 +288,32 @@ def csv_landing_write(spark: SparkSession, folder: str) -> DataFrame:
 # Warehouse refreshes, snapshots and table rewrites.
 
 def staging_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the staging tables and, when all pass, replace the typed tables."""
     return refresh.refresh_typed_tables(spark, read_staging(spark, folder),
                                         run_folder(spark, "warehouse"))
 
 
 def daily_landing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the landing CSV files, validate, and replace the typed tables when all pass."""
     run = run_folder(spark, "daily-load")
     return refresh.daily_landing_load(read_table(spark, folder, "landing_files"),
                                       f"{run}/staging", f"{run}/warehouse")
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's figures as tables once; returns the headline row."""
     return snapshots.dashboard_snapshot(*_typed(spark, folder), run_folder(spark, "dashboard"))
 
 
 def kpi_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the four report queries as tables; returns rows stored per report."""
     customers, accounts, txns = _typed(spark, folder)
     return snapshots.kpi_report_snapshot(customers, accounts, txns, run_folder(spark, "kpi-report"),
                                          as_of=report_date(txns))
 
 
 def fact_monthly_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the transactions partitioned by month; returns rows per partition."""
     target = storage.write_fact_by_month(_facts(spark, folder), run_folder(spark, "fact-by-month"))
     return storage.partition_row_counts(spark, target)
 
@@ -293,14 +339,17 @@ def _run_totals(spark: SparkSession, folder: str, name: str, build) -> DataFrame
 
 
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume and count kept current by a stream over the transaction files."""
     return _run_totals(spark, folder, "stream-daily-volume", stream_jobs.daily_volume_totals)
 
 
 def stream_merchant_fraud_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-merchant transaction and fraud counts kept current by a stream."""
     return _run_totals(spark, folder, "stream-merchant-fraud", stream_jobs.merchant_fraud_totals)
 
 
 def stream_transactions_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that keeps one row per transaction id."""
     run = run_folder(spark, "stream-dedup")
     rows = stream_jobs.first_per_transaction(stream_jobs.transaction_stream(spark, _fact_source(folder)))
     stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
@@ -318,6 +367,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for accounts passing 100 transactions within 30 days of event time, from a stream."""
     run = run_folder(spark, "stream-velocity")
     txns = stream_jobs.transaction_stream(spark, _fact_source(folder))
     stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
@@ -349,6 +399,7 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud score per transaction from a model trained on the fraud flags (seeded split)."""
     _, accounts, txns = _typed(spark, folder)
     return fraud_model.fraud_scores(accounts, txns, run_folder(spark, "fraud-scores"))
 
@@ -359,8 +410,10 @@ def elt_pipeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merchant_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant names differing only in case or surrounding spaces, with counts."""
     return quality.merchant_spelling_variants(_facts(spark, folder))
 
 
 def account_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-canonical account statuses with the status they stand for."""
     return quality.account_status_variants(read_table(spark, folder, "dim_accounts"))
