@@ -69,8 +69,8 @@ def parse_records(records: DataFrame, schema: T.StructType, keep: tuple[str, ...
     Empty fields, quoted or not, are NULL; any other text (including 'NA' and surrounding
     spaces) is kept exactly.
     """
-    parsed = F.from_csv(F.col("record"), schema.simpleString()[len("struct<"):-1].replace(":", " "),
-                        CSV_READ_OPTIONS)
+    ddl = ", ".join(f"`{name}` string" for name in schema.fieldNames())
+    parsed = F.from_csv(F.col("record"), ddl, CSV_READ_OPTIONS)
     return records.select(*keep, parsed.alias("_r")).select(*keep, *[F.col(f"_r.{c}") for c in schema.fieldNames()])
 
 
