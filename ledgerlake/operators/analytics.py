@@ -178,10 +178,11 @@ WITH daily AS (
     WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT d.account_id, d.date, CAST(SUM(p.n) AS BIGINT) AS txn_count_30d, SUM(p.amount) AS amount_30d
-FROM daily d JOIN daily p
-  ON p.account_id = d.account_id AND p.date <= d.date AND p.date > d.date - INTERVAL 30 DAY
-GROUP BY 1, 2
+SELECT account_id, date,
+       CAST(SUM(n) OVER w AS BIGINT) AS txn_count_30d, SUM(amount) OVER w AS amount_30d
+FROM daily
+WINDOW w AS (PARTITION BY account_id ORDER BY date
+             RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
 """
 
 
