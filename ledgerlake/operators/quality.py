@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_date, parse_money, parse_timestamp
-from ledgerlake.operators.joins import flag_membership
+from ledgerlake.operators.joins import flag_membership, frequent_keys
 from ledgerlake.operators.kpis import transactions_per_account
 from ledgerlake.operators.conform import DATE_SQL, MONEY_SQL, TIMESTAMP_SQL
 from ledgerlake.schemas import FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEY, STAGING
@@ -46,9 +46,12 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def orphan_flags(child: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """`child` with boolean `orphan`: a non-NULL `fk` that equals no `parent_key`."""
-    flagged = flag_membership(child, fk, parent.select(parent_key), "_has_parent")
+def orphan_flags(child: DataFrame, fk: str, parent: DataFrame, parent_key: str,
+                 hot: list | None = None) -> DataFrame:
+    """`child` with boolean `orphan`: a non-NULL `fk` that equals no `parent_key`.
+
+    `hot` optionally gives the frequent values of `fk` (found on a cheaper source)."""
+    flagged = flag_membership(child, fk, parent.select(parent_key), "_has_parent", hot=hot)
     return (flagged.withColumn("orphan", F.col(fk).isNotNull() & ~F.col("_has_parent"))
             .drop("_has_parent"))
 
@@ -154,7 +157,8 @@ def violation_counts(staged: dict[str, DataFrame]) -> DataFrame:
         bad = F.col(key).isNull() | F.col("_repeated") | type_violation_flag(df)
         if name in FOREIGN_KEYS and FOREIGN_KEYS[name][1] in staged:
             fk, parent_name, parent_key = FOREIGN_KEYS[name]
-            flagged = orphan_flags(flagged, fk, staged[parent_name], parent_key)
+            flagged = orphan_flags(flagged, fk, staged[parent_name], parent_key,
+                                   hot=frequent_keys(df, fk))
             bad = bad | F.col("orphan")
         frames.append(flagged.agg(F.count(F.lit(1)).alias("staged_rows"),
                                   F.count_if(bad).alias("violation_rows"))
