@@ -12,22 +12,17 @@ transactions as they arrive in a folder, and `landing_file_stream` reads landing
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions import date_of, percent_of, wall_clock_instant
+from ledgerlake.functions import date_of, instant_date, percent_of, wall_clock_instant
 from ledgerlake.schemas import FACT_TRANSACTIONS, STG_TRANSACTIONS
-from ledgerlake.session import is_file
+from ledgerlake.session import is_file, path_exists
 from ledgerlake.sources.landing import csv_records, parse_records
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Ship the stateful operator's code with each task rather than importing it on the workers.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -95,85 +90,27 @@ def first_per_transaction(txns: DataFrame) -> DataFrame:
 
 
 ALERT_SCHEMA = "account_id string, window_start date, window_end date, txn_count bigint"
-VELOCITY_STATE = "days array<int>, counts array<bigint>, alerted array<int>"
-
-
-def _velocity_alerts_fn(days: int, min_txns: int, keep_days: int):
-    """Per-account state: transaction counts per day (unix day number) for the days that
-    can still change an open window, and the window end days already alerted."""
-    import datetime as _dt
-
-    import numpy as np
-    import pandas as pd
-
-    epoch = _dt.date(1970, 1, 1)
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        counts: dict[int, int] = {}
-        alerted: set[int] = set()
-        if state.exists:
-            saved_days, saved_counts, saved_alerted = state.get
-            counts = dict(zip(saved_days, saved_counts))
-            alerted = set(saved_alerted)
-        touched: set[int] = set()
-        for pdf in batches:
-            day_numbers, n = np.unique(pdf["day"].to_numpy(), return_counts=True)
-            for d, c in zip(day_numbers.tolist(), n.tolist()):
-                counts[d] = counts.get(d, 0) + c
-                touched.add(d)
-        # Window sums for every window end that a touched day can change, from prefix
-        # sums over a dense day range (numpy, no per-window Python loop).
-        lo, hi = min(min(counts), min(touched) - days + 1), max(touched) + days - 1
-        dense = np.zeros(hi - lo + 1, dtype=np.int64)
-        kept = [(d, c) for d, c in counts.items() if lo <= d <= hi]
-        dense[[d - lo for d, _ in kept]] = [c for _, c in kept]
-        prefix = np.concatenate(([0], np.cumsum(dense)))
-        starts = np.zeros(hi - lo + 2, dtype=np.int64)
-        np.add.at(starts, [t - lo for t in touched], 1)
-        np.add.at(starts, [t - lo + days for t in touched], -1)
-        candidate = np.cumsum(starts)[:-1] > 0
-        ends = np.nonzero(candidate)[0] + lo
-        totals = prefix[ends - lo + 1] - prefix[np.maximum(ends - days + 1 - lo, 0)]
-        out = []
-        for end, total in zip(ends[totals > min_txns].tolist(), totals[totals > min_txns].tolist()):
-            if end not in alerted:
-                alerted.add(end)
-                out.append((key[0], epoch + _dt.timedelta(days=end - days + 1),
-                            epoch + _dt.timedelta(days=end + 1), total))
-        watermark_ms = state.getCurrentWatermarkMs()
-        horizon = (watermark_ms // 86400000 if watermark_ms > 0 else min(counts)) - keep_days
-        counts = {d: c for d, c in counts.items() if d >= horizon}
-        alerted = {e for e in alerted if e >= horizon}
-        state.update((sorted(counts), [counts[d] for d in sorted(counts)], sorted(alerted)))
-        state.setTimeoutTimestamp((max(counts) + keep_days + 1) * 86400000)
-        if out:
-            yield pd.DataFrame(out, columns=["account_id", "window_start", "window_end", "txn_count"])
-
-    return update
-
-
-def velocity_alerts(txns: DataFrame, days: int = 30, min_txns: int = 100,
-                    lateness_days: int = 10) -> DataFrame:
-    """One alert per account and `days`-day window (whole calendar days of event time) in
-    which the account first has more than `min_txns` transactions.
-
-    State per account is a count per day for the last `days + lateness_days` days, so every
-    arriving transaction updates one entry, however many windows it falls in. Accounts
-    idle for longer than that time out and their state is dropped. Rows more than
-    `lateness_days` behind the newest event time are past the watermark and may no longer
-    raise alerts.
+
+
+def velocity_windows(txns: DataFrame, days: int = 30, min_txns: int = 100,
+                     lateness_days: int = 10) -> DataFrame:
+    """Accounts with more than `min_txns` transactions in a `days`-day window of event time.
+
+    Windows cover whole calendar days (window_end is exclusive) and slide by one day, so
+    every span of `days` days that holds an account's transactions is checked. Rows are
+    partially aggregated per (account, window) on each task before the state store, so the
+    state work grows with distinct account-days rather than with raw rows; windows are
+    dropped once the watermark (`lateness_days` behind the newest event time) passes their
+    end, which bounds the state per account. Rows behind the watermark no longer count.
     """
-    keep = days + lateness_days
-    events = (txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-              .select("account_id", F.unix_date(F.to_date("transaction_date")).alias("day"),
-                      wall_clock_instant("transaction_date").alias("event_time"))
-              .withWatermark("event_time", f"{lateness_days} days"))
-    return events.groupBy("account_id").applyInPandasWithState(
-        _velocity_alerts_fn(days, min_txns, keep), ALERT_SCHEMA, VELOCITY_STATE,
-        "append", "EventTimeTimeout")
+    return (txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+            .withColumn("event_time", wall_clock_instant("transaction_date"))
+            .withWatermark("event_time", f"{lateness_days} days")
+            .groupBy("account_id", F.window("event_time", f"{days} days", "1 day").alias("w"))
+            .agg(F.count(F.lit(1)).alias("txn_count"))
+            .where(F.col("txn_count") > F.lit(min_txns))
+            .select("account_id", instant_date("w.start").alias("window_start"),
+                    instant_date("w.end").alias("window_end"), "txn_count"))
 
 
 def _overwrite_each_batch(target: str):
@@ -198,12 +135,31 @@ def run_append(rows: DataFrame, target: str, checkpoint: str, once: bool = True)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
+def _record_new_alerts(target: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keys = ["account_id", "window_start"]
+        fresh = batch.dropDuplicates(keys)
+        if path_exists(spark, target):
+            # Look up only this batch's windows among the stored alerts, so the alert
+            # table is never shuffled; a replayed batch then adds nothing twice.
+            known = spark.read.parquet(target).select(*keys).join(fresh.select(*keys), keys, "left_semi")
+            fresh = fresh.join(known, keys, "left_anti")
+        fresh.write.mode("append").parquet(target)
+    return write
+
+
 def run_velocity_alerts(txns: DataFrame, target: str, checkpoint: str, once: bool = True,
-                        **alert_args) -> StreamingQuery:
-    """Append each new alert to the Parquet folder `target` (exactly-once file sink)."""
-    use_rocksdb_state(txns.sparkSession)
-    return run_append(velocity_alerts(txns, **alert_args), target, checkpoint, once)
+                        **window_args) -> StreamingQuery:
+    """Append one alert per account and window, when the window first passes the threshold.
 
+    Runs in update mode: each micro-batch emits the windows whose counts changed and are
+    over the threshold, and the sink keeps only windows not alerted before.
+    """
+    use_rocksdb_state(txns.sparkSession)
+    writer = (velocity_windows(txns, **window_args).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(_record_new_alerts(target)))
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
 STREAM_MERCHANT_FRAUD_TOTALS_SQL = """
 SELECT merchant_name, COUNT(*) AS total_transactions,

@@ -60,27 +60,33 @@ def test_dedup_stream_keeps_one_row_per_id_across_restart(spark, fact, scratch):
     assert same_multiset(rows(got.collect()), rows(fact.distinct().collect()))
 
 
-def test_velocity_alerts_match_brute_force_windows(spark, scratch):
-    # made-up stream: one busy account, one quiet account
-    base = [("x", f"b{i}", "busy", 1, f"2024-01-{1 + i % 20:02d} 10:00:00") for i in range(60)]
-    base += [("y", f"q{i}", "quiet", 1, f"2024-01-{1 + i:02d} 09:00:00") for i in range(5)]
+def test_velocity_alerts_match_brute_force_windows_across_restart(spark, scratch):
+    import datetime as dt
+
+    # made-up stream: one busy account, one quiet account, arriving in two waves
+    base = [("x", f"b{i}", "busy", f"2024-01-{1 + i % 20:02d} 10:00:00") for i in range(60)]
+    base += [("y", f"q{i}", "quiet", f"2024-01-{1 + i:02d} 09:00:00") for i in range(5)]
     df = spark.createDataFrame(base, "merchant_name string, transaction_id string, account_id string, "
-                                     "n int, t string").select(
+                                     "t string").select(
         "transaction_id", "account_id", F.lit("Payment").alias("transaction_type"),
         F.lit(1).cast("decimal(15,2)").alias("amount"), F.col("t").cast("timestamp_ntz").alias("transaction_date"),
         "merchant_name", F.lit(False).alias("is_fraud"))
-    df.write.parquet(f"{scratch}/in")
-    q = streams.run_velocity_alerts(streams.transaction_stream(spark, f"{scratch}/in"), f"{scratch}/alerts",
-                                    f"{scratch}/ckpt", days=10, min_txns=25)
-    q.awaitTermination()
-    got = {(r["account_id"], r["window_start"]) for r in spark.read.parquet(f"{scratch}/alerts").collect()}
+    first, second = df.where("transaction_date < '2024-01-10'"), df.where("transaction_date >= '2024-01-10'")
+    for wave in (first, second):
+        wave.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        streams.run_velocity_alerts(streams.transaction_stream(spark, f"{scratch}/in"), f"{scratch}/alerts",
+                                    f"{scratch}/ckpt", days=10, min_txns=25).awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/alerts")
+    got = [(r["account_id"], r["window_start"]) for r in alerts.collect()]
+    assert len(got) == len(set(got))
     days = [r["transaction_date"].date() for r in df.collect() if r["account_id"] == "busy"]
-    import datetime as dt
     want = set()
     for start in {d - dt.timedelta(days=k) for d in days for k in range(10)}:
         if sum(start <= d < start + dt.timedelta(days=10) for d in days) > 25:
             want.add(("busy", start))
-    assert got == want
+    assert set(got) == want
+    assert all(r["window_end"] - r["window_start"] == dt.timedelta(days=10) and r["txn_count"] > 25
+               for r in alerts.collect())
 
 
 def test_landing_ingest_across_restart_equals_batch_staging(spark, data_dir, scratch):
