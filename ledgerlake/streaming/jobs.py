@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions import date_of, instant_date, percent_of, wall_clock_instant
+from ledgerlake.functions import date_of, instant_date, percent_of
 from ledgerlake.schemas import FACT_TRANSACTIONS, STG_TRANSACTIONS
 from ledgerlake.session import is_file, path_exists
 from ledgerlake.sources.landing import csv_records, parse_records
@@ -103,8 +103,11 @@ def velocity_windows(txns: DataFrame, days: int = 30, min_txns: int = 100,
     dropped once the watermark (`lateness_days` behind the newest event time) passes their
     end, which bounds the state per account. Rows behind the watermark no longer count.
     """
+    # Windows are whole days, so event time only needs the day: midnight of the wall-clock
+    # date as an instant (integer arithmetic, cheap to repeat in every window projection).
+    day_start = F.timestamp_seconds(F.unix_date(F.to_date("transaction_date")).cast("long") * F.lit(86400))
     return (txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-            .withColumn("event_time", wall_clock_instant("transaction_date"))
+            .withColumn("event_time", day_start)
             .withWatermark("event_time", f"{lateness_days} days")
             .groupBy("account_id", F.window("event_time", f"{days} days", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("txn_count"))
@@ -139,13 +142,19 @@ def _record_new_alerts(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = ["account_id", "window_start"]
-        fresh = batch.dropDuplicates(keys)
-        if path_exists(spark, target):
-            # Look up only this batch's windows among the stored alerts, so the alert
-            # table is never shuffled; a replayed batch then adds nothing twice.
-            known = spark.read.parquet(target).select(*keys).join(fresh.select(*keys), keys, "left_semi")
-            fresh = fresh.join(known, keys, "left_anti")
-        fresh.write.mode("append").parquet(target)
+        # The batch holds only windows over the threshold; keep it for the lookups below
+        # instead of recomputing the windowed aggregation for each use.
+        fresh = batch.persist()
+        try:
+            if path_exists(spark, target):
+                # Look up only this batch's windows among the stored alerts, so the alert
+                # table is never shuffled; a replayed batch then adds nothing twice.
+                known = spark.read.parquet(target).select(*keys).join(fresh.select(*keys), keys, "left_semi")
+                fresh.join(known, keys, "left_anti").write.mode("append").parquet(target)
+            else:
+                fresh.write.mode("append").parquet(target)
+        finally:
+            fresh.unpersist()
     return write
 
 
