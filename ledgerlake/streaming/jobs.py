@@ -2,9 +2,11 @@
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it
 stopped: file sources remember which files they have taken, aggregation state lives in the
-state store, and sinks commit once per micro-batch. Aggregated results are written with
+state store, and sinks commit once per micro-batch. Running totals are written with
 `foreachBatch`, overwriting the result table with the complete, current totals of the
-batch; rewriting the same batch after a failure is therefore harmless.
+batch, so rewriting a batch after a failure is harmless; row streams (deduplicated
+transactions, ingested landing rows) go to the exactly-once Parquet file sink; velocity
+alerts are appended once per account and window.
 
 Sources are ordinary streaming DataFrames: `transaction_stream` reads Parquet files of
 transactions as they arrive in a folder, and `landing_file_stream` reads landing CSV files.
@@ -24,7 +26,6 @@ from ledgerlake.sources.landing import csv_records, parse_records
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder)
     instead of the JVM heap, unless the session already chose a provider."""
