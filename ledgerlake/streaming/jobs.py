@@ -14,7 +14,7 @@ transactions as they arrive in a folder, and `landing_file_stream` reads landing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,30 +91,29 @@ def first_per_transaction(txns: DataFrame) -> DataFrame:
 
 
 ALERT_SCHEMA = "account_id string, window_start date, window_end date, txn_count bigint"
+DAILY_COUNTS_SCHEMA = "account_id string, day int, n bigint, batch_id bigint"
 
 
-def velocity_windows(txns: DataFrame, days: int = 30, min_txns: int = 100,
-                     lateness_days: int = 10) -> DataFrame:
-    """Accounts with more than `min_txns` transactions in a `days`-day window of event time.
+def daily_account_counts(txns: DataFrame, lateness_days: int = 10) -> DataFrame:
+    """Running transaction count per account and calendar day of event time.
 
-    Windows cover whole calendar days (window_end is exclusive) and slide by one day, so
-    every span of `days` days that holds an account's transactions is checked. Rows are
-    partially aggregated per (account, window) on each task before the state store, so the
-    state work grows with distinct account-days rather than with raw rows; windows are
-    dropped once the watermark (`lateness_days` behind the newest event time) passes their
-    end, which bounds the state per account. Rows behind the watermark no longer count.
+    The state holds one count per account and day; a day's count is dropped once the
+    watermark (`lateness_days` behind the newest event day) passes it, and rows behind the
+    watermark no longer count. Partial aggregation on each task runs before the state store.
     """
-    # Windows are whole days, so event time only needs the day: midnight of the wall-clock
-    # date as an instant (integer arithmetic, cheap to repeat in every window projection).
-    day_start = F.timestamp_seconds(F.unix_date(F.to_date("transaction_date")).cast("long") * F.lit(86400))
+    day = F.unix_date(F.to_date("transaction_date"))
     return (txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-            .withColumn("event_time", day_start)
+            .withColumn("event_time", F.timestamp_seconds(day.cast("long") * F.lit(86400)))
             .withWatermark("event_time", f"{lateness_days} days")
-            .groupBy("account_id", F.window("event_time", f"{days} days", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("txn_count"))
-            .where(F.col("txn_count") > F.lit(min_txns))
-            .select("account_id", instant_date("w.start").alias("window_start"),
-                    instant_date("w.end").alias("window_end"), "txn_count"))
+            .groupBy("account_id", "event_time")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def trailing_counts(daily: DataFrame, days: int) -> DataFrame:
+    """Per account and day with transactions: the count over that day and the `days - 1`
+    days before it (a range frame over one row per account and day)."""
+    w = Window.partitionBy("account_id").orderBy("day").rangeBetween(-(days - 1), 0)
+    return daily.select("account_id", "day", F.sum("n").over(w).alias("txn_count"))
 
 
 def _overwrite_each_batch(target: str):
@@ -139,36 +138,63 @@ def run_append(rows: DataFrame, target: str, checkpoint: str, once: bool = True)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
-def _record_new_alerts(target: str):
+def _alert_on_daily_counts(target: str, counts: str, days: int, min_txns: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = ["account_id", "window_start"]
-        # The batch holds only windows over the threshold; keep it for the lookups below
-        # instead of recomputing the windowed aggregation for each use.
-        fresh = batch.persist()
+        changed = batch.select("account_id", F.unix_date(instant_date("event_time")).alias("day"), "n").persist()
         try:
+            bounds = changed.agg(F.min("day"), F.max("day")).first()
+            if bounds[0] is None:
+                return
+            lo, hi = bounds
+            # Running totals only grow, so the largest stored value of a day is its count;
+            # appending the changed totals is therefore safe to repeat.
+            (changed.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day")
+             .write.mode("append").parquet(counts))
+            touched = changed.select("account_id").distinct()
+            # Only days whose trailing window holds a changed day can change: read the
+            # touched accounts' counts for those days and the window before them.
+            daily = (spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(counts)
+                     .where(F.col("day").between(lo - days + 1, hi + days - 1))
+                     .join(touched, "account_id", "left_semi")
+                     .groupBy("account_id", "day").agg(F.max("n").alias("n")))
+            over = (trailing_counts(daily, days)
+                    .where(F.col("day").between(lo, hi + days - 1) & (F.col("txn_count") > F.lit(min_txns)))
+                    .select("account_id", F.date_from_unix_date(F.col("day") - (days - 1)).alias("window_start"),
+                            F.date_from_unix_date(F.col("day") + 1).alias("window_end"), "txn_count")
+                    .persist())
+            keys = ["account_id", "window_start"]
             if path_exists(spark, target):
-                # Look up only this batch's windows among the stored alerts, so the alert
-                # table is never shuffled; a replayed batch then adds nothing twice.
-                known = spark.read.parquet(target).select(*keys).join(fresh.select(*keys), keys, "left_semi")
-                fresh.join(known, keys, "left_anti").write.mode("append").parquet(target)
+                known = spark.read.schema(ALERT_SCHEMA).parquet(target).select(*keys).join(
+                    over.select(*keys), keys, "left_semi")
+                over.join(known, keys, "left_anti").write.mode("append").parquet(target)
             else:
-                fresh.write.mode("append").parquet(target)
+                over.write.mode("append").parquet(target)
+            over.unpersist()
         finally:
-            fresh.unpersist()
+            changed.unpersist()
     return write
 
 
 def run_velocity_alerts(txns: DataFrame, target: str, checkpoint: str, once: bool = True,
-                        **window_args) -> StreamingQuery:
-    """Append one alert per account and window, when the window first passes the threshold.
-
-    Runs in update mode: each micro-batch emits the windows whose counts changed and are
-    over the threshold, and the sink keeps only windows not alerted before.
+                        days: int = 30, min_txns: int = 100, lateness_days: int = 10,
+                        counts: str | None = None) -> StreamingQuery:
+    """Alert whenever an account, on a day it transacts, has more than `min_txns`
+    transactions within the `days` days ending that day (whole calendar days of event time).
+
+    One alert per account and day is appended to `target` (window_start and the exclusive
+    window_end bound the days counted). The stream keeps running counts per account and day;
+    each micro-batch appends the changed counts to a daily-counts table (`counts`, by default
+    next to `target`) and re-evaluates only the touched accounts' days whose window can have
+    changed. A trailing count only rises on a day with transactions, so no other day can
+    newly pass the threshold. The alerts equal the rows of the batch rolling-velocity query
+    whose count passes the threshold.
     """
     use_rocksdb_state(txns.sparkSession)
-    writer = (velocity_windows(txns, **window_args).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_record_new_alerts(target)))
+    counts = counts or f"{target.rstrip('/')}-daily-counts"
+    writer = (daily_account_counts(txns, lateness_days).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_alert_on_daily_counts(target, counts, days, min_txns)))
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 STREAM_MERCHANT_FRAUD_TOTALS_SQL = """

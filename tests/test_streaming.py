@@ -60,10 +60,11 @@ def test_dedup_stream_keeps_one_row_per_id_across_restart(spark, fact, scratch):
     assert same_multiset(rows(got.collect()), rows(fact.distinct().collect()))
 
 
-def test_velocity_alerts_match_brute_force_windows_across_restart(spark, scratch):
+def test_velocity_alerts_match_brute_force_across_restart(spark, scratch):
     import datetime as dt
 
-    # made-up stream: one busy account, one quiet account, arriving in two waves
+    # made-up stream: one busy account, one quiet account, arriving in two waves, the second
+    # with late rows for earlier days (within the allowed lateness)
     base = [("x", f"b{i}", "busy", f"2024-01-{1 + i % 20:02d} 10:00:00") for i in range(60)]
     base += [("y", f"q{i}", "quiet", f"2024-01-{1 + i:02d} 09:00:00") for i in range(5)]
     df = spark.createDataFrame(base, "merchant_name string, transaction_id string, account_id string, "
@@ -71,22 +72,32 @@ def test_velocity_alerts_match_brute_force_windows_across_restart(spark, scratch
         "transaction_id", "account_id", F.lit("Payment").alias("transaction_type"),
         F.lit(1).cast("decimal(15,2)").alias("amount"), F.col("t").cast("timestamp_ntz").alias("transaction_date"),
         "merchant_name", F.lit(False).alias("is_fraud"))
-    first, second = df.where("transaction_date < '2024-01-10'"), df.where("transaction_date >= '2024-01-10'")
+    first = df.where("transaction_id < 'b3'")
+    second = df.where("transaction_id >= 'b3'")
     for wave in (first, second):
         wave.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         streams.run_velocity_alerts(streams.transaction_stream(spark, f"{scratch}/in"), f"{scratch}/alerts",
-                                    f"{scratch}/ckpt", days=10, min_txns=25).awaitTermination()
+                                    f"{scratch}/ckpt", days=10, min_txns=25, lateness_days=30).awaitTermination()
     alerts = spark.read.parquet(f"{scratch}/alerts")
-    got = [(r["account_id"], r["window_start"]) for r in alerts.collect()]
-    assert len(got) == len(set(got))
+    got = {(r["account_id"], r["window_start"], r["window_end"], r["txn_count"]) for r in alerts.collect()}
+    assert alerts.count() == len(got)
     days = [r["transaction_date"].date() for r in df.collect() if r["account_id"] == "busy"]
     want = set()
-    for start in {d - dt.timedelta(days=k) for d in days for k in range(10)}:
-        if sum(start <= d < start + dt.timedelta(days=10) for d in days) > 25:
-            want.add(("busy", start))
-    assert set(got) == want
-    assert all(r["window_end"] - r["window_start"] == dt.timedelta(days=10) and r["txn_count"] > 25
-               for r in alerts.collect())
+    for end in set(days):
+        n = sum(end - dt.timedelta(days=9) <= d <= end for d in days)
+        if n > 25:
+            want.add(("busy", end - dt.timedelta(days=9), end + dt.timedelta(days=1), n))
+    assert got == want
+
+
+def test_velocity_alerts_equal_rolling_rows_over_threshold(spark, data_dir, scratch):
+    fact = read_table(spark, tables_dir(data_dir, "sf0.01"), "fact_transactions")
+    streams.run_velocity_alerts(streams.transaction_stream(spark, str(data_dir / "sf0.01" / "fact_transactions.parquet")),
+                                f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
+    got = {(r[0], r[1]) for r in spark.read.parquet(f"{scratch}/alerts").select("account_id", "window_end").collect()}
+    rolling = analytics.account_velocity_rolling(fact).where("txn_count_30d > 100")
+    want = {(r[0], r[1]) for r in rolling.select("account_id", F.date_add("date", 1)).collect()}
+    assert got == want and got
 
 
 def test_landing_ingest_across_restart_equals_batch_staging(spark, data_dir, scratch):
