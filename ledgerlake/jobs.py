@@ -271,12 +271,15 @@ def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_infer_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Fallback load: stage landing CSV files with inferred column types, replacing staging."""
-    target = run_folder(spark, "staging-inferred")
-    files = read_table(spark, folder, "landing_files")
-    for name, rows in landing.stage_all(files).items():
-        write_table(csv_io.infer_types(rows), target, name)
-    return read_table(spark, target, "stg_transactions")
+    """Fallback load: stage landing CSV files with inferred column types, replacing staging.
+
+    The files are parsed once into text tables; types are inferred from the stored text.
+    """
+    run = run_folder(spark, "staging-inferred")
+    text = refresh.stage_landing(read_table(spark, folder, "landing_files"), f"{run}/text")
+    for name, rows in text.items():
+        write_table(csv_io.infer_types(rows), run, name)
+    return spark.read.parquet(f"{run}/stg_transactions.parquet")
 
 
 def csv_landing_write(spark: SparkSession, folder: str) -> DataFrame:
