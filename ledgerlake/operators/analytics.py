@@ -30,8 +30,8 @@ def transactions_enriched(customers: DataFrame, accounts: DataFrame, txns: DataF
     """Each transaction with its account's type and status and its owner's name and country.
 
     The two dimensions are joined first (one row per account), so the fact table crosses
-    one join; that join splits out hot accounts (see `split_hot_join`). Rows without a
-    matching account or owner keep NULLs in the looked-up columns.
+    one join; that join salts hot accounts (see `split_hot_join`). Rows without a matching
+    account or owner keep NULLs in the looked-up columns.
     """
     lookup = (accounts.select("account_id", "customer_id", "account_type", "status")
               .join(customers.select("customer_id", "first_name", "last_name", "country"),

@@ -1,24 +1,23 @@
 """Joins of the skewed fact table to a dimension, and key-membership flags.
 
 A single account (or merchant) may hold a large share of all transactions; a plain shuffle
-join would send every row of that key to one task. These helpers split hot keys out:
+join would send every row of that key to one task. These helpers salt hot keys:
 
 1. `frequent_keys` samples the big side's key column and returns at most `cap` of the most
    frequent keys, as a literal list (one small job; `limit(cap)` bounds what reaches the
    driver). A key holding a large share of the rows is all but certain to be in it; a key
-   that is missed still joins correctly, only through the shuffle path. Because the list
-   is a literal, the hot and cold branches always agree on which rows are hot.
-2. Hot rows join a broadcast of the few matching dimension rows (at most `cap`, since the
-   dimension key is unique); the rest take an ordinary shuffle join, with the hot keys
-   filtered out of both sides. Rows with a NULL key never cross a shuffle, since they
-   cannot match.
+   that is missed still joins correctly, only without being spread.
+2. Rows of hot keys, and rows with a NULL key (which can never match), get a salt from a
+   hash of the whole row, spreading them over `buckets` shuffle partitions; all other rows
+   get salt 0. The dimension rows of the hot keys are repeated once per salt value (at most
+   `cap * buckets` rows, whatever the data size); other dimension rows get salt 0.
+3. One shuffle join on (key, salt) then reads the big side once. Because the dimension key
+   is unique, each big row still meets exactly one copy of its dimension row.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_CAP = 64
@@ -35,56 +34,54 @@ def frequent_keys(df: DataFrame, key: str, cap: int = HOT_CAP, fraction: float =
     return [r[0] for r in rows]
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    return buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_hot(key: str, hot: list) -> Column:
+    return F.col(key).isin(hot) if hot else F.lit(False)
+
+
+def _salted_big(big: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+    spread = F.col(key).isNull() | _is_hot(key, hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    return big.withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+
+
+def _salted_small(small: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+    is_hot = _is_hot(key, hot)
+    repeated = small.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return repeated.unionByName(small.where(~is_hot).withColumn("_salt", F.lit(0)))
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                   hot: list | None = None, cap: int = HOT_CAP) -> DataFrame:
-    """Equi-join `big` to `small` on `key` (unique in `small`), splitting out hot keys.
+                   hot: list | None = None, cap: int = HOT_CAP, buckets: int | None = None) -> DataFrame:
+    """Equi-join `big` to `small` on `key` (unique in `small`), spreading hot keys.
 
-    Supported `how`: 'inner' and 'left' (rows of `big` are kept). `hot` may be given
-    (for example, keys found once on a source table); otherwise it is sampled from `big`.
-    The result has the columns of `big.join(small, key, how)`.
+    Supported `how`: 'inner' and 'left' (rows of `big` are kept). `hot` may be given (for
+    example, keys found once on a source table); otherwise it is sampled from `big`.
+    `buckets` defaults to the session's shuffle partition count. The result has the
+    columns of `big.join(small, key, how)`.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports 'inner' and 'left'")
     columns = big.join(small, key, how).columns
     hot = frequent_keys(big, key, cap) if hot is None else hot
-    k = F.col(key)
-    parts = []
-    if hot:
-        is_hot = k.isin(hot)
-        parts.append(big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how).select(*columns))
-        parts.append(big.where(k.isNotNull() & ~is_hot).join(small.where(~is_hot), key, how).select(*columns))
-    else:
-        parts.append(big.where(k.isNotNull()).join(small, key, how).select(*columns))
-    if how == "left":
-        fill = {f.name: f.dataType for f in small.schema.fields if f.name != key}
-        parts.append(big.where(k.isNull()).select(
-            *[F.lit(None).cast(fill[c]).alias(c) if c in fill else F.col(c) for c in columns]))
-    return _union(parts)
+    n = _buckets(big, buckets)
+    return (_salted_big(big, key, hot, n).join(_salted_small(small, key, hot, n), [key, "_salt"], how)
+            .select(*columns))
 
 
 def flag_membership(df: DataFrame, key: str, keys: DataFrame, flag: str,
-                    hot: list | None = None, cap: int = HOT_CAP) -> DataFrame:
+                    hot: list | None = None, cap: int = HOT_CAP, buckets: int | None = None) -> DataFrame:
     """Add boolean column `flag`: whether the row's non-NULL `key` occurs in `keys`.
 
-    `keys` is a one-column frame of candidate values (repeats allowed). Rows with a NULL key
-    get False without crossing a shuffle; hot keys are resolved against a broadcast of their
-    (at most `cap`) distinct members; the other rows are left-joined to the distinct set.
+    `keys` is a one-column frame of candidate values (repeats allowed); rows with a NULL key
+    get False. Hot and NULL keys are spread as in `split_hot_join`.
     """
-    columns = [*df.columns, flag]
-    k = F.col(key)
-    marked = (keys.select(F.col(keys.columns[0]).alias(key)).where(k.isNotNull()).distinct()
+    marked = (keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
               .withColumn(flag, F.lit(True)))
     hot = frequent_keys(df, key, cap) if hot is None else hot
-    parts = [df.where(k.isNull()).withColumn(flag, F.lit(False))]
-    if hot:
-        is_hot = k.isin(hot)
-        parts.append(df.where(is_hot).join(F.broadcast(marked.where(is_hot)), key, "left"))
-        parts.append(df.where(k.isNotNull() & ~is_hot).join(marked.where(~is_hot), key, "left"))
-    else:
-        parts.append(df.where(k.isNotNull()).join(marked, key, "left"))
-    return _union([p.select(*columns) for p in parts]).withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False)))
+    n = _buckets(df, buckets)
+    return (_salted_big(df, key, hot, n).join(_salted_small(marked, key, hot, n), [key, "_salt"], "left")
+            .select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,11 +40,16 @@ def test_split_join_equals_plain_join(skewed, how):
     assert same_multiset(rows(got.collect()), rows(want.collect()))
 
 
-def test_split_join_sends_hot_rows_through_a_broadcast(skewed):
-    big, small = skewed
-    plan = split_hot_join(big, small, "account_id", "left")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert re.search(r"\b(IN \(|INSET )", plan)
+def test_hot_and_null_keys_are_spread_over_salts(skewed):
+    from ledgerlake.operators.joins import _salted_big
+
+    big, _ = skewed
+    salted = _salted_big(big, "account_id", ["hot"], 8)
+    spread = {r[0]: r[1] for r in salted.groupBy(
+        F.coalesce("account_id", F.lit("<null>")).alias("k")).agg(F.countDistinct("_salt")).collect()}
+    assert spread["hot"] == 8 and spread["<null>"] == 8
+    assert all(n == 1 for k, n in spread.items() if k not in ("hot", "<null>"))
+    assert salted.where("account_id = 'hot'").groupBy("_salt").count().agg(F.max("count")).first()[0] < 2000
 
 
 def test_membership_flags_equal_a_semi_join(skewed):
