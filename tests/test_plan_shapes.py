@@ -37,3 +37,9 @@ def test_headline_filters_reach_the_scan(spark, data_dir):
     folder = tables_dir(data_dir, "sf0.001")
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Active)]" in physical(jobs.active_accounts(spark, folder))
     assert "EqualTo(is_fraud,true)" in physical(jobs.fraud_count(spark, folder))
+
+
+def test_wide_table_reads_the_fact_table_once(spark, data_dir):
+    plan = physical(jobs.transactions_enriched(spark, tables_dir(data_dir, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "fact_transactions" in line]
+    assert len(scans) == 1
