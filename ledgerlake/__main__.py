@@ -27,7 +27,7 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=job_names(), metavar="JOB", help="one of: " + ", ".join(job_names()))
     parser.add_argument("tables_dir", help="folder holding the warehouse's <table>.parquet datasets")
     parser.add_argument("output", help="where to store the job's result as Parquet")
     parser.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "error"])
