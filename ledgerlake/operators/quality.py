@@ -212,6 +212,7 @@ GROUP BY a.account_id, a.status
 """
 
 
+# The account statuses the warehouse expects, spelled exactly.
 CANONICAL_STATUSES = ["Active", "Closed", "Frozen"]
 
 

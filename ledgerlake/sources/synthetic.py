@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, FACT_TRANSACTIONS, MONEY
 
+# Account types, transaction types and account status shares of the bank's tables.
 ACCOUNT_TYPES = ["Checking", "Savings", "Credit Card", "Investment"]
 TRANSACTION_TYPES = ["Deposit", "Withdrawal", "Transfer", "Payment", "Fee"]
 STATUS_SHARES = [("Active", 0.85), ("Closed", 0.10), ("Frozen", 0.05)]
