@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.plans.refresh import daily_landing_load
 from ledgerlake.plans.snapshots import dashboard_snapshot, kpi_report_snapshot
@@ -38,7 +39,8 @@ def elt_pipeline(files: DataFrame, root: str, as_of: dt.date | str | None = None
     Landing files are published to `root`/landing and read back from there, so the load
     works from the stored copies. Staging and typed tables live in `root`/warehouse; when
     the refresh passes its checks, dashboard and report snapshots are stored under
-    `root`/snapshots. Returns the refresh's per-table status rows.
+    `root`/snapshots; the report's `as_of` defaults to the day after the latest loaded
+    transaction. Returns the refresh's per-table status rows.
     """
     spark = files.sparkSession
     publish_landing(files, f"{root}/landing").count()
@@ -50,6 +52,9 @@ def elt_pipeline(files: DataFrame, root: str, as_of: dt.date | str | None = None
     if all(r["written_rows"] == r["staged_rows"] for r in rows):
         typed = read_typed(spark, warehouse)
         tables = (typed["dim_customers"], typed["dim_accounts"], typed["fact_transactions"])
+        if as_of is None:
+            latest = tables[2].agg(F.max(F.to_date("transaction_date"))).first()[0]
+            as_of = (latest or dt.date.today()) + dt.timedelta(days=1)
         dashboard_snapshot(*tables, f"{root}/snapshots/dashboard")
         kpi_report_snapshot(*tables, f"{root}/snapshots/report", as_of=as_of)
     return spark.createDataFrame(rows, status.schema)
