@@ -90,6 +90,9 @@ def test_pipeline_loads_clean_landing_files_and_stores_snapshots(spark, scratch)
     report = spark.read.parquet(scratch + "/snapshots/report/customer_segments.parquet").first()
     assert report["customer_segment"] == "High Value - Inactive"
     assert pipeline.create_warehouse(spark, scratch + "/warehouse") == []
+    pipeline.elt_pipeline(files, scratch + "/default-date").collect()
+    velocity = spark.read.parquet(scratch + "/default-date/snapshots/report/account_velocity.parquet")
+    assert velocity.columns[0] == "account_id" and velocity.count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
