@@ -12,7 +12,8 @@ PLAN_JOBS = ["monthly_growth", "customer_segments", "merchant_fraud", "account_v
              "monthly_growth_by_account_type", "join_cohort_activity", "merchant_customer_reach",
              "account_velocity_rolling", "amount_percentiles_by_type", "check_column_types",
              "check_primary_key", "staging_duplicate_rows", "transactions_on_inactive_accounts",
-             "conform_transactions"]
+             "conform_transactions", "transactions_enriched", "check_foreign_key",
+             "merchant_spelling_variants", "account_status_variants"]
 
 
 def physical(df) -> str:
