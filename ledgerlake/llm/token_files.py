@@ -54,7 +54,7 @@ def word_table(tokenizer: str) -> WordTable:
         ids = [[t.id for t in merge(w.decode())] if p else next(other).ids for w, p in zip(found, plain, strict=True)]
         return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids], np.int64)
 
-    parts = WordTable(encode_each)
+    parts = WordTable(encode_each, limit=1_000_000)
 
     def split(word: bytes) -> list[bytes]:
         if b"<|" in word:  # may hold a special token, which is matched in its own case
@@ -63,7 +63,7 @@ def word_table(tokenizer: str) -> WordTable:
         core = word.rstrip(_TAIL)
         return [core, word[len(core):]] if len(core) < len(word) and core.decode()[-1:].lower()[-1:].isalpha() else [word]
 
-    return WordTable(lambda found: parts.ids([split(w) for w in found]))
+    return WordTable(lambda found: parts.ids([split(w) for w in found]), limit=600_000)
 
 
 def tokens(batches: Iterator[pd.DataFrame], tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
