@@ -44,10 +44,11 @@ class Counts:
     common: dict[bytes, int]
 
 
-def count_words(texts: DataFrame, path: str, common: int = 100_000) -> Counts:
+def count_words(texts: DataFrame, path: str, common: int = 200_000) -> Counts:
     """Write the count of each word of `texts` to `path` (word, n) and return the totals.
 
-    Words are lower-cased from A to Z; the end of each text counts as one more token.
+    Words are lower-cased from A to Z; the end of each text counts as one more token. The common
+    words are all those above the least count that at most `common` words reach.
     """
     spark = texts.sparkSession
     raw = texts.select(F.explode(F.split("text", SPACES)).alias("word")).where("word != ''").groupBy("word").count()
@@ -57,7 +58,13 @@ def count_words(texts: DataFrame, path: str, common: int = 100_000) -> Counts:
     table = spark.read.parquet(path)
     n, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = texts.count()
-    top = table.orderBy(F.desc("n"), "word").limit(common).toPandas()
+    level = F.floor(F.log2(F.col("n")) * 16).cast("int")  # a few hundred levels at most, whatever the corpus
+    held, least = 0, None
+    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        if (held := held + row["count"]) > common:
+            break
+        least = row["level"]
+    top = table.where(level >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     return Counts(n + ends, distinct + (ends > 0), ends, {w.encode(): int(c) for w, c in zip(top["word"], top["n"], strict=True)})
 
 
@@ -94,7 +101,8 @@ def to_symbols(docs: DataFrame, counts: Counts, limit: int = 300_000) -> DataFra
                     numbers, symbol_of = _Numbers(zip(common, range(len(common)), strict=True)), known
                 found = [t.encode().translate(ASCII_LOWER).split() if t else [] for t in texts[a:b]]
                 sizes = np.array([len(w) for w in found], np.int64)
-                number = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64, int(sizes.sum()))
+                words = list(chain.from_iterable(found))
+                number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 new = [_symbol(w) for w in islice(numbers, len(symbol_of), None)]
                 symbol_of = np.concatenate([symbol_of, np.array(new, np.uint8)])
                 symbols, is_common = symbol_of[number], number < len(common)
@@ -102,7 +110,7 @@ def to_symbols(docs: DataFrame, counts: Counts, limit: int = 300_000) -> DataFra
                 log[is_common] = logs[number[is_common]]
                 flat, ends = symbols.tobytes(), np.cumsum(sizes).tolist()
                 rare_at, rare = np.flatnonzero(~is_common), []
-                words, per_text = list(chain.from_iterable(found)), segment_sum(~is_common, sizes).astype(np.int64)
+                per_text = segment_sum(~is_common, sizes).astype(np.int64)
                 stops = np.cumsum(per_text)
                 for i, j in zip((stops - per_text).tolist(), stops.tolist(), strict=True):
                     rare.append([words[k].decode() for k in rare_at[i:j].tolist()])
@@ -177,8 +185,8 @@ def learn(weights: Weights, squares: list[np.ndarray], target: np.ndarray, befor
     n = len(target)
     drawn = rng.choice(SYMBOLS, noise, p=share)
     odds = np.log(noise * share).astype(np.float32)
-    vectors = weights.context[before]
-    predicted = np.einsum("nkd,kd->nd", vectors, weights.place)
+    tables = weights.context[None] * weights.place[:, None]
+    predicted = sum(tables[k][before[:, k]] for k in range(CONTEXT))
     true = np.einsum("nd,nd->n", predicted, weights.target[target]) + weights.bias[target] - odds[target]
     false = predicted @ weights.target[drawn].T + (weights.bias[drawn] - odds[drawn])
     up = (1 / (1 + np.exp(np.clip(true, -30, 30)))).astype(np.float32) / n
@@ -186,8 +194,8 @@ def learn(weights: Weights, squares: list[np.ndarray], target: np.ndarray, befor
     back = up[:, None] * weights.target[target] + down @ weights.target[drawn]
     target_step = _scatter(target, np.column_stack([up[:, None] * predicted, up]), SYMBOLS)
     np.add.at(target_step, drawn, np.column_stack([down.T @ predicted, down.sum(0)]))
-    context_step = sum(_scatter(before[:, k], back * weights.place[k], SYMBOLS + 1) for k in range(CONTEXT))
-    place_step = np.einsum("nkd,nd->kd", vectors, back)
+    gathered = np.stack([_scatter(before[:, k], back, SYMBOLS + 1) for k in range(CONTEXT)])
+    context_step, place_step = (gathered * weights.place[:, None]).sum(0), (gathered * weights.context).sum(1)
     for w, g, s in zip(weights.parts(), (context_step, place_step, target_step[:, :-1], target_step[:, -1]), squares, strict=True):
         s += g * g
         w += rate * g / (np.sqrt(s) + 1e-7)
@@ -218,10 +226,9 @@ def train(coded: DataFrame, rounds: int = 1, seed: int = 31) -> tuple[Weights, n
             for batch in batches:
                 for a in range(0, len(batch), 1000):
                     target, before, _ = contexts(batch["symbols"].iloc[a:a + 1000].tolist())
-                    order = rng.permutation(len(target))
-                    for i in range(0, len(order), BATCH):
-                        some = order[i:i + BATCH]
-                        learn(own, squares, target[some], before[some], noise, rng)
+                    steps = -(-len(target) // BATCH)  # each takes tokens at even distances, so from many texts
+                    for i in range(steps):
+                        learn(own, squares, target[i::steps], before[i::steps], noise, rng)
                     n += len(target)
             if n:
                 yield pd.DataFrame({"place": range(len(own.flat())), "value": own.flat().astype(np.float64) * n, "n": n})
@@ -248,7 +255,7 @@ def log_probabilities(texts: list[bytes], weights: Weights) -> tuple[np.ndarray,
     return out / np.log(10), sizes
 
 
-def score(docs: DataFrame, folder: str, common: int = 100_000) -> DataFrame:
+def score(docs: DataFrame, folder: str, common: int = 200_000) -> DataFrame:
     """Score every text of `docs` (doc_id, text, held_out), learning from those not held out.
 
     Columns: doc_id, held_out, n_tokens (words and the end), n_known (tokens seen in training),
