@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 #: Ranges of the seeded order that a leaf's documents are spread over, so that none sits in one task.
 SLOTS = 1024
+SALTS = 256
 
 
 def budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: float,
@@ -64,7 +65,10 @@ def choose(docs: DataFrame, folder: str, levels: list[str], weights: dict[tuple[
               .select(*levels, "epochs", "rest"))
     # Each epoch has an order of its own. The order's range is cut into slots: sums over slots tell
     # how many tokens come before each, and only rows within a slot are sorted.
-    placed = (rows.join(leaves, levels).withColumn("draw", F.xxhash64("doc_id", F.lit(seed), "epochs"))
+    # A leaf may hold most rows, so its rows are spread over salts and its plan is repeated for each.
+    salted = leaves.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    placed = (rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, [*levels, "salt"])
+              .withColumn("draw", F.xxhash64("doc_id", F.lit(seed), "epochs"))
               .withColumn("slot", F.pmod(F.shiftright("draw", 40), F.lit(SLOTS))))
     slots = placed.groupBy(*levels, "slot").agg(F.sum("tokens").alias("held"))
     slots = slots.withColumn("before", F.sum("held").over(Window.partitionBy(*levels).orderBy("slot")) - F.col("held")).drop("held")
