@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ledgerlake.schemas import MONEY
 
 # Shapes of staged text that the warehouse accepts.
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-MONEY_SHAPE = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?Z?$"
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+MONEY_SHAPE = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\z"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?Z?\z"
 MONEY_LIMIT = 10 ** 13
 
 
@@ -36,7 +36,9 @@ def parse_money(text: Column | str) -> Column:
     separators and values whose rounded magnitude reaches 10^13, gives NULL.
     """
     t = F.trim(_col(text))
-    wide = t.try_cast("decimal(38,24)")
+    # The third decimal alone decides the rounding; cutting the rest keeps the value from being rounded twice.
+    cut = F.regexp_replace(t, r"^([^.eE]*\.\d{3})\d*\z", "$1")
+    wide = F.when(t.rlike(r"^[+-]?[0.]+([eE]|\z)"), F.lit(0)).otherwise(cut.try_cast("decimal(38,24)"))
     rounded = F.round(wide, 2)
     return F.when(t.rlike(MONEY_SHAPE) & (F.abs(rounded) < F.lit(MONEY_LIMIT)), rounded.cast(MONEY))
 
@@ -49,7 +51,7 @@ def parse_timestamp(text: Column | str) -> Column:
     written in any session time zone; impossible dates and times give NULL.
     """
     t = F.trim(_col(text))
-    bare = F.regexp_replace(t, "Z$", "")
+    bare = F.regexp_replace(t, r"Z\z", "")
     return F.when(t.rlike(TIMESTAMP_SHAPE), bare.try_cast("timestamp_ntz"))
 
 

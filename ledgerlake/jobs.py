@@ -363,7 +363,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the landing CSV files to a landing folder, then ingest them as a file stream."""
     run = run_folder(spark, "stream-landing")
     landing.publish_landing(read_table(spark, folder, "landing_files"), f"{run}/landing").count()
-    files = stream_jobs.landing_file_stream(spark, f"{run}/landing", files_per_batch=1)
+    files = stream_jobs.landing_file_stream(spark, f"{run}/landing")
     rows = stream_jobs.staged_transaction_stream(files)
     stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.STG_TRANSACTIONS).parquet(f"{run}/result")
@@ -374,7 +374,7 @@ def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream-velocity")
     txns = stream_jobs.transaction_stream(spark, _fact_source(folder))
     stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(stream_jobs.ALERT_SCHEMA).parquet(f"{run}/alerts")
+    return stream_jobs.read_alerts(spark, f"{run}/alerts")
 
 
 # Seeded stand-in data and the fraud model.

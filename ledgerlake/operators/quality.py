@@ -47,7 +47,7 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_flags(child: DataFrame, fk: str, parent: DataFrame, parent_key: str,
-                 hot: list | None = None) -> DataFrame:
+                 hot: dict | None = None) -> DataFrame:
     """`child` with boolean `orphan`: a non-NULL `fk` that equals no `parent_key`.
 
     `hot` optionally gives the frequent values of `fk` (found on a cheaper source)."""

@@ -42,7 +42,7 @@ def landing_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_landing_csv(df: DataFrame, target: str, records_per_file: int = 50000) -> str:
+def write_landing_csv(df: DataFrame, target: str, records_per_file: int = 1_000_000) -> str:
     """Write `df` under `target` as header-first CSV files, replacing the folder's contents.
 
     Files hold at most `records_per_file` records so that each can later be read back as

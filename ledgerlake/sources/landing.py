@@ -127,20 +127,29 @@ def _filesystem(root: str):
     return filesystem, base
 
 
+def _qualified(spark, root: str) -> str:
+    """`root` with the scheme of Spark's default filesystem if it has none, as Spark would read it."""
+    if "://" in root or root.startswith("file:"):
+        return root.replace("s3a://", "s3://", 1)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString().replace("s3a://", "s3://", 1)
+
+
 def _copy_batches(root: str):
     def copy(batches):
         filesystem, base = _filesystem(root)
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for path, content, length in zip(pdf["path"], pdf["content"], pdf["length"]):
                 target = f"{base.rstrip('/')}/{path}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 data = content.encode("utf-8")
                 with filesystem.open_output_stream(target) as stream:
                     stream.write(data)
                 written = filesystem.get_file_info(target).size
-                if written != len(data):
-                    raise OSError(f"copy of {path} wrote {written} of {len(data)} bytes")
+                if written != length:
+                    raise OSError(f"copy of {path} wrote {written} bytes; the source has {length}")
                 out.append((path, path, written))
             yield pd.DataFrame(out, columns=["path", "target_path", "length"])
     return copy
@@ -159,7 +168,9 @@ def publish_landing(files: DataFrame, target_root: str) -> DataFrame:
     Returns one row per copied file: path, target_path (same relative path) and length.
     """
     schema = "path string, target_path string, length bigint"
-    return csv_files(files).select("path", "content").mapInPandas(_copy_batches(target_root), schema)
+    root = _qualified(files.sparkSession, target_root)
+    length = F.col("length") if "length" in files.columns else F.octet_length("content")
+    return csv_files(files).select("path", "content", length.alias("length")).mapInPandas(_copy_batches(root), schema)
 
 
 LANDING_MANIFEST_SQL = "SELECT path, length, modified FROM landing_files WHERE path LIKE '%.csv'"

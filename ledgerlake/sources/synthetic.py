@@ -108,7 +108,7 @@ def synth_accounts(customers: DataFrame, max_accounts: int = 3, seed: int = 0,
             .select(*DIM_ACCOUNTS.fieldNames()))
 
 
-def dense_index(df: DataFrame, key: str, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
+def dense_index(df: DataFrame, key: str, buckets: int = 65536) -> tuple[DataFrame, DataFrame]:
     """Number the rows of `df` 0..m-1 in a layout-independent order, without a global sort.
 
     Rows are hashed into `buckets` buckets and ranked by `key` inside each bucket; bucket

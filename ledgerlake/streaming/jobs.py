@@ -43,6 +43,8 @@ def transaction_stream(spark: SparkSession, source: str, files_per_batch: int |
     reader = spark.readStream.schema(FACT_TRANSACTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", 256 << 30)  # so that a stop never loses the whole backlog's work
     if is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -91,22 +93,7 @@ def first_per_transaction(txns: DataFrame) -> DataFrame:
 
 
 ALERT_SCHEMA = "account_id string, window_start date, window_end date, txn_count bigint"
-DAILY_COUNTS_SCHEMA = "account_id string, day int, n bigint, batch_id bigint"
-
-
-def daily_account_counts(txns: DataFrame, lateness_days: int = 10) -> DataFrame:
-    """Running transaction count per account and calendar day of event time.
-
-    The state holds one count per account and day; a day's count is dropped once the
-    watermark (`lateness_days` behind the newest event day) passes it, and rows behind the
-    watermark no longer count. Partial aggregation on each task runs before the state store.
-    """
-    day = F.unix_date(F.to_date("transaction_date"))
-    return (txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-            .withColumn("event_time", F.timestamp_seconds(day.cast("long") * F.lit(86400)))
-            .withWatermark("event_time", f"{lateness_days} days")
-            .groupBy("account_id", "event_time")
-            .agg(F.count(F.lit(1)).alias("n")))
+DAILY_COUNTS_SCHEMA = "account_id string, day int, n bigint"
 
 
 def trailing_counts(daily: DataFrame, days: int) -> DataFrame:
@@ -141,62 +128,41 @@ def run_append(rows: DataFrame, target: str, checkpoint: str, once: bool = True)
 def _alert_on_daily_counts(target: str, counts: str, days: int, min_txns: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("account_id", F.unix_date(instant_date("event_time")).alias("day"), "n").persist()
-        try:
-            bounds = changed.agg(F.min("day"), F.max("day")).first()
-            if bounds[0] is None:
-                return
-            lo, hi = bounds
-            # Running totals only grow, so the largest stored value of a day is its count;
-            # appending the changed totals is therefore safe to repeat.
-            (changed.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day")
-             .write.mode("append").parquet(counts))
-            touched = changed.select("account_id").distinct()
-            # Only days whose trailing window holds a changed day can change: read the
-            # touched accounts' counts for those days and the window before them.
-            daily = (spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(counts)
-                     .where(F.col("day").between(lo - days + 1, hi + days - 1))
-                     .join(touched, "account_id", "left_semi")
-                     .groupBy("account_id", "day").agg(F.max("n").alias("n")))
-            over = (trailing_counts(daily, days)
-                    .where(F.col("day").between(lo, hi + days - 1) & (F.col("txn_count") > F.lit(min_txns)))
-                    .select("account_id", F.date_from_unix_date(F.col("day") - (days - 1)).alias("window_start"),
-                            F.date_from_unix_date(F.col("day") + 1).alias("window_end"), "txn_count")
-                    .persist())
-            keys = ["account_id", "window_start"]
-            if path_exists(spark, target):
-                known = spark.read.schema(ALERT_SCHEMA).parquet(target).select(*keys).join(
-                    over.select(*keys), keys, "left_semi")
-                over.join(known, keys, "left_anti").write.mode("append").parquet(target)
-            else:
-                over.write.mode("append").parquet(target)
-            over.unpersist()
-        finally:
-            changed.unpersist()
+        own = f"{counts}/batch_id={batch_id}"
+        (batch.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+         .groupBy("account_id", F.unix_date(F.to_date("transaction_date")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(own))
+        touched = spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(own).select("account_id").distinct()
+        known = spark.read.schema(DAILY_COUNTS_SCHEMA + ", batch_id bigint").parquet(counts).where(F.col("batch_id") <= batch_id)
+        daily = known.join(touched, "account_id", "left_semi").groupBy("account_id", "day").agg(F.sum("n").alias("n"))
+        (trailing_counts(daily, days).where(F.col("txn_count") > F.lit(min_txns))
+         .select("account_id", F.date_from_unix_date(F.col("day") - (days - 1)).alias("window_start"),
+                 F.date_from_unix_date(F.col("day") + 1).alias("window_end"), "txn_count")
+         .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
     return write
 
 
 def run_velocity_alerts(txns: DataFrame, target: str, checkpoint: str, once: bool = True,
-                        days: int = 30, min_txns: int = 100, lateness_days: int = 10,
-                        counts: str | None = None) -> StreamingQuery:
+                        days: int = 30, min_txns: int = 100, counts: str | None = None) -> StreamingQuery:
     """Alert whenever an account, on a day it transacts, has more than `min_txns`
     transactions within the `days` days ending that day (whole calendar days of event time).
 
-    One alert per account and day is appended to `target` (window_start and the exclusive
-    window_end bound the days counted). The stream keeps running counts per account and day;
-    each micro-batch appends the changed counts to a daily-counts table (`counts`, by default
-    next to `target`) and re-evaluates only the touched accounts' days whose window can have
-    changed. A trailing count only rises on a day with transactions, so no other day can
-    newly pass the threshold. The alerts equal the rows of the batch rolling-velocity query
-    whose count passes the threshold.
+    Each micro-batch writes its own counts per account and day (to `counts`, by default next to
+    `target`) and sums those of all batches for the accounts it touched. No state is kept and no
+    row is too late, so files may come in any order. A repeated batch replaces what it wrote.
+    `read_alerts` returns the alerts with their latest counts.
     """
-    use_rocksdb_state(txns.sparkSession)
     counts = counts or f"{target.rstrip('/')}-daily-counts"
-    writer = (daily_account_counts(txns, lateness_days).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_alert_on_daily_counts(target, counts, days, min_txns)))
+    writer = txns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_alert_on_daily_counts(target, counts, days, min_txns))
     return (writer.trigger(availableNow=True) if once else writer).start()
 
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """One row per alert in `target`. Counts only grow, so the largest is the latest."""
+    return (spark.read.schema(ALERT_SCHEMA).parquet(target).groupBy("account_id", "window_start", "window_end")
+            .agg(F.max("txn_count").alias("txn_count")))
+
+
 STREAM_MERCHANT_FRAUD_TOTALS_SQL = """
 SELECT merchant_name, COUNT(*) AS total_transactions,
        CAST(COUNT(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_transactions,

@@ -28,7 +28,14 @@ def skewed(spark):
 def test_frequent_keys_find_the_hot_key(skewed):
     big, _ = skewed
     hot = frequent_keys(big, "account_id")
-    assert hot[0] == "hot" and len(hot) <= 64
+    assert set(hot) == {"hot"} and hot["hot"] >= 2
+
+
+def test_every_hot_key_is_spread(spark):
+    # made-up rows: 200 keys share them evenly, so each is hot for 400 partitions
+    big = spark.range(200_000).select((F.col("id") % 200).alias("k"), "id")
+    hot = frequent_keys(big, "k", buckets=400, fraction=0.5)
+    assert len(hot) == 200 and sum(hot.values()) <= 800
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -44,7 +51,7 @@ def test_hot_and_null_keys_are_spread_over_salts(skewed):
     from ledgerlake.operators.joins import _salted_big
 
     big, _ = skewed
-    salted = _salted_big(big, "account_id", ["hot"], 8)
+    salted = _salted_big(big, "account_id", {"hot": 8}, 8)
     spread = {r[0]: r[1] for r in salted.groupBy(
         F.coalesce("account_id", F.lit("<null>")).alias("k")).agg(F.countDistinct("_salt")).collect()}
     assert spread["hot"] == 8 and spread["<null>"] == 8

@@ -7,6 +7,6 @@ from ledgerlake.session import run_folder, shared_folder
 
 def test_run_folders_live_under_the_shared_folder_and_are_unique(spark):
     root = shared_folder(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root + "/") and b.startswith(root + "/")

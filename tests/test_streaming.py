@@ -77,8 +77,8 @@ def test_velocity_alerts_match_brute_force_across_restart(spark, scratch):
     for wave in (first, second):
         wave.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         streams.run_velocity_alerts(streams.transaction_stream(spark, f"{scratch}/in"), f"{scratch}/alerts",
-                                    f"{scratch}/ckpt", days=10, min_txns=25, lateness_days=30).awaitTermination()
-    alerts = spark.read.parquet(f"{scratch}/alerts")
+                                    f"{scratch}/ckpt", days=10, min_txns=25).awaitTermination()
+    alerts = streams.read_alerts(spark, f"{scratch}/alerts")
     got = {(r["account_id"], r["window_start"], r["window_end"], r["txn_count"]) for r in alerts.collect()}
     assert alerts.count() == len(got)
     days = [r["transaction_date"].date() for r in df.collect() if r["account_id"] == "busy"]
@@ -94,9 +94,9 @@ def test_velocity_alerts_equal_rolling_rows_over_threshold(spark, data_dir, scra
     fact = read_table(spark, tables_dir(data_dir, "sf0.01"), "fact_transactions")
     streams.run_velocity_alerts(streams.transaction_stream(spark, str(data_dir / "sf0.01" / "fact_transactions.parquet")),
                                 f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
-    got = {(r[0], r[1]) for r in spark.read.parquet(f"{scratch}/alerts").select("account_id", "window_end").collect()}
+    got = {(r[0], r[1], r[2]) for r in streams.read_alerts(spark, f"{scratch}/alerts").select("account_id", "window_end", "txn_count").collect()}
     rolling = analytics.account_velocity_rolling(fact).where("txn_count_30d > 100")
-    want = {(r[0], r[1]) for r in rolling.select("account_id", F.date_add("date", 1)).collect()}
+    want = {(r[0], r[1], r[2]) for r in rolling.select("account_id", F.date_add("date", 1), "txn_count_30d").collect()}
     assert got == want and got
 
 
