@@ -74,14 +74,16 @@ def test_huffman_codes_are_prefix_free_and_limited():
     assert (book.decode(*book.encode(ids, runs), runs) == ids).all()
 
 
-def test_toxicity_finds_misspelt_insults(spark):
+def test_toxicity_of_insults_and_their_misspellings(spark):
     rng = random.Random(3)  # made-up words; "grobnik" stands for an insult
-    word = lambda: "".join(rng.choices(["ta", "lo", "mi", "se", "run", "pa"], k=3))
-    row = lambda i, bad: (i, " ".join([word() for _ in range(30)] + [bad] * (i % 2)), i % 2)
-    seen = spark.createDataFrame([row(i, "grobnik") for i in range(400)], "doc_id long, text string, toxic int")
-    unseen = spark.createDataFrame([row(i, "gr0bnik") for i in range(100)], "doc_id long, text string, toxic int")
-    out = sorted(toxicity.score(unseen, toxicity.fit(seen)).collect(), key=lambda r: -r["score"])
-    assert sum(r["doc_id"] % 2 for r in out[:50]) >= 48 and all(0 <= r["score"] <= 1 for r in out)
+    text = lambda: " ".join("".join(rng.choices(["ta", "lo", "mi", "se", "run", "pa"], k=3)) for _ in range(30))
+    seen = spark.createDataFrame([(i, text() + " grobnik" * (i % 2), i % 2) for i in range(400)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(seen)
+    clean = [text() for _ in range(100)]
+    score = lambda word: toxicity.score_texts([f"{t} {word}" for t in clean], model)
+    assert (score("grobnik") > 0.5).mean() >= 0.95
+    # The misspelt word was never seen, yet it makes the same text more toxic than a common word does.
+    assert (score("gr0bnik") > score("talomi")).all()
 
 
 def test_language_proportions(spark):
