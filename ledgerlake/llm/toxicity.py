@@ -62,7 +62,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             found = [b[ok] for b, ok, _ in ngrams([text])]
             bucket, count = np.unique(np.concatenate(found), return_counts=True)
-            rows.append((bucket.astype(np.int32), (count / max(1, count.sum())).astype(np.float32)))
+            rows.append((bucket.astype(np.int32).tobytes(), (count / max(1, count.sum())).astype(np.float32).tobytes()))
         yield pd.DataFrame({"toxic": batch["toxic"], "buckets": [r[0] for r in rows], "shares": [r[1] for r in rows]})
 
 
@@ -82,11 +82,11 @@ def fit(labelled: DataFrame, max_rows: int = 4000, dim: int = 4, steps: int = 25
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
     picked = labelled.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     rows = (picked.select(F.col("toxic").cast("int").alias("toxic"), "text", "doc_id")
-            .mapInPandas(lambda it: _features(it), "toxic int, buckets array<int>, shares array<float>").collect())
+            .mapInPandas(lambda it: _features(it), "toxic int, buckets binary, shares binary").collect())
     if len({r["toxic"] for r in rows}) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((bad + 0.5) / (good + 0.5))))
     rows.sort(key=lambda r: (r["toxic"], r["buckets"], r["shares"]))  # the order of collected rows may vary
-    model = train([np.array(r["buckets"], np.int64) for r in rows], [np.array(r["shares"], np.float32) for r in rows],
+    model = train([np.frombuffer(r["buckets"], np.int32) for r in rows], [np.frombuffer(r["shares"], np.float32) for r in rows],
                   np.array([r["toxic"] for r in rows]), dim, steps, seed)
     return ToxicityModel(model.log_odds, model.bias + float(np.log(share[0] / share[1])))
 
@@ -105,9 +105,10 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], toxic: np.ndarray
     log_odds = np.zeros(1 << BUCKET_BITS, np.float32)
     if not len(kept):
         return ToxicityModel(log_odds, 0.0)
-    spread = np.sqrt(np.bincount(all_buckets, all_shares.astype(np.float64) ** 2, 1 << BUCKET_BITS)[kept] / len(toxic))
+    spread = np.sqrt(np.bincount(all_buckets, all_shares**2, 1 << BUCKET_BITS)[kept] / len(toxic))
     weight = (spread / spread.mean() ** 2 / np.sqrt(len(kept))).astype(np.float32)
-    column = np.full(1 << BUCKET_BITS, -1)
+    del all_buckets, all_shares
+    column = np.full(1 << BUCKET_BITS, -1, np.int32)
     column[kept] = np.arange(len(kept))
     docs = [(c[c >= 0], s[c >= 0] * weight[c[c >= 0]]) for c, s in ((column[b], s) for b, s in zip(buckets, shares, strict=True))]
     params = [rng.normal(0, 0.01, (len(kept), dim)), rng.normal(0, 1, (dim, 2)), np.zeros(2)]
