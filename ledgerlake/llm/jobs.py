@@ -31,8 +31,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from training."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 4) == 2
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
-    scored = toxicity.score(docs, toxicity.fit(labelled))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

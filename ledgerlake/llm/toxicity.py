@@ -66,22 +66,23 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"toxic": batch["toxic"], "buckets": [r[0] for r in rows], "shares": [r[1] for r in rows]})
 
 
-def fit(labelled: DataFrame, max_rows: int = 4000, dim: int = 4, steps: int = 250, seed: int = 17) -> ToxicityModel:
-    """Train on `labelled` (doc_id, text, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, dim: int = 4, steps: int = 250, seed: int = 17) -> ToxicityModel:
+    """Train on `docs` (doc_id, text) that have a label in `labels` (doc_id, toxic 0 or 1).
 
     At most about `max_rows` rows are used, half of them toxic where there are enough; a hash of
     the id picks them, and the bias is corrected for the uneven picking. Rows with a null label
     are ignored. With no row, or one class only, the score is the (smoothed) share of toxic rows.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     bad, good = counts.get(1, 0), counts.get(0, 0)
     if not bad or not good:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((bad + 0.5) / (good + 0.5)) if bad + good else np.log(0.01)))
     share = {y: min(1.0, max_rows / 2 / n) for y, n in ((1, bad), (0, good))}
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
-    picked = labelled.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
-    rows = (picked.select(F.col("toxic").cast("int").alias("toxic"), "text", "doc_id")
+    picked = labels.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    # `max_rows` bounds the picked labels, so they can go to every task and the texts need no shuffle.
+    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
             .mapInPandas(lambda it: _features(it), "toxic int, buckets binary, shares binary").collect())
     if len({r["toxic"] for r in rows}) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((bad + 0.5) / (good + 0.5))))

@@ -19,7 +19,7 @@ def _files(docs, work, tokenizer_file):
 
 
 OPERATORS = {
-    "toxicity": lambda d, w, t: toxicity.score(d, toxicity.fit(d)),
+    "toxicity": lambda d, w, t: toxicity.score(d, toxicity.fit(d, d)),
     "language": lambda d, w, t: language.identify(d, language.fit(d)),
     "quality": lambda d, w, t: repetition.assess(d),
     "pieces": lambda d, w, t: pieces.round_trip(d, t("piece_bpe_32k.model"), keep_ids=True),

@@ -78,7 +78,7 @@ def test_toxicity_of_insults_and_their_misspellings(spark):
     rng = random.Random(3)  # made-up words; "grobnik" stands for an insult
     text = lambda: " ".join("".join(rng.choices(["ta", "lo", "mi", "se", "run", "pa"], k=3)) for _ in range(30))
     seen = spark.createDataFrame([(i, text() + " grobnik" * (i % 2), i % 2) for i in range(400)], "doc_id long, text string, toxic int")
-    model = toxicity.fit(seen)
+    model = toxicity.fit(seen, seen)
     clean = [text() for _ in range(100)]
     score = lambda word: toxicity.score_texts([f"{t} {word}" for t in clean], model)
     assert (score("grobnik") > 0.5).mean() >= 0.95
