@@ -9,7 +9,6 @@ decoded. Any block can be read on its own.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +29,6 @@ ROWS = 500
 
 #: ASCII marks that the tokenizer splits from the letters before them.
 _TAIL = b".,!?;:#$%&*)"
-_LETTERS = re.compile(rb"[a-z]+")
 
 
 @lru_cache(maxsize=1)
@@ -49,7 +47,7 @@ def word_table(tokenizer: str) -> WordTable:
 
     def encode_each(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # A word of the letters a to z passes the tokenizer's preparation unchanged, so its model takes it as it is.
-        plain = [_LETTERS.fullmatch(w) is not None for w in found]
+        plain = [w.isalpha() and w.islower() for w in found]  # true for ASCII bytes only
         other = iter(library.encode_batch_fast([w.decode() for w, p in zip(found, plain, strict=True) if not p], add_special_tokens=False))
         ids = [[t.id for t in merge(w.decode())] if p else next(other).ids for w, p in zip(found, plain, strict=True)]
         return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids], np.int64)
@@ -57,6 +55,8 @@ def word_table(tokenizer: str) -> WordTable:
     parts = WordTable(encode_each, limit=1_000_000)
 
     def split(word: bytes) -> list[bytes]:
+        if word.isalpha():
+            return [word.lower()]
         if b"<|" in word:  # may hold a special token, which is matched in its own case
             return [word]
         word = word.translate(ASCII_LOWER)
