@@ -273,12 +273,12 @@ def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:
 def csv_infer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fallback load: stage landing CSV files with inferred column types, replacing staging.
 
-    The files are parsed once into text tables; types are inferred from the stored text.
+    The files are published to the landing area and read from there by Spark's CSV reader.
     """
     run = run_folder(spark, "staging-inferred")
-    text = refresh.stage_landing(read_table(spark, folder, "landing_files"), f"{run}/text")
-    for name, rows in text.items():
-        write_table(csv_io.infer_types(rows), run, name)
+    landing.publish_landing(read_table(spark, folder, "landing_files"), f"{run}/landing").count()
+    for name in schemas.STAGING:
+        write_table(csv_io.read_inferred_csv(spark, f"{run}/landing", name), run, name)
     return spark.read.parquet(f"{run}/stg_transactions.parquet")
 
 

@@ -271,21 +271,23 @@ LEFT JOIN tx ON c.join_month IS NOT DISTINCT FROM tx.join_month
 def merchant_customer_reach(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Per non-NULL merchant: rows, distinct accounts and distinct account owners.
 
-    Rows are first reduced to distinct (merchant, account) pairs with their counts; only
-    those pairs cross the join to the account table.
+    Rows are first reduced to distinct (merchant, account) pairs with their counts. Only those
+    pairs cross the join to the account table, once, and are then counted per merchant and owner.
     """
     pairs = (txns.where(F.col("merchant_name").isNotNull())
              .groupBy("merchant_name", "account_id").agg(F.count(F.lit(1)).alias("n")))
-    per_merchant = pairs.groupBy("merchant_name").agg(
-        F.sum("n").alias("txn_count"), F.count("account_id").alias("distinct_accounts"))
-    owners = (pairs.where(F.col("account_id").isNotNull())
-              .join(accounts.select("account_id", "customer_id"), "account_id")
-              .where(F.col("customer_id").isNotNull())
-              .select("merchant_name", "customer_id").distinct()
-              .groupBy("merchant_name").agg(F.count(F.lit(1)).alias("distinct_customers")))
-    return (per_merchant.join(owners, "merchant_name", "left")
-            .select("merchant_name", "txn_count", "distinct_accounts",
-                    F.coalesce(F.col("distinct_customers"), F.lit(0)).alias("distinct_customers")))
+    # An account listed with several owners counts for each, but its rows count once.
+    owners = (accounts.where(F.col("account_id").isNotNull())
+              .groupBy("account_id").agg(F.collect_set("customer_id").alias("owners")))
+    owned = pairs.join(owners, "account_id", "left").select(
+        "merchant_name", "account_id", "n", F.posexplode_outer("owners").alias("place", "customer_id"))
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    per_owner = owned.groupBy("merchant_name", "customer_id").agg(
+        F.coalesce(F.sum(F.when(first, F.col("n"))), F.lit(0)).alias("n"),
+        F.count(F.when(first, F.col("account_id"))).alias("accounts"))
+    return per_owner.groupBy("merchant_name").agg(
+        F.sum("n").alias("txn_count"), F.sum("accounts").alias("distinct_accounts"),
+        F.count("customer_id").alias("distinct_customers"))
 
 
 MERCHANT_CUSTOMER_REACH_SQL = """

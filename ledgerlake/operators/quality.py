@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_date, parse_money, parse_timestamp
-from ledgerlake.operators.joins import flag_membership, frequent_keys
+from ledgerlake.operators.joins import flag_membership
 from ledgerlake.operators.kpis import transactions_per_account
 from ledgerlake.operators.conform import DATE_SQL, MONEY_SQL, TIMESTAMP_SQL
 from ledgerlake.schemas import FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEY, STAGING
@@ -147,21 +147,16 @@ def violation_counts(staged: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for name, df in staged.items():
-        key = PRIMARY_KEY[name]
-        # Keys are near-unique, so a count per key partition is a cheap, balanced window;
-        # NULL keys (a violation by themselves) skip it.
-        per_key = Window.partitionBy(key)
-        flagged = (df.where(F.col(key).isNotNull())
-                   .withColumn("_repeated", F.count(F.lit(1)).over(per_key) > 1)
-                   .unionByName(df.where(F.col(key).isNull()).withColumn("_repeated", F.lit(True))))
-        bad = F.col(key).isNull() | F.col("_repeated") | type_violation_flag(df)
+        key, bad = PRIMARY_KEY[name], type_violation_flag(df)
         if name in FOREIGN_KEYS and FOREIGN_KEYS[name][1] in staged:
             fk, parent_name, parent_key = FOREIGN_KEYS[name]
-            flagged = orphan_flags(flagged, fk, staged[parent_name], parent_key,
-                                   hot=frequent_keys(df, fk))
+            df = orphan_flags(df, fk, staged[parent_name], parent_key)
             bad = bad | F.col("orphan")
-        frames.append(flagged.agg(F.count(F.lit(1)).alias("staged_rows"),
-                                  F.count_if(bad).alias("violation_rows"))
+        # Counted before the shuffle, so a key repeated in most rows costs no more than others.
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"))
+        violations = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(F.col("bad"))
+        frames.append(per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("staged_rows"),
+                                  F.coalesce(F.sum(violations), F.lit(0)).alias("violation_rows"))
                       .select(F.lit(name).alias("table_name"), "staged_rows", "violation_rows"))
     return _union(frames)
 

@@ -1,8 +1,8 @@
 """Distribution and distinct-count figures: exact versions and cheaper approximate ones.
 
 Exact percentiles use a value histogram: transactions are first counted per (type, amount)
-with map-side partial aggregation, and the cumulative count runs over the histogram, whose
-size is the number of distinct amounts (bounded by the money domain, not the row count).
+with map-side partial aggregation. Totals of amount ranges then tell which range holds the
+wanted rank, and only the amounts of that range are put in order.
 The approximate versions use Spark's mergeable sketches: Greenwald-Khanna summaries
 (`percentile_approx`) and Apache DataSketches HLL sketches (`hll_sketch_agg`), which
 aggregate partially on every task and never hold a group's values in one place. An HLL
@@ -13,6 +13,8 @@ its exact, compact list form for small groups, so many small groups stay cheap.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from ledgerlake.functions import date_of
 
 QUANTILES = {"median": "0.5", "p95": "0.95"}
 
+#: Width of the amount ranges that are totalled before any amount is put in order.
+AMOUNT_RANGE = 100
+
 
 def amount_percentiles_by_type(txns: DataFrame) -> DataFrame:
     """Exact median and 95th percentile of amount per transaction type (NULL type kept).
@@ -28,18 +33,22 @@ def amount_percentiles_by_type(txns: DataFrame) -> DataFrame:
     The value for fraction p is the smallest amount x with at least p of the group's
     non-NULL amounts at or below x; the comparison is done in exact decimal arithmetic.
     """
-    counts = txns.groupBy("transaction_type").agg(F.count("amount").alias("amounts"))
-    hist = (txns.where(F.col("amount").isNotNull())
-            .groupBy("transaction_type", "amount").agg(F.count(F.lit(1)).alias("c")))
+    span = F.floor(F.col("amount") / AMOUNT_RANGE).alias("span")
+    hist = txns.groupBy("transaction_type", "amount").agg(F.count("amount").alias("c")).select("*", span)
     by_type = Window.partitionBy("transaction_type")
-    running = by_type.orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select("transaction_type", "amount",
-                      F.sum("c").over(running).alias("cum"), F.sum("c").over(by_type).alias("n"))
-    picks = cum.groupBy(F.col("transaction_type").alias("_type")).agg(*[
-        F.min(F.when(F.col("cum") >= F.lit(Decimal(p)) * F.col("n"), F.col("amount"))).alias(name)
-        for name, p in QUANTILES.items()])
-    return (counts.join(picks, counts["transaction_type"].eqNullSafe(picks["_type"]), "left")
-            .select("transaction_type", "amounts", *QUANTILES))
+    spans = (hist.groupBy("transaction_type", "span").agg(F.sum("c").alias("held"))
+             .withColumn("n", F.sum("held").over(by_type))
+             .withColumn("before", F.sum("held").over(by_type.orderBy(F.asc_nulls_last("span"))) - F.col("held")))
+    ranks = {name: F.lit(Decimal(p)) * F.col("n") for name, p in QUANTILES.items()}
+    holds = [(F.col("before") < rank) & (F.col("before") + F.col("held") >= rank) for rank in ranks.values()]
+    wanted = spans.where(reduce(or_, holds) | (F.col("n") == 0)).select(
+        F.col("transaction_type").alias("_type"), F.col("span").alias("_span"), "n", "before")
+    inside = Window.partitionBy("transaction_type", "span").orderBy("amount")
+    cum = (hist.join(wanted, F.col("transaction_type").eqNullSafe(F.col("_type")) & F.col("span").eqNullSafe(F.col("_span")))
+           .withColumn("cum", F.col("before") + F.sum("c").over(inside)))
+    # The range that holds a rank has its first amount at or above it; a later range would give a larger one.
+    return cum.groupBy("transaction_type").agg(F.max("n").alias("amounts"), *[
+        F.min(F.when(F.col("cum") >= rank, F.col("amount"))).alias(name) for name, rank in ranks.items()])
 
 
 AMOUNT_PERCENTILES_BY_TYPE_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import iso_timestamp_text, python_bool_text
+from ledgerlake.schemas import LANDING_PREFIX, STAGING
 from ledgerlake.sources.landing import parse_records, csv_records
 
 CSV_WRITE_OPTIONS = {
@@ -82,40 +83,20 @@ def read_staging_csv(spark: SparkSession, paths: str | list[str], schema: T.Stru
             .csv(paths))
 
 
-# Candidate types for inference, narrowest first, each with the text shape it accepts; a
-# column takes the first candidate that parses every non-NULL value, else stays text.
-INFER_CANDIDATES = {
-    "boolean": r"^(?i)(true|false)$",
-    "bigint": r"^[+-]?\d{1,18}$",
-    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$",
-    "date": r"^\d{4}-\d{2}-\d{2}$",
-    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$",
-}
-
+def read_inferred_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The landing files of a staging table under `folder`, with column types that Spark infers.
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that parses all of its non-NULL values.
-
-    One distributed aggregation computes, for every column and candidate type, whether
-    every value has the candidate's shape and converts; the casts then run row by row.
+    Columns are bound to the table's by position. A column without a value is text. Times are
+    kept as written, without a time zone. A record with too few or too many fields fails.
     """
-    def parses(c: str, t: str):
-        ok_shape = F.col(c).rlike(INFER_CANDIDATES[t])
-        return ok_shape if t == "boolean" else ok_shape & F.col(c).try_cast(t).isNotNull()
-
-    checks = [F.bool_and(F.col(c).isNull() | parses(c, t)).alias(f"{c}|{t}")
-              for c in df.columns for t in INFER_CANDIDATES]
-    verdict = df.agg(*checks).first().asDict()
-    cols = []
-    for c in df.columns:
-        chosen = next((t for t in INFER_CANDIDATES if verdict[f"{c}|{t}"] is not False), "string")
-        if chosen == "boolean":
-            cols.append((F.lower(F.col(c)) == F.lit("true")).alias(c))
-        elif chosen == "string":
-            cols.append(F.col(c))
-        else:
-            cols.append(F.col(c).try_cast(chosen).alias(c))
-    return df.select(*cols)
+    prefix = {v: k for k, v in LANDING_PREFIX.items()}[table]
+    reader = (spark.read.options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST",
+                                 recursiveFileLookup="true", pathGlobFilter=f"{prefix}*.csv"))
+    found = reader.option("inferSchema", True).csv(folder).schema
+    as_written = T.StructType([
+        T.StructField(name, T.TimestampNTZType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
+        for name, f in zip(STAGING[table].fieldNames(), found.fields, strict=True)])
+    return reader.schema(as_written).csv(folder)
 
 
 CSV_LANDING_WRITE_SQL = """

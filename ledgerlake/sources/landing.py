@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from ledgerlake.schemas import LANDING_PREFIX, STAGING
 
 # One CSV record: runs of unquoted text and "quoted" sections (which may hold commas,
-# doubled quotes and line breaks), ended by LF, CRLF or the end of the file.
-RECORD_PATTERN = r'([^"\r\n]*+(?:"[^"]*+"[^"\r\n]*+)*+)(?:\r?\n|$)'
+# doubled quotes and line breaks), ended by LF, CRLF or the end of the file. A CR without an LF
+# is text like any other.
+RECORD_PATTERN = r'([^"\r\n]*+(?:(?:"[^"]*+"|\r(?!\n))[^"\r\n]*+)*+)(?:\r?\n|\z)'
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 
 

@@ -100,13 +100,27 @@ def test_landing_csv_round_trip_is_lossless(spark, data_dir, scratch):
         assert "T" in r["transaction_date"] and r["is_fraud"] in ("True", "False")
 
 
-def test_inferred_load_types(spark):
-    staged = spark.createDataFrame([("1", "x", "True", "1.5", "2024-01-01", "2024-01-01T10:00:00"),
-                                    ("2", None, "false", "2", "2024-01-02", "2024-01-02 11:00:00.5")],
-                                   "a string, b string, c string, d string, e string, f string")
-    types = dict(csv_io.infer_types(staged).dtypes)
-    assert types == {"a": "bigint", "b": "string", "c": "boolean", "d": "double", "e": "date",
-                     "f": "timestamp_ntz"}
+def test_inferred_load_types(spark, scratch):
+    # made-up landing files: a column without a value, a lone clock-change time, awkward text
+    os.makedirs(f"{scratch}/in/2024")
+    header = "id,account,kind,money,time,shop,flag\n"
+    with open(f"{scratch}/in/2024/transactions_1.csv", "w", newline="") as f:
+        f.write(header + '1,,Fee,1.5,2024-03-10T02:30:00,"a, ""b""",True\n2,,Fee,2,2024-01-02 11:00:00.5,"two\nlines",false\n')
+    got = csv_io.read_inferred_csv(spark, f"{scratch}/in", "stg_transactions")
+    assert got.columns == STG_TRANSACTIONS.fieldNames()
+    assert [t for _, t in got.dtypes] == ["int", "string", "string", "double", "timestamp_ntz", "string", "boolean"]
+    assert {(str(r[4]), r[5]) for r in got.collect()} == {("2024-03-10 02:30:00", 'a, "b"'), ("2024-01-02 11:00:00.500000", "two\nlines")}
+    with open(f"{scratch}/in/2024/transactions_2.csv", "w") as f:
+        f.write(header + "3,x\n")
+    with pytest.raises(FAILURES):
+        csv_io.read_inferred_csv(spark, f"{scratch}/in", "stg_transactions").collect()
+
+
+def test_lone_carriage_return_is_text(spark):
+    # made-up landing file for the test
+    content = "id,account,kind,money,time,shop,flag\r\nt1,a1,Fee,1,2024-01-01,x\ry,True\r\nt2,a1,Fee,1,2024-01-01,\rz,False"
+    files = spark.createDataFrame([("landing/transactions_0001.csv", content)], "path string, content string")
+    assert {(r[0], r[5], r[6]) for r in landing.stage_files(files, "stg_transactions").collect()} == {("t1", "x\ry", "True"), ("t2", "\rz", "False")}
 
 
 def test_bulk_reader_agrees_with_landing_parser(spark, data_dir, scratch):
