@@ -4,7 +4,8 @@ A warehouse folder holds the typed tables (dim_customers, dim_accounts, fact_tra
 the text staging tables (stg_*) and the landing file listing (landing_files), one Parquet
 dataset each. These functions bind the library's operators to those tables with the
 report's default parameters; jobs that write tables place them under the session's shared
-checkpoint folder (see `ledgerlake.session.run_folder`).
+checkpoint folder and name them as the current result, which `ledgerlake.session.latest_run`
+finds by job and warehouse folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators import analytics, conform, fraud_model, kpis, quality, sketches
 from ledgerlake.plans import pipeline, refresh, snapshots, storage
-from ledgerlake.session import run_folder
+from ledgerlake.session import publish_run, run_folder
 from ledgerlake.sources import csv_io, landing, synthetic
 from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
 from ledgerlake.streaming import jobs as stream_jobs
@@ -265,8 +266,9 @@ def landing_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all landing CSV files as text (replacing staging); returns staged transactions."""
-    staged = refresh.stage_landing(read_table(spark, folder, "landing_files"),
-                                   run_folder(spark, "staging"))
+    run = run_folder(spark, "staging")
+    staged = refresh.stage_landing(read_table(spark, folder, "landing_files"), run)
+    publish_run(spark, "staging", folder, run)
     return staged["stg_transactions"]
 
 
@@ -279,45 +281,60 @@ def csv_infer_load(spark: SparkSession, folder: str) -> DataFrame:
     landing.publish_landing(read_table(spark, folder, "landing_files"), f"{run}/landing").count()
     for name in schemas.STAGING:
         write_table(csv_io.read_inferred_csv(spark, f"{run}/landing", name), run, name)
+    publish_run(spark, "staging-inferred", folder, run)
     return spark.read.parquet(f"{run}/stg_transactions.parquet")
 
 
 def csv_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the transaction table as landing CSV and read the files back as staging text."""
     target = csv_io.write_landing_csv(_facts(spark, folder), run_folder(spark, "landing-csv"))
+    publish_run(spark, "landing-csv", folder, target)
     return csv_io.read_csv_as_text(spark, target, schemas.FACT_TRANSACTIONS)
 
 
 # Warehouse refreshes, snapshots and table rewrites.
 
+def _publish_loaded(spark: SparkSession, folder: str, status: DataFrame, warehouse: str) -> DataFrame:
+    """Make `warehouse` the current one if its load passed every check; returns `status`."""
+    if refresh.load_status(status).first()["loaded"]:
+        publish_run(spark, "warehouse", folder, warehouse)
+    return status
+
+
 def staging_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the staging tables and, when all pass, replace the typed tables."""
-    return refresh.refresh_typed_tables(spark, read_staging(spark, folder),
-                                        run_folder(spark, "warehouse"))
+    run = run_folder(spark, "warehouse")
+    return _publish_loaded(spark, folder, refresh.refresh_typed_tables(spark, read_staging(spark, folder), run), run)
 
 
 def daily_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the landing CSV files, validate, and replace the typed tables when all pass."""
     run = run_folder(spark, "daily-load")
-    return refresh.daily_landing_load(read_table(spark, folder, "landing_files"),
-                                      f"{run}/staging", f"{run}/warehouse")
+    status = refresh.daily_landing_load(read_table(spark, folder, "landing_files"), f"{run}/staging", f"{run}/warehouse")
+    return _publish_loaded(spark, folder, status, f"{run}/warehouse")
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the dashboard's figures as tables once; returns the headline row."""
-    return snapshots.dashboard_snapshot(*_typed(spark, folder), run_folder(spark, "dashboard"))
+    run = run_folder(spark, "dashboard")
+    headline = snapshots.dashboard_snapshot(*_typed(spark, folder), run)
+    publish_run(spark, "dashboard", folder, run)
+    return headline
 
 
 def kpi_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four report queries as tables; returns rows stored per report."""
     customers, accounts, txns = _typed(spark, folder)
-    return snapshots.kpi_report_snapshot(customers, accounts, txns, run_folder(spark, "kpi-report"),
-                                         as_of=report_date(txns))
+    run = run_folder(spark, "kpi-report")
+    stored = snapshots.kpi_report_snapshot(customers, accounts, txns, run, as_of=report_date(txns))
+    publish_run(spark, "kpi-report", folder, run)
+    return stored
 
 
 def fact_monthly_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the transactions partitioned by month; returns rows per partition."""
     target = storage.write_fact_by_month(_facts(spark, folder), run_folder(spark, "fact-by-month"))
+    publish_run(spark, "fact-by-month", folder, target)
     return storage.partition_row_counts(spark, target)
 
 

@@ -6,7 +6,9 @@ cluster's shared checkpoint folder, `spark.checkpoint.dir`, never on a machine-l
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,6 +78,29 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/ledgerlake-runs/{job}-{uuid.uuid4().hex}"
 
 
+def _results(spark: SparkSession, job: str, source: str) -> str:
+    return f"{shared_folder(spark)}/ledgerlake-results/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def publish_run(spark: SparkSession, job: str, source: str, folder: str) -> None:
+    """Make `folder` the current result of `job` over the tables in `source`, in place of earlier ones.
+
+    Call it when all tables of the run are written: readers then see the earlier result or the
+    whole new one, never a mix. Nothing is deleted, so queries that still read an earlier run go on.
+    """
+    row = spark.createDataFrame([(folder, time.time_ns())], "folder string, published bigint")
+    row.coalesce(1).write.mode("append").parquet(_results(spark, job, source))
+
+
+def latest_run(spark: SparkSession, job: str, source: str) -> str | None:
+    """The folder that `publish_run` named last for `job` and `source`, None if there is none."""
+    path = _results(spark, job, source)
+    if not path_exists(spark, path):
+        return None
+    last = spark.read.schema("folder string, published bigint").parquet(path).orderBy("published", ascending=False).first()
+    return last["folder"] if last else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its (Hadoop-compatible) filesystem; runs on the driver."""
     jvm = spark.sparkContext._jvm
