@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators import analytics, conform, fraud_model, kpis, quality, sketches
 from ledgerlake.plans import pipeline, refresh, snapshots, storage
-from ledgerlake.session import publish_run, run_folder
+from ledgerlake.session import publish_run, resumed_run, run_folder
 from ledgerlake.sources import csv_io, landing, synthetic
 from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
 from ledgerlake.streaming import jobs as stream_jobs
@@ -344,14 +344,21 @@ def transactions_idempotent_append(spark: SparkSession, folder: str) -> DataFram
     return storage.append_new_transactions(spark, table, read_table(spark, folder, "stg_transactions"))
 
 
-# Streams, each run until the available input is processed.
+# Streams, each run until the available input is processed. A later run over the same folder goes on
+# from there, or starts anew if a file it had read was rewritten.
 
 def _fact_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/fact_transactions.parquet"
 
 
+def _fact_stream_run(spark: SparkSession, folder: str, name: str) -> str:
+    files = (spark.read.format("binaryFile").load(_fact_source(folder))
+             .select("path", "length", F.col("modificationTime").alias("modified")))
+    return resumed_run(spark, name, folder, files)
+
+
 def _run_totals(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    run = run_folder(spark, name)
+    run = _fact_stream_run(spark, folder, name)
     query = stream_jobs.run_totals(build(stream_jobs.transaction_stream(spark, _fact_source(folder))),
                                    f"{run}/result", f"{run}/checkpoint")
     query.awaitTermination()
@@ -370,7 +377,7 @@ def stream_merchant_fraud_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_transactions_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """A stream that keeps one row per transaction id."""
-    run = run_folder(spark, "stream-dedup")
+    run = _fact_stream_run(spark, folder, "stream-dedup")
     rows = stream_jobs.first_per_transaction(stream_jobs.transaction_stream(spark, _fact_source(folder)))
     stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(f"{run}/result")
@@ -378,8 +385,9 @@ def stream_transactions_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the landing CSV files to a landing folder, then ingest them as a file stream."""
-    run = run_folder(spark, "stream-landing")
-    landing.publish_landing(read_table(spark, folder, "landing_files"), f"{run}/landing").count()
+    listing = read_table(spark, folder, "landing_files")
+    run = resumed_run(spark, "stream-landing", folder, landing.landing_manifest(listing))
+    landing.publish_landing(listing, f"{run}/landing").count()
     files = stream_jobs.landing_file_stream(spark, f"{run}/landing")
     rows = stream_jobs.staged_transaction_stream(files)
     stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
@@ -388,7 +396,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for accounts passing 100 transactions within 30 days of event time, from a stream."""
-    run = run_folder(spark, "stream-velocity")
+    run = _fact_stream_run(spark, folder, "stream-velocity")
     txns = stream_jobs.transaction_stream(spark, _fact_source(folder))
     stream_jobs.run_velocity_alerts(txns, f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
     return stream_jobs.read_alerts(spark, f"{run}/alerts")

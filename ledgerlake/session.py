@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -101,6 +101,25 @@ def latest_run(spark: SparkSession, job: str, source: str) -> str | None:
     return last["folder"] if last else None
 
 
+def resumed_run(spark: SparkSession, job: str, source: str, inputs: DataFrame) -> str:
+    """The folder where a stream keeps its progress and result: that of its last run, or a new one.
+
+    `inputs` lists the files it reads (path, length, modified). A file stream skips every path it
+    has taken before, so once one of these files was rewritten the stream starts anew.
+    """
+    folder = latest_run(spark, job, source)
+    if folder:
+        known = spark.read.schema(inputs.schema).parquet(f"{folder}/inputs")
+        rewritten = inputs.join(known.select("path"), "path", "left_semi").exceptAll(known)
+        if rewritten.isEmpty():
+            inputs.join(known, "path", "left_anti").write.mode("append").parquet(f"{folder}/inputs")
+            return folder
+    folder = run_folder(spark, job)
+    inputs.write.parquet(f"{folder}/inputs")
+    publish_run(spark, job, source, folder)
+    return folder
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its (Hadoop-compatible) filesystem; runs on the driver."""
     jvm = spark.sparkContext._jvm

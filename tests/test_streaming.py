@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +121,36 @@ def test_landing_ingest_across_restart_equals_batch_staging(spark, data_dir, scr
         streams.run_append(stream, out, ckpt).awaitTermination()
     got = rows(spark.read.parquet(out).collect())
     assert same_multiset(got, want)
+
+
+def test_registered_stream_goes_on_or_starts_anew(spark, fact, scratch):
+    from ledgerlake import jobs
+    from ledgerlake.session import latest_run
+
+    source = f"{scratch}/fact_transactions.parquet"
+
+    def run():
+        found = jobs.stream_daily_volume(spark, scratch).agg(F.sum("txn_count")).first()[0]
+        return found, latest_run(spark, "stream-daily-volume", scratch)
+
+    fact.limit(10).coalesce(1).write.parquet(source)
+    count, folder = run()
+    assert count == 10 and run() == (10, folder)
+    fact.limit(5).coalesce(1).write.mode("append").parquet(source)
+    assert run() == (15, folder)
+    one = next(Path(source).glob("part-*.parquet"))
+    table = pq.read_table(one)
+    pq.write_table(table.slice(1), one)
+    (one.parent / f".{one.name}.crc").unlink(missing_ok=True)
+    count, anew = run()
+    assert count == 14 and anew != folder
+
+
+def test_registered_ingest_takes_each_landing_file_once(spark, data_dir, scratch):
+    from ledgerlake import jobs
+    from ledgerlake.sources.tables import write_table
+
+    listing = read_table(spark, tables_dir(data_dir, "sf0.001"), "landing_files")
+    write_table(listing, scratch, "landing_files")
+    first = jobs.stream_landing_ingest(spark, scratch).count()
+    assert first > 0 and jobs.stream_landing_ingest(spark, scratch).count() == first
