@@ -98,6 +98,11 @@ def group(docs: DataFrame, folder: str, shingle: int = 3, distance: int = 3) ->
 
 
 def keep_first(docs: DataFrame, folder: str, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of `docs` whose doc_id names their component: one document of each group."""
+    """One document of each near-duplicate group: the row whose doc_id names it.
+
+    Rows that repeat its doc_id and text are cut to one. Rows with a null doc_id can't be named,
+    so all of them stay.
+    """
     first = group(docs, folder, shingle, distance).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.union(docs.where(F.col("doc_id").isNull()))

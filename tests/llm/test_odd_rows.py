@@ -52,3 +52,12 @@ def test_defined_results_of_odd_texts(odd):
     assert found[0]["lang_pred"] == found[1]["lang_pred"] == found[2]["lang_pred"] == "und" and found[3]["lang_pred"] == "en"
     counts = {r["doc_id"]: r for r in repetition.assess(odd).collect()}
     assert counts[0]["n_words"] == 0 and not counts[0]["kept"] and counts[5]["n_words"] == 60000 and counts[5]["base_failed"]
+
+
+def test_one_row_stays_of_near_duplicates_with_repeats(spark, work):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(2, text, "a"), (2, text, "a"), (3, text, "b"), (None, text, "c"), (5, None, "d"), (5, None, "d")],
+                                 "doc_id long, text string, source string")
+    stay = simhash.keep_first(docs, work)
+    assert stay.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["source"]) for r in stay.collect()) == [(0, "c"), (2, "a"), (5, "d")]
