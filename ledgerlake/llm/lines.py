@@ -1,73 +1,116 @@
-"""Line deduplication: delete passages that an earlier document already has.
-
-A passage is a run of consecutive lines with `min_words` words or more, so a long line is one by
-itself while common short lines are left alone. From every line a window grows forward, and
-another backward, until it holds that many words. The smallest line hash in a window is its
-fingerprint. It depends on the window's lines alone, so each repeated passage meets its first
-occurrence under the same fingerprint. Windows are joined on fingerprints and confirmed by the
-hash of all their lines. The forward and backward windows inside a repeated passage cover all of
-it, however long it is, and nothing beside it.
+"""Passage deduplication: delete passages that an earlier document already has.
+
+A passage is a run of `min_words` words or more, wherever it begins or ends in its lines. Every
+window of `min_words` words has an anchor, chosen by its own words alone: a few words in a row,
+starting at the window's first word whose hash is a multiple of SAMPLE, or at its first word if
+there is none. So a repeated window has the same anchor each time, while one anchor serves
+several windows. Only windows whose anchor occurs again are hashed whole and compared. Together
+the repeated windows cover a repeated passage exactly, even if several earlier documents share it
+in part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = r"[^\x20\x09-\x0D]+"
+from ledgerlake.llm.text import SPACES
 
+SAMPLE = 6
+_SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Windows of full length: doc_id, first and last line, fingerprint and content hash.
 
-    Lines without a word are left out, so blank lines neither end a passage nor make one.
-    """
-    lines = (docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), lambda x: F.struct(
-                F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(_WORD)).cast("long").alias("n")))))
-             .select("doc_id", F.col("pos").alias("line"), "col.hash", "col.n").where("n > 0"))
-    by_doc = Window.partitionBy("doc_id").orderBy("line")
-    # Rows that repeat a doc_id give each line again; one of them is enough.
-    lines = lines.withColumn("previous", F.lag("line", 1, -1).over(by_doc)).where("previous != line").drop("previous")
-    lines = lines.withColumn("end", F.sum("n").over(by_doc)).withColumn("start", F.col("end") - F.col("n"))
-    ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy("doc_id").orderBy("end").rangeBetween(1 - min_words, 0)
-    grown = lines.select("doc_id", *[
-        F.struct(F.min("line").over(w).alias("first"), F.max("line").over(w).alias("last"), F.min("hash").over(w).alias("fingerprint"),
-                 F.xxhash64(F.collect_list("hash").over(w)).alias("content"), F.sum("n").over(w).alias("words")).alias(name)
-        for name, w in (("ahead", ahead), ("back", back))])
-    return (grown.select("doc_id", F.explode(F.array("ahead", "back")).alias("w")).select("doc_id", "w.*")
-            .where(F.col("words") >= min_words).drop("words"))
-
-
-def repeated_lines(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
-    """Per document with any: doc_id and `repeated`, the numbers (from 0) of lines to delete.
-
-    Order is by doc_id, then by line: the first occurrence of a passage stays.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once even where lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _hashes(text: Column) -> Column:
+    return F.transform(F.array_remove(F.split(text, SPACES), ""), lambda word: F.xxhash64(word))
+
+
+def _anchors(hashes: Column, min_words: int) -> Column:
+    """Anchors of all windows: the first and last window start that each serves, and its hash."""
+    length = max(1, min_words // 3)
+    reach = min_words - length + 1  # places in a window where an anchor fits
+    end = F.size(hashes) - length + 1
+    anchor = lambda first, last, at: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("anchor"))
+
+    def build(chosen: Column) -> Column:
+        after = lambda k: F.coalesce(F.get(chosen, k - 1), F.lit(-1)) + 1
+        shared = F.transform(chosen, lambda at, k: anchor(F.greatest(after(k), at - reach + 1), F.least(at, F.size(hashes) - min_words), at))
+        bare = F.flatten(F.transform(F.concat(chosen, F.array(end)), lambda at, k: F.when(
+            at - reach >= after(k), F.sequence(after(k), at - reach)).otherwise(F.array().cast("array<int>"))))
+        return F.concat(F.filter(shared, lambda x: x["first"] <= x["last"]), F.transform(bare, lambda at: anchor(at, at, at)))
+
+    return _let(F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.get(hashes, i) % SAMPLE == 0), build)
+
+
+def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
+    """Per document with any: doc_id and `repeated`, the passages to delete in order.
+
+    Each has the numbers (from 0) of its `first` word and of the word `after` it. Order is by
+    doc_id, then by place: the first occurrence stays. Within a document, occurrences less than half
+    a window apart are one, so that a short text of one word over and over is no repeat of itself.
     """
-    _windows(docs.where(F.col("doc_id").isNotNull()), min_words).write.parquet(f"{folder}/windows")
-    windows = docs.sparkSession.read.parquet(f"{folder}/windows")
-    key = ["fingerprint", "content"]
-    earliest = (windows.groupBy(*key).agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
+    spark, docs = docs.sparkSession, docs.where(F.col("doc_id").isNotNull())
+    found = _let(_hashes(F.col("text")), lambda h: F.when(F.size(h) >= min_words, _anchors(h, min_words)))
+    docs.select("doc_id", F.inline(found)).write.parquet(f"{folder}/anchors")
+    anchors = spark.read.parquet(f"{folder}/anchors")
+    again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    starts = (anchors.join(again, "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
+              .agg(F.collect_set(F.struct("first", "last")).alias("starts")))
+
+    window = lambda h: lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice(h, at + 1, min_words)).alias("content"))
+    windows = _let(_hashes(F.col("text")), lambda h: F.flatten(F.transform(
+        "starts", lambda x: F.transform(F.sequence(x["first"], x["last"]), window(h)))))
+    (docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", F.inline(windows))
+     .write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    earliest = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
-    later = windows.join(earliest, key).where(F.struct("doc_id", "first") > F.col("earliest"))
-    return (later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
+    later = windows.join(earliest, "content").where(
+        (F.col("doc_id") > F.col("earliest.doc_id")) | (F.col("start") - F.col("earliest.start") >= (min_words + 1) // 2))
+
+    def merge(s: Column) -> Column:
+        firsts = F.filter(s, lambda x, i: (i == 0) | (x > F.get(s, i - 1) + min_words))
+        lasts = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (x + min_words < F.get(s, i + 1)))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), (b + min_words).alias("after")))
+
+    return (later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+            .select("doc_id", _let(F.array_sort("starts"), merge).alias("repeated")))
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """`text` without the passages in `gone`; what was on different lines stays on different lines."""
+    def build(words: Column) -> Column:
+        def part(k: Column) -> Column:
+            start = F.coalesce(F.get(gone, k - 1)["after"], F.lit(0))
+            stop = F.coalesce(F.get(gone, k)["first"], F.size(words))
+            kept = F.array_join(F.slice(words, start + 1, stop - start), "")
+            breaks = F.get(words, F.get(gone, k - 1)["first"]).contains("\n") | F.get(words, start).contains("\n")
+            return F.when((k == 0) | (start == stop), kept).otherwise(
+                F.concat(F.when(breaks, "\n").otherwise(" "), F.regexp_replace(kept, f"^{SPACES}", "")))
+
+        left = F.array_join(F.transform(F.sequence(F.lit(0), F.size(gone)), part), "")
+        return F.when(F.get(gone, F.lit(0))["first"] == 0, F.regexp_replace(left, f"^{SPACES}", "")).otherwise(left)
+
+    return _let(F.regexp_extract_all(text, F.lit(_SPACED_WORD), F.lit(0)), build)
 
 
 def drop_repeated(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
-    """`docs` without the lines of repeated passages, and with `lines_removed` (long).
+    """`docs` without repeated passages, and with `words_removed` (long).
 
     Every row stays: a text that repeats an earlier one whole becomes empty. Null texts stay null,
     and rows with a null doc_id stay as they are. doc_id tells documents apart; rows that repeat
-    one must be equal, and are then deduplicated as one text. Lines are compared without spaces
-    at their ends. Windows go to `folder`, a new shared folder. Other columns pass through.
+    one must be equal, and are then deduplicated as one text. Words are compared, not the spaces
+    between them. Intermediate tables go to `folder`, a new shared folder. Other columns pass through.
     """
-    one_each = docs.select("doc_id", "text")
-    found = repeated_lines(one_each, folder, min_words).withColumnRenamed("doc_id", "_doc_id")
-    # The join carries the split text, so the lines are at hand below without splitting again for each.
-    split = docs.withColumn("text", F.split("text", "\n")).join(found, F.col("doc_id") == F.col("_doc_id"), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("text") - 1), F.col("repeated"))
-    text = F.when(F.col("repeated").isNull(), F.array_join("text", "\n")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("text"), i)), "\n"))
-    return split.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                        F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("lines_removed"))
+    found = repeated_passages(docs.select("doc_id", "text"), folder, min_words).withColumnRenamed("doc_id", "_doc_id")
+    joined = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left")
+    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("repeated")))
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, x: n + x["after"] - x["first"])
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+                         F.coalesce(removed, F.lit(0)).cast("long").alias("words_removed"))

@@ -67,6 +67,24 @@ def test_repeated_passages_equal_brute_force(spark, work):
     assert [got[i] for i in range(len(texts))] == _without_repeats(texts, 10)
 
 
+def test_passages_inside_lines_are_deleted_to_the_word(spark, work):
+    rng = random.Random(6)
+    texts = [[f"w{rng.randint(0, 9)}x{rng.randint(0, 9999)}" for _ in range(rng.randint(20, 150))] for _ in range(60)]
+    for words in texts[20:]:  # paste a passage into the middle of a line
+        source = rng.choice(texts[:20])
+        a = rng.randint(0, len(source) - 10)
+        words[7:7] = source[a:a + rng.randint(8, 60)]
+    seen, want = set(), []
+    for words in texts:
+        windows = [tuple(words[i:i + 10]) for i in range(len(words) - 9)]
+        gone = {k for i, w in enumerate(windows) if w in seen for k in range(i, i + 10)}
+        seen.update(windows)
+        want.append((" ".join(w for k, w in enumerate(words) if k not in gone), len(gone)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["words_removed"]) for r in lines.drop_repeated(docs, work, min_words=10).collect()}
+    assert [got[i] for i in range(len(texts))] == want and sum(n for _, n in want) > 500
+
+
 def test_exact_duplicates_and_a_second_delivery(spark, work):
     rng = random.Random(4)
     texts = [rng.choice(["a b", "a  b", "a\tb", "c", "", " ", None, f"d{i}"]) for i in range(100)]
