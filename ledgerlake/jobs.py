@@ -345,7 +345,7 @@ def transactions_idempotent_append(spark: SparkSession, folder: str) -> DataFram
 
 
 # Streams, each run until the available input is processed. A later run over the same folder goes on
-# from there, or starts anew if a file it had read was rewritten.
+# from there, or starts anew if a file it had read was rewritten or removed.
 
 def _fact_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/fact_transactions.parquet"

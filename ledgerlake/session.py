@@ -105,13 +105,13 @@ def resumed_run(spark: SparkSession, job: str, source: str, inputs: DataFrame) -
     """The folder where a stream keeps its progress and result: that of its last run, or a new one.
 
     `inputs` lists the files it reads (path, length, modified). A file stream skips every path it
-    has taken before, so once one of these files was rewritten the stream starts anew.
+    has taken before and keeps what it made of files that are gone, so once one of these files was
+    rewritten or removed the stream starts anew.
     """
     folder = latest_run(spark, job, source)
     if folder:
         known = spark.read.schema(inputs.schema).parquet(f"{folder}/inputs")
-        rewritten = inputs.join(known.select("path"), "path", "left_semi").exceptAll(known)
-        if rewritten.isEmpty():
+        if known.exceptAll(inputs).isEmpty():
             inputs.join(known, "path", "left_anti").write.mode("append").parquet(f"{folder}/inputs")
             return folder
     folder = run_folder(spark, job)

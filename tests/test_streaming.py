@@ -144,6 +144,9 @@ def test_registered_stream_goes_on_or_starts_anew(spark, fact, scratch):
     (one.parent / f".{one.name}.crc").unlink(missing_ok=True)
     count, anew = run()
     assert count == 14 and anew != folder
+    fact.limit(7).coalesce(1).write.mode("overwrite").parquet(source)  # all files get new names
+    count, last = run()
+    assert count == 7 and last != anew
 
 
 def test_registered_ingest_takes_each_landing_file_once(spark, data_dir, scratch):
