@@ -289,7 +289,7 @@ def csv_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the transaction table as landing CSV and read the files back as staging text."""
     target = csv_io.write_landing_csv(_facts(spark, folder), run_folder(spark, "landing-csv"))
     publish_run(spark, "landing-csv", folder, target)
-    return csv_io.read_csv_as_text(spark, target, schemas.FACT_TRANSACTIONS)
+    return csv_io.read_staging_csv(spark, target, schemas.FACT_TRANSACTIONS)
 
 
 # Warehouse refreshes, snapshots and table rewrites.
@@ -388,8 +388,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_table(spark, folder, "landing_files")
     run = resumed_run(spark, "stream-landing", folder, landing.landing_manifest(listing))
     landing.publish_landing(listing, f"{run}/landing").count()
-    files = stream_jobs.landing_file_stream(spark, f"{run}/landing")
-    rows = stream_jobs.staged_transaction_stream(files)
+    rows = stream_jobs.landing_record_stream(spark, f"{run}/landing")
     stream_jobs.run_append(rows, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.STG_TRANSACTIONS).parquet(f"{run}/result")
 

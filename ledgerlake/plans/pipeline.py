@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.refresh import daily_landing_load
+from ledgerlake.plans.refresh import refresh_typed_tables
 from ledgerlake.plans.snapshots import dashboard_snapshot, kpi_report_snapshot
 from ledgerlake.schemas import STAGING, TYPED
 from ledgerlake.session import path_exists
-from ledgerlake.sources.landing import publish_landing, read_landing_dir
-from ledgerlake.sources.tables import read_typed, table_path
+from ledgerlake.sources.csv_io import read_landing_csv
+from ledgerlake.sources.landing import publish_landing
+from ledgerlake.sources.tables import read_table, read_typed, table_path, write_table
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> list[str]:
@@ -44,10 +45,11 @@ def elt_pipeline(files: DataFrame, root: str, as_of: dt.date | str | None = None
     """
     spark = files.sparkSession
     publish_landing(files, f"{root}/landing").count()
-    landed = read_landing_dir(spark, f"{root}/landing")
     warehouse = f"{root}/warehouse"
     create_warehouse(spark, warehouse)
-    status = daily_landing_load(landed, warehouse, warehouse)
+    for name in STAGING:
+        write_table(read_landing_csv(spark, f"{root}/landing", name), warehouse, name)
+    status = refresh_typed_tables(spark, {name: read_table(spark, warehouse, name) for name in STAGING}, warehouse)
     rows = status.collect()
     if all(r["written_rows"] == r["staged_rows"] for r in rows):
         typed = read_typed(spark, warehouse)

@@ -67,6 +67,11 @@ def read_csv_as_text(spark: SparkSession, folder: str, schema: T.StructType) ->
     return parse_records(csv_records(files), text_schema)
 
 
+#: How Spark's CSV source reads landing files: each is streamed, so it never has to fit in one row.
+STORED_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_staging_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
     """Bulk-read header-first CSV files of any size into text columns of `schema`, by position.
 
@@ -77,12 +82,26 @@ def read_staging_csv(spark: SparkSession, paths: str | list[str], schema: T.Stru
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     return (spark.read.schema(text_schema)
-            .options(header="true", sep=",", quote='"', escape='"', multiLine="true",
-                     mode="FAILFAST", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     enforceSchema="false")
+            .options(**STORED_CSV_OPTIONS, enforceSchema="false")
             .csv(paths))
 
 
+def without_line_end(rows: DataFrame) -> DataFrame:
+    """Rows read with lines ending in LF, without the CR that CRLF files leave in the last field."""
+    last = rows.columns[-1]
+    return rows.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+
+
+def read_landing_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Text staging rows of `table` from its landing files anywhere under `folder`, of any size.
+
+    Fields are bound by position, whatever the header says.
+    """
+    prefix = {v: k for k, v in LANDING_PREFIX.items()}[table]
+    return without_line_end(spark.read.schema(STAGING[table]).options(
+        **STORED_CSV_OPTIONS, lineSep="\n", recursiveFileLookup="true", pathGlobFilter=f"{prefix}*.csv").csv(folder))
+
+
 def read_inferred_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The landing files of a staging table under `folder`, with column types that Spark infers.
 

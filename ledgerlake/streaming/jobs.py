@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions import date_of, instant_date, percent_of
 from ledgerlake.schemas import FACT_TRANSACTIONS, STG_TRANSACTIONS
 from ledgerlake.session import is_file, path_exists
+from ledgerlake.sources.csv_io import STORED_CSV_OPTIONS, without_line_end
 from ledgerlake.sources.landing import csv_records, parse_records
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,6 +64,12 @@ def landing_file_stream(spark: SparkSession, folder: str, files_per_batch: int |
                                       F.col("value").alias("content"))
 
 
+def landing_record_stream(spark: SparkSession, folder: str, name_glob: str = "transactions*.csv") -> DataFrame:
+    """Text staging rows of landing files arriving anywhere under `folder`, of any size."""
+    return without_line_end(spark.readStream.schema(STG_TRANSACTIONS).options(
+        **STORED_CSV_OPTIONS, lineSep="\n", recursiveFileLookup="true", pathGlobFilter=name_glob).csv(folder))
+
+
 def staged_transaction_stream(files: DataFrame) -> DataFrame:
     """Parse streamed landing files into text staging rows (header skipped, fields by position)."""
     return parse_records(csv_records(files), STG_TRANSACTIONS)

@@ -131,6 +131,28 @@ def test_bulk_reader_agrees_with_landing_parser(spark, data_dir, scratch):
     assert same_multiset(bulk, parsed) and len(bulk) == fact.count()
 
 
+def test_stored_files_are_read_without_whole_file_rows(spark, data_dir, scratch, monkeypatch):
+    from ledgerlake import jobs
+    from ledgerlake.plans import pipeline
+    from ledgerlake.sources.tables import write_table
+
+    folder = tables_dir(data_dir, "sf0.001")
+    listing = read_table(spark, folder, "landing_files")
+    write_table(listing, scratch, "landing_files")
+    whole = {name: [tuple(r) for r in rows.collect()] for name, rows in landing.stage_all(listing).items()}
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a stored file was read as one row")
+
+    for module in (landing, csv_io, jobs.stream_jobs):
+        monkeypatch.setattr(module, "csv_records", refuse)
+    assert jobs.csv_landing_write(spark, folder).count() == read_table(spark, folder, "fact_transactions").count()
+    assert same_multiset([tuple(r) for r in jobs.stream_landing_ingest(spark, scratch).collect()], whole["stg_transactions"])
+    pipeline.elt_pipeline(listing, f"{scratch}/elt").collect()
+    for name, rows in whole.items():
+        assert same_multiset([tuple(r) for r in read_table(spark, f"{scratch}/elt/warehouse", name).collect()], rows)
+
+
 def test_manifest_from_storage_lists_published_csv_files(spark, data_dir, scratch):
     files = read_table(spark, tables_dir(data_dir, "sf0.001"), "landing_files")
     landing.publish_landing(files, scratch).collect()
