@@ -6,6 +6,8 @@ Every function takes and returns `Column`s, so callers compose them inside `sele
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,11 +38,20 @@ def parse_money(text: Column | str) -> Column:
     separators and values whose rounded magnitude reaches 10^13, gives NULL.
     """
     t = F.trim(_col(text))
-    # The third decimal alone decides the rounding; cutting the rest keeps the value from being rounded twice.
-    cut = F.regexp_replace(t, r"^([^.eE]*\.\d{3})\d*\z", "$1")
-    wide = F.when(t.rlike(r"^[+-]?[0.]+([eE]|\z)"), F.lit(0)).otherwise(cut.try_cast("decimal(38,24)"))
-    rounded = F.round(wide, 2)
-    return F.when(t.rlike(MONEY_SHAPE) & (F.abs(rounded) < F.lit(MONEY_LIMIT)), rounded.cast(MONEY))
+    number, exponent = F.regexp_extract(t, MONEY_SHAPE, 1), F.substring(F.regexp_extract(t, MONEY_SHAPE, 3), 2, 100)
+    digits = F.replace(number, F.lit("."), F.lit(""))
+    significant = F.ltrim(digits, F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), -10**9).otherwise(10**9))).cast("long")
+    # How many of the significant digits stand before the point, once the exponent has moved it.
+    whole = F.length(F.substring_index(number, ".", 1)) - F.length(digits) + F.length(significant) + shift
+    # The third decimal alone decides the rounding, so digits after it are cut and nothing is rounded twice.
+    size = F.greatest(whole + 3, F.lit(0)).cast("int")
+    thousandths = F.when((significant == "") | (size == 0), F.lit("0")).when(
+        whole <= 13, F.rpad(F.substring(significant, F.lit(1), size), size, F.lit("0")))
+    rounded = F.round(thousandths.cast("decimal(16,0)") * F.lit(Decimal("0.001")), 2)
+    signed = F.when(t.startswith("-"), -rounded).otherwise(rounded)
+    return F.when(t.rlike(MONEY_SHAPE) & (rounded < F.lit(MONEY_LIMIT)), signed.cast(MONEY))
 
 
 def parse_timestamp(text: Column | str) -> Column:

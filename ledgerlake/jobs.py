@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import analytics, conform, fraud_model, kpis, quality, sketches
-from ledgerlake.plans import pipeline, refresh, snapshots, storage
-from ledgerlake.session import publish_run, resumed_run, run_folder
+from ledgerlake.operators import analytics, conform, fraud_model, investigations, kpis, quality, sketches
+from ledgerlake.plans import pipeline, quarantine, refresh, snapshots, storage
+from ledgerlake.session import latest_run, publish_run, resumed_run, run_folder
 from ledgerlake.sources import csv_io, landing, synthetic
-from ledgerlake.sources.tables import read_staging, read_table, read_typed, write_table
+from ledgerlake.sources.tables import read_staging, read_table, read_typed, table_files, table_version, write_table
 from ledgerlake.streaming import jobs as stream_jobs
 
 
@@ -202,6 +202,16 @@ def approx_merchant_customer_reach(spark: SparkSession, folder: str) -> DataFram
     return sketches.approx_merchant_customer_reach(accounts, txns)
 
 
+def rapid_fund_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits whose full amount leaves the account again within a day, for money-laundering review."""
+    return investigations.rapid_fund_movement(_facts(spark, folder))
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant: accounts that shopped there before their first fraud, to find where card data leaked."""
+    return investigations.common_purchase_points(_facts(spark, folder))
+
+
 # Conformance and data quality.
 
 def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,6 +317,17 @@ def staging_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_loaded(spark, folder, refresh.refresh_typed_tables(spark, read_staging(spark, folder), run), run)
 
 
+def staging_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the typed tables with the sound staged rows and set the faulty ones aside.
+
+    Returns the outcome of every staged row. The faulty rows are stored beside the typed tables.
+    """
+    run = run_folder(spark, "warehouse")
+    outcomes = quarantine.load_sound_rows(spark, read_staging(spark, folder), run, f"{run}/quarantine")
+    publish_run(spark, "warehouse", folder, run)
+    return outcomes
+
+
 def daily_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the landing CSV files, validate, and replace the typed tables when all pass."""
     run = run_folder(spark, "daily-load")
@@ -314,12 +335,29 @@ def daily_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_loaded(spark, folder, status, f"{run}/warehouse")
 
 
+def _store_dashboard(spark: SparkSession, folder: str) -> str:
+    # Taken before the tables are read: if they change meanwhile, the snapshot counts as outdated.
+    version = table_version(spark, folder, list(schemas.TYPED))
+    run = run_folder(spark, "dashboard")
+    snapshots.dashboard_snapshot(*_typed(spark, folder), run)
+    publish_run(spark, "dashboard", folder, run, version)
+    return run
+
+
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the dashboard's figures as tables once; returns the headline row."""
-    run = run_folder(spark, "dashboard")
-    headline = snapshots.dashboard_snapshot(*_typed(spark, folder), run)
-    publish_run(spark, "dashboard", folder, run)
-    return headline
+    return read_table(spark, _store_dashboard(spark, folder), "headline")
+
+
+def dashboard_page_load(spark: SparkSession, folder: str, max_age: float = 600) -> DataFrame:
+    """The dashboard page's figures from the newest stored snapshot, stored anew first when that is outdated.
+
+    A snapshot serves for `max_age` seconds while the tables it was made from stay as they are.
+    Snapshots are found only once all their tables are written.
+    """
+    version = table_version(spark, folder, list(schemas.TYPED))
+    run = latest_run(spark, "dashboard", folder, version, max_age)
+    return snapshots.dashboard_page(spark, run or _store_dashboard(spark, folder))
 
 
 def kpi_report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,9 +390,7 @@ def _fact_source(folder: str) -> str:
 
 
 def _fact_stream_run(spark: SparkSession, folder: str, name: str) -> str:
-    files = (spark.read.format("binaryFile").load(_fact_source(folder))
-             .select("path", "length", F.col("modificationTime").alias("modified")))
-    return resumed_run(spark, name, folder, files)
+    return resumed_run(spark, name, folder, table_files(spark, folder, ["fact_transactions"]))
 
 
 def _run_totals(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
@@ -426,9 +462,9 @@ def synth_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fraud score per transaction from a model trained on the fraud flags (seeded split)."""
-    _, accounts, txns = _typed(spark, folder)
-    return fraud_model.fraud_scores(accounts, txns, run_folder(spark, "fraud-scores"))
+    """Fraud score per transaction, from a model trained on the transactions that analysts reviewed."""
+    return fraud_model.fraud_scores(read_table(spark, folder, "dim_accounts"), _facts(spark, folder),
+                                    read_table(spark, folder, "reviewed_transactions"))
 
 
 def elt_pipeline(spark: SparkSession, folder: str) -> DataFrame:

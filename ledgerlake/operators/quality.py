@@ -178,7 +178,7 @@ STAGING_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     for t, s in STAGING.items())
 
 
-def _type_check_sql(table: str, column: str) -> str | None:
+def type_check_sql(table: str, column: str) -> str | None:
     if column in LENGTH_LIMITS:
         return f"length({column}) > {LENGTH_LIMITS[column]}"
     parse = {"join_date": DATE_SQL, "open_date": DATE_SQL, "balance": MONEY_SQL,
@@ -190,8 +190,8 @@ def _type_check_sql(table: str, column: str) -> str | None:
 
 CHECK_COLUMN_TYPES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, {s.fieldNames()[0]} AS row_key, '{c}' AS column_name, {c} AS value "
-    f"FROM {t} WHERE {_type_check_sql(t, c)}"
-    for t, s in STAGING.items() for c in s.fieldNames() if _type_check_sql(t, c))
+    f"FROM {t} WHERE {type_check_sql(t, c)}"
+    for t, s in STAGING.items() for c in s.fieldNames() if type_check_sql(t, c))
 
 ACCOUNTS_OPENED_BEFORE_JOIN_SQL = """
 SELECT a.account_id, a.customer_id, a.open_date, c.join_date

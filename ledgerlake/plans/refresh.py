@@ -65,7 +65,7 @@ def load_status(result: DataFrame) -> DataFrame:
 
 
 def _violation_rows_sql(table: str) -> str:
-    from ledgerlake.operators.quality import _type_check_sql
+    from ledgerlake.operators.quality import type_check_sql
     from ledgerlake.schemas import FOREIGN_KEYS, PRIMARY_KEY
 
     key = PRIMARY_KEY[table]
@@ -75,7 +75,7 @@ def _violation_rows_sql(table: str) -> str:
         fk, parent, pk = FOREIGN_KEYS[table]
         checks.append(f"({fk} IS NOT NULL AND {fk} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL))")
     checks += [f"COALESCE({c}, false)" for c in
-               (_type_check_sql(table, col) for col in STAGING[table].fieldNames()) if c]
+               (type_check_sql(table, col) for col in STAGING[table].fieldNames()) if c]
     return (f"SELECT '{STAGING_TARGET[table]}' AS table_name, COUNT(*) AS staged_rows, "
             f"COUNT(*) FILTER (WHERE {' OR '.join(checks)}) AS violation_rows FROM {table}")
 

@@ -83,9 +83,9 @@ FROM fact_transactions GROUP BY 1
 
 
 def _no_type_violation_sql() -> str:
-    from ledgerlake.operators.quality import _type_check_sql
+    from ledgerlake.operators.quality import type_check_sql
 
-    checks = [_type_check_sql("stg_transactions", c) for c in STG_TRANSACTIONS.fieldNames()]
+    checks = [type_check_sql("stg_transactions", c) for c in STG_TRANSACTIONS.fieldNames()]
     return " AND ".join(f"NOT COALESCE({c}, false)" for c in checks if c)
 
 

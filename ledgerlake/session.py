@@ -82,23 +82,36 @@ def _results(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_folder(spark)}/ledgerlake-results/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def publish_run(spark: SparkSession, job: str, source: str, folder: str) -> None:
+_RESULT = "folder string, published bigint, version string"
+
+
+def publish_run(spark: SparkSession, job: str, source: str, folder: str, version: str | None = None) -> None:
     """Make `folder` the current result of `job` over the tables in `source`, in place of earlier ones.
 
     Call it when all tables of the run are written: readers then see the earlier result or the
     whole new one, never a mix. Nothing is deleted, so queries that still read an earlier run go on.
+    `version` names the contents of the tables that the result was made from.
     """
-    row = spark.createDataFrame([(folder, time.time_ns())], "folder string, published bigint")
+    row = spark.createDataFrame([(folder, time.time_ns(), version)], _RESULT)
     row.coalesce(1).write.mode("append").parquet(_results(spark, job, source))
 
 
-def latest_run(spark: SparkSession, job: str, source: str) -> str | None:
-    """The folder that `publish_run` named last for `job` and `source`, None if there is none."""
+def latest_run(spark: SparkSession, job: str, source: str, version: str | None = None,
+               max_age: float | None = None) -> str | None:
+    """The folder that `publish_run` named last for `job` and `source`, None if there is none.
+
+    It is also None if that result was made from another `version` of the tables, or more than
+    `max_age` seconds ago, where these are given.
+    """
     path = _results(spark, job, source)
     if not path_exists(spark, path):
         return None
-    last = spark.read.schema("folder string, published bigint").parquet(path).orderBy("published", ascending=False).first()
-    return last["folder"] if last else None
+    last = spark.read.schema(_RESULT).parquet(path).orderBy("published", ascending=False).first()
+    if last is None or version not in (None, last["version"]):
+        return None
+    if max_age is not None and time.time_ns() - last["published"] > max_age * 1e9:
+        return None
+    return last["folder"]
 
 
 def resumed_run(spark: SparkSession, job: str, source: str, inputs: DataFrame) -> str:

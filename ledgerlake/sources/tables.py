@@ -7,6 +7,7 @@ lazy; column pruning and filters reach the Parquet scan through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.schemas import STAGING, TYPED
 
@@ -30,6 +31,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The files of the given tables: path, length, modified. Their contents are not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load([table_path(folder, name) for name in names])
+            .select("path", "length", F.col("modificationTime").alias("modified")))
+
+
+def table_version(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A text that stays the same until a file of the given tables is added, removed or rewritten."""
+    listing = table_files(spark, folder, names)
+    files, digest = listing.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first()
+    return f"{files}:{digest}"
+
+
 def read_typed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three typed tables: dim_customers, dim_accounts, fact_transactions."""
     return {name: read_table(spark, folder, name) for name in TYPED}
