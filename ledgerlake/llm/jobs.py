@@ -1,7 +1,7 @@
 """Corpus jobs: each takes a session and a folder of tables and returns a DataFrame.
 
-The folder holds `documents` (doc_id, text, lang, source) and, for toxicity, `labels` (doc_id,
-toxic). Jobs that need intermediate tables put them under the session's shared folder.
+The folder holds `documents` (doc_id, text, lang, source) and, for the
+classifiers, `labels` (doc_id, quality, toxic). Jobs that need intermediate tables put them under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import digests, language, lines, mixing, neural_lm, pieces, repetition, simhash, token_files, toxicity
+from ledgerlake.llm import (
+    digests, infill, language, lines, mixing, neural_lm, pieces, quality_model, repetition, simhash, token_files, toxicity,
+)
 from ledgerlake.llm.text import fold
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import read_table
@@ -99,3 +101,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document by word counts and by a neural model; a tenth of the ids is held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 10) == 0).alias("held_out"))
     return neural_lm.score(docs, run_folder(spark, "language-model"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; a quarter of the ids is held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = quality_model.fit(docs, labels.where(~held_out), run_folder(spark, "quality-model"))
+    return quality_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle example: its form, its cuts, and digests of the example and of the text restored from it."""
+    made = infill.fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import digests, language, lines, mixing, neural_lm, pieces, repetition, simhash, token_files, toxicity
+from ledgerlake.llm import (
+    digests, infill, language, lines, mixing, neural_lm, periods, pieces, quality_model, repetition, simhash, token_files, toxicity,
+)
 
 
 def _exact(docs, work, _):
@@ -27,6 +29,9 @@ OPERATORS = {
     "token files": _files,
     "lines": lambda d, w, t: lines.drop_repeated(d, w),
     "exact duplicates": _exact,
+    "fill in middle": lambda d, w, t: infill.fill_in_middle(d),
+    "periodic runs": lambda d, w, t: periods.summary(d),
+    "learned quality": lambda d, w, t: quality_model.score(d, quality_model.fit(d, d.withColumn("quality", F.col("toxic")), w)),
     "model scores": lambda d, w, t: neural_lm.score(d.withColumn("held_out", F.col("doc_id") % 2 == 0), w),
 }
 
