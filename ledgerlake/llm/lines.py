@@ -1,12 +1,12 @@
 """Passage deduplication: delete passages that an earlier document already has.
 
-A passage is a run of `min_words` words or more, wherever it begins or ends in its lines. Every
-window of `min_words` words has an anchor, chosen by its own words alone: a few words in a row,
-starting at the window's first word whose hash is a multiple of SAMPLE, or at its first word if
-there is none. So a repeated window has the same anchor each time, while one anchor serves
-several windows. Only windows whose anchor occurs again are hashed whole and compared. Together
-the repeated windows cover a repeated passage exactly, even if several earlier documents share it
-in part.
+A passage is a run of `min_words` words or more, wherever it begins or ends in its lines. Documents are
+winnowed: every window of `min_words` words has the least of its words by rank as its anchor, the first of
+equal ones. A word's rank is a class taken from its hash, so it depends on the word alone. A repeated window
+therefore has the same anchor each time, while one anchor serves many windows. The few words from the
+anchor on are its fingerprint. Only windows whose fingerprint occurs again are hashed whole and
+compared. Overlapping repeated windows join to passages, which so extend both ways to the very word
+where the likeness ends, even if several earlier documents share a passage in part.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import SPACES
 
-SAMPLE = 6
+#: A word has the rank of the first of these numbers that divides its hash. Every few words one has the
+#: least rank, which makes most windows share their anchor with their neighbours.
+RANKS = (16, 8, 4)
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
@@ -32,20 +34,26 @@ def _hashes(text: Column) -> Column:
 
 
 def _anchors(hashes: Column, min_words: int) -> Column:
-    """Anchors of all windows: the first and last window start that each serves, and its hash."""
+    """Anchors of all windows: the first and last window start that each serves, and its fingerprint."""
     length = max(1, min_words // 3)
     reach = min_words - length + 1  # places in a window where an anchor fits
-    end = F.size(hashes) - length + 1
     anchor = lambda first, last, at: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("anchor"))
 
-    def build(chosen: Column) -> Column:
-        after = lambda k: F.coalesce(F.get(chosen, k - 1), F.lit(-1)) + 1
-        shared = F.transform(chosen, lambda at, k: anchor(F.greatest(after(k), at - reach + 1), F.least(at, F.size(hashes) - min_words), at))
-        bare = F.flatten(F.transform(F.concat(chosen, F.array(end)), lambda at, k: F.when(
-            at - reach >= after(k), F.sequence(after(k), at - reach)).otherwise(F.array().cast("array<int>"))))
-        return F.concat(F.filter(shared, lambda x: x["first"] <= x["last"]), F.transform(bare, lambda at: anchor(at, at, at)))
+    def cover(low: Column, high: Column, ranks: tuple[int, ...]) -> Column:
+        """Anchors of the windows that start from `low` to `high`, none of which has a word of a lesser rank."""
+        if not ranks:
+            return F.transform(F.sequence(low, high), lambda at: anchor(at, at, at))
 
-    return _let(F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.get(hashes, i) % SAMPLE == 0), build)
+        def build(chosen: Column) -> Column:
+            after = lambda k: F.coalesce(F.get(chosen, k - 1) + 1, low)
+            served = F.transform(chosen, lambda at, k: anchor(F.greatest(after(k), at - reach + 1), F.least(at, high), at))
+            others = F.transform(F.concat(chosen, F.array(high + reach)), lambda at, k: F.when(
+                at - reach >= after(k), cover(after(k), at - reach, ranks[1:])))
+            return F.concat(F.filter(served, lambda x: x["first"] <= x["last"]), F.flatten(F.array_compact(others)))
+
+        return _let(F.filter(F.sequence(low, high + reach - 1), lambda at: F.get(hashes, at) % ranks[0] == 0), build)
+
+    return cover(F.lit(0), F.size(hashes) - min_words, RANKS)
 
 
 def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
@@ -59,8 +67,9 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     found = _let(_hashes(F.col("text")), lambda h: F.when(F.size(h) >= min_words, _anchors(h, min_words)))
     docs.select("doc_id", F.inline(found)).write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
-    again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    starts = (anchors.join(again, "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
+    # Written first, so that each side of the join has a shuffle of its own and Spark can split a passage that very many share.
+    anchors.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{folder}/again")
+    starts = (anchors.join(spark.read.parquet(f"{folder}/again"), "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
               .agg(F.collect_set(F.struct("first", "last")).alias("starts")))
 
     window = lambda h: lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice(h, at + 1, min_words)).alias("content"))
@@ -69,9 +78,9 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     (docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", F.inline(windows))
      .write.parquet(f"{folder}/windows"))
     windows = spark.read.parquet(f"{folder}/windows")
-    earliest = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    later = windows.join(earliest, "content").where(
+    (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
+     .where("n > 1").drop("n").write.parquet(f"{folder}/earliest"))
+    later = windows.join(spark.read.parquet(f"{folder}/earliest"), "content").where(
         (F.col("doc_id") > F.col("earliest.doc_id")) | (F.col("start") - F.col("earliest.start") >= (min_words + 1) // 2))
 
     def merge(s: Column) -> Column:
@@ -108,9 +117,11 @@ def drop_repeated(docs: DataFrame, folder: str, min_words: int = 30) -> DataFram
     one must be equal, and are then deduplicated as one text. Words are compared, not the spaces
     between them. Intermediate tables go to `folder`, a new shared folder. Other columns pass through.
     """
-    found = repeated_passages(docs.select("doc_id", "text"), folder, min_words).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left")
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("repeated")))
+    found = repeated_passages(docs.select("doc_id", "text"), folder, min_words)
+    # The row is kept as one column, so that no name of its own can clash.
+    joined = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(found, F.col("id") == F.col("doc_id"), "left")
+    row = F.col("row")
+    text = F.when(F.col("repeated").isNull(), row["text"]).otherwise(_without(row["text"], F.col("repeated")))
     removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, x: n + x["after"] - x["first"])
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+    return joined.select(*[(text if c == "text" else row[c]).alias(c) for c in docs.columns],
                          F.coalesce(removed, F.lit(0)).cast("long").alias("words_removed"))
