@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents so that domains, languages and sources meet their target weights."""
-    mixed = mixing.mix(jobs.with_domain(docs), run_folder(spark, "pipeline-mixture"), jobs.MIX_LEVELS,
-                       weights=jobs.MIX_WEIGHTS, **jobs.MIX_BUDGET)
-    return mixed.select(*docs.columns)
+    labelled = jobs.with_domain(docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row")))
+    mixed = mixing.mix(labelled, run_folder(spark, "pipeline-mixture"), jobs.MIX_LEVELS, weights=jobs.MIX_WEIGHTS, **jobs.MIX_BUDGET)
+    return mixed.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

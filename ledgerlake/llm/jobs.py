@@ -82,8 +82,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
     work = run_folder(spark, "exact-duplicates")
-    index = digests.open_index(spark, f"{work}/index")
-    return digests.deduplicate(read_table(spark, folder, "documents"), index, work)
+    docs = read_table(spark, folder, "documents")
+    return digests.deduplicate(docs, digests.open_index(spark, f"{work}/index", docs.count()), work)
 
 
 def with_domain(docs: DataFrame) -> DataFrame:

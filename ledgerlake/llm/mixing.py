@@ -81,6 +81,7 @@ def choose(docs: DataFrame, folder: str, levels: list[str], weights: dict[tuple[
 
 def mix(docs: DataFrame, folder: str, levels: list[str], **options) -> DataFrame:
     """The rows of `docs` that `choose` takes, repeated by their copies, with the columns of `docs`."""
-    chosen = choose(docs, folder, levels, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    chosen = choose(docs, folder, levels, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # The row is kept as one column, so that no name of its own can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(chosen, F.col("id") == F.col("doc_id"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -98,7 +98,7 @@ def judge(counts: pd.DataFrame, min_words: int, max_share: float, max_repeat: in
     return counts.assign(base_failed=failed, kept=~failed & (counts["repeated_share"] <= max_share) & (counts["longest_repeat"] <= max_repeat))
 
 
-def assess(docs: DataFrame, min_words: int = 50, min_repeat: int = 8, max_share: float = 0.4, max_repeat: int = 100) -> DataFrame:
+def assess(docs: DataFrame, min_words: int = 50, min_repeat: int = 8, max_share: float = 0.4, max_repeat: int = 30) -> DataFrame:
     """Each row's doc_id with its counts, `base_failed` and `kept`.
 
     A row fails the base rules with fewer than `min_words` words, or if over half of them lie in
@@ -122,7 +122,7 @@ def assess(docs: DataFrame, min_words: int = 50, min_repeat: int = 8, max_share:
         "repeated_share double, longest_repeat long, base_failed boolean, kept boolean"))
 
 
-def keep_good(docs: DataFrame, min_words: int = 50, min_repeat: int = 8, max_share: float = 0.4, max_repeat: int = 100) -> DataFrame:
+def keep_good(docs: DataFrame, min_words: int = 50, min_repeat: int = 8, max_share: float = 0.4, max_repeat: int = 30) -> DataFrame:
     """The rows of `docs` that `assess` keeps with the same limits, unchanged and without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,20 +88,37 @@ def test_passages_inside_lines_are_deleted_to_the_word(spark, work):
 def test_exact_duplicates_and_a_second_delivery(spark, work):
     rng = random.Random(4)
     texts = [rng.choice(["a b", "a  b", "a\tb", "c", "", " ", None, f"d{i}"]) for i in range(100)]
-    index = digests.open_index(spark, f"{work}/index", buckets=4)
+    index = digests.open_index(spark, f"{work}/index")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     norm = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
     for turn in range(2):  # a repeated call gives the same answer
-        for r in digests.deduplicate(docs, index, f"{work}/{turn}", buckets=4).collect():
+        for r in digests.deduplicate(docs, index, f"{work}/{turn}").collect():
             same = [i for i, t in enumerate(norm) if t == norm[r["doc_id"]]]
             assert (r["keep_id"], r["group_size"], r["kept"]) == (same[0], len(same), r["doc_id"] == same[0])
             assert r["text_sha256"] == hashlib.sha256(norm[r["doc_id"]].encode()).hexdigest()
     later = spark.createDataFrame([(500, "c"), (501, "new"), (502, "new")], "doc_id long, text string")
-    got = {r["doc_id"]: r["keep_id"] for r in digests.deduplicate(later, index, f"{work}/later", buckets=4).collect()}
+    got = {r["doc_id"]: r["keep_id"] for r in digests.deduplicate(later, index, f"{work}/later").collect()}
     assert got == {500: norm.index("c"), 501: 501, 502: 501}
     assert spark.table(index).count() == len(set(norm)) + 1
 
 
+def test_text_that_most_rows_have_is_spread_over_tasks(spark, work):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = digests.deduplicate(docs.repartition(16), digests.open_index(spark, f"{work}/index", 70_000_000), work)
+        per_task = out.groupBy(F.spark_partition_id(), "keep_id").agg(F.count("*").alias("n"), F.max("doc_id"), F.max("text_sha256")).collect()
+        hot = [r["n"] for r in per_task if r["keep_id"] == 1]
+        assert sum(hot) == 54_000 and max(hot) < 27_000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     supply = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 40), ("b", "w", 20)], "top string, leaf string, tokens long")
     got = {r["leaf"]: r["target"] for r in mixing.budgets(supply, ["top", "leaf"], {}, 200, 1).collect()}
