@@ -1,14 +1,16 @@
 """Scoring texts with a log-bilinear neural language model.
 
-Words map to a small set of symbols: the end of a text, the commonest words, and classes of other
-words with like endings. The model predicts the next symbol from a weighted sum of the vectors
-of the symbols before it. It is trained by noise-contrastive estimation, which tells true next
-symbols from drawn ones and needs no sum over all symbols. Scores are normalised: the softmax over
-all symbols times the word's smoothed share of its class.
-
-Word counts cover the whole training corpus and stay a distributed table. The commonest words, a
-fixed number, go to every task; the rest are joined. Training runs on all partitions at once,
-each over all its texts, and the resulting weights are averaged by their number of tokens.
+Words map to symbols: the end of a text, each common word, and classes of other words with like
+endings. How many words are common follows from the corpus: about twice the square root of its
+length. The model predicts the next symbol from a weighted sum of the vectors of the symbols before it.
+Symbols are dealt into groups of like frequency, about as many groups as a group has symbols. First the
+group is predicted, then the symbol in it, so normalised probabilities need two short sums instead of
+one over all symbols. Both steps are trained by noise-contrastive estimation, which tells true next
+symbols from drawn ones. A word without a symbol of its own has its smoothed share of its class.
+
+Word counts cover the whole training corpus and stay a distributed table. The commonest words
+go to every task; the rest are joined. Training runs on all partitions at once, each over all its
+texts, and the resulting weights are averaged by their number of tokens.
 """
 
 from __future__ import annotations
@@ -16,22 +18,24 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import ASCII_LOWER, SPACES, segment_sum, slices
 
-SYMBOLS = 128
-OWN = 63  # words with a symbol of their own; symbol 0 is the end of a text
+ENDINGS = 64  # classes of words without a symbol of their own
 CONTEXT = 5
 DIM = 16
 SLICE_CHARS = 1_000_000
 SMOOTH = 0.1
 BATCH = 4096
+#: Weights that are averaged together.
+PART = 1024
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,15 @@ class Counts:
     texts: int
     common: dict[bytes, int]
 
+    @property
+    def own(self) -> int:
+        """How many words, the commonest, have a symbol of their own: symbols 1, 2, ...; 0 is the end of a text."""
+        return sum(n >= self.tokens**0.5 / 20 for n in self.common.values())
+
+    @property
+    def symbols(self) -> int:
+        return 1 + self.own + ENDINGS
+
 
 def count_words(texts: DataFrame, path: str, common: int = 200_000) -> Counts:
     """Write the count of each word of `texts` to `path` (word, n) and return the totals.
@@ -68,9 +81,14 @@ def count_words(texts: DataFrame, path: str, common: int = 200_000) -> Counts:
     return Counts(n + ends, distinct + (ends > 0), ends, {w.encode(): int(c) for w, c in zip(top["word"], top["n"], strict=True)})
 
 
-def _symbol(word: bytes) -> int:
+def _ending(word: bytes) -> int:
     """The class of a word without a symbol of its own, from its last letters."""
-    return OWN + 1 + zlib.crc32(word.rstrip(b".,!?")[-2:]) % (SYMBOLS - OWN - 1)
+    return zlib.crc32(word.rstrip(b".,!?")[-2:]) % ENDINGS
+
+
+def _width(symbols: int) -> np.dtype:
+    """The numbers that hold a symbol, and one more that stands for no symbol."""
+    return np.dtype("<u2" if symbols < 1 << 16 else "<u4")
 
 
 class _Numbers(dict):
@@ -80,9 +98,9 @@ class _Numbers(dict):
 
 
 def to_symbols(docs: DataFrame, counts: Counts, limit: int = 300_000) -> DataFrame:
-    """Each text as symbols, a byte each, with what its common words contribute to the scores.
+    """Each text as symbols, in bytes, with what its common words contribute to the scores.
 
-    Columns: doc_id, fold, symbols, n_common (known tokens), all_log and class_log (sums of log10 of
+    Columns: `row`, a number of its own for each row, doc_id, held_out, symbols, n_common (known tokens), all_log and class_log (sums of log10 of
     smoothed counts over all common tokens and over those in classes), and `rare`, the other words
     with their number in the text.
     """
@@ -91,7 +109,8 @@ def to_symbols(docs: DataFrame, counts: Counts, limit: int = 300_000) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common = shared.value.common
         numbers = _Numbers(zip(common, range(len(common)), strict=True))
-        known = np.array([i + 1 if i < OWN else _symbol(w) for i, w in enumerate(common)], np.uint8)
+        own, kind, rows = shared.value.own, _width(shared.value.symbols), count(TaskContext.get().partitionId() << 33)
+        known = np.array([i + 1 if i < own else own + 1 + _ending(w) for i, w in enumerate(common)], kind)
         logs = np.log10(np.array(list(common.values()), np.float64) + SMOOTH)
         symbol_of, end_log = known, np.log10(shared.value.texts + SMOOTH)
         for batch in batches:
@@ -103,155 +122,208 @@ def to_symbols(docs: DataFrame, counts: Counts, limit: int = 300_000) -> DataFra
                 sizes = np.array([len(w) for w in found], np.int64)
                 words = list(chain.from_iterable(found))
                 number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                new = [_symbol(w) for w in islice(numbers, len(symbol_of), None)]
-                symbol_of = np.concatenate([symbol_of, np.array(new, np.uint8)])
+                new = [own + 1 + _ending(w) for w in islice(numbers, len(symbol_of), None)]
+                symbol_of = np.concatenate([symbol_of, np.array(new, kind)])
                 symbols, is_common = symbol_of[number], number < len(common)
                 log = np.zeros(len(number))
                 log[is_common] = logs[number[is_common]]
-                flat, ends = symbols.tobytes(), np.cumsum(sizes).tolist()
+                flat, ends = symbols.tobytes(), (np.cumsum(sizes) * kind.itemsize).tolist()
                 rare_at, rare = np.flatnonzero(~is_common), []
                 per_text = segment_sum(~is_common, sizes).astype(np.int64)
                 stops = np.cumsum(per_text)
                 for i, j in zip((stops - per_text).tolist(), stops.tolist(), strict=True):
                     rare.append([words[k].decode() for k in rare_at[i:j].tolist()])
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "held_out": batch["held_out"].iloc[a:b].to_numpy(),
-                    "symbols": [flat[i:j] + b"\0" for i, j in zip([0, *ends], ends, strict=False)],
+                    "row": list(islice(rows, b - a)), "doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "held_out": batch["held_out"].iloc[a:b].to_numpy(),
+                    "symbols": [flat[i:j] + bytes(kind.itemsize) for i, j in zip([0, *ends], ends, strict=False)],
                     "n_common": segment_sum(is_common, sizes).astype(np.int64) + (shared.value.texts > 0),
-                    "all_log": segment_sum(log, sizes) + end_log, "class_log": segment_sum(log * (symbols > OWN), sizes), "rare": rare})
+                    "all_log": segment_sum(log, sizes) + end_log, "class_log": segment_sum(log * (symbols > own), sizes), "rare": rare})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "held_out", "text").mapInPandas(run, (
-        f"doc_id {kind}, held_out boolean, symbols binary, n_common long, all_log double, class_log double, rare array<string>"))
+        f"row long, doc_id {kind}, held_out boolean, symbols binary, n_common long, all_log double, class_log double, rare array<string>"))
 
 
 @dataclass
 class Weights:
-    """Vectors of the symbols as context and as target, a weight for each context place, and biases."""
+    """Vectors of the symbols as context, a weight for each context place, and vectors of groups and symbols as targets.
+
+    A target's vector ends with its bias. Symbol s is in group s // size. The last group may have room
+    left, which has no probability.
+    """
 
     context: np.ndarray
     place: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray
+    symbol: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.symbol) // len(self.group)
 
     @classmethod
     def start(cls, share: np.ndarray, seed: int) -> Weights:
-        rng = np.random.default_rng(seed)
-        normal = lambda *size: rng.normal(0, 0.3, size).astype(np.float32)
-        return cls(normal(SYMBOLS + 1, DIM), np.ones((CONTEXT, DIM), np.float32) / np.sqrt(CONTEXT).astype(np.float32),
-                   normal(SYMBOLS, DIM) * 0.3, np.log(share).astype(np.float32))
+        rng, symbols = np.random.default_rng(seed), len(share)
+        size = int(np.ceil(np.sqrt(symbols)))
+        inside = by_group(share, size)
+        mass = inside.sum(1, keepdims=True)
+        with np.errstate(divide="ignore"):
+            bias = np.maximum(np.log(inside / mass), -1e4).reshape(-1, 1)
+        normal = lambda scale, *shape: rng.normal(0, scale, shape)
+        parts = (normal(0.3, symbols + 1, DIM), np.full((CONTEXT, DIM), CONTEXT**-0.5), np.hstack([normal(0.1, len(mass), DIM), np.log(mass)]),
+                 np.hstack([normal(0.1, len(bias), DIM), bias]))
+        return cls(*[x.astype(np.float32) for x in parts])
 
     def parts(self) -> list[np.ndarray]:
-        return [self.context, self.place, self.target, self.bias]
+        return [self.context, self.place, self.group, self.symbol]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.parts()])
 
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> Weights:
-        shapes = [(SYMBOLS + 1, DIM), (CONTEXT, DIM), (SYMBOLS, DIM), (SYMBOLS,)]
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*[x.reshape(s).astype(np.float32) for x, s in zip(np.split(values, cuts), shapes, strict=True)])
+    def like(self, values: np.ndarray) -> Weights:
+        """Weights of the same shapes from their values in one array."""
+        cuts = np.cumsum([x.size for x in self.parts()])[:-1]
+        return Weights(*[x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(values, cuts), self.parts(), strict=True)])
 
+    def predict(self, before: np.ndarray) -> np.ndarray:
+        """The vector expected after each row of context symbols, with a 1 for the target's bias."""
+        out = np.ones((len(before), DIM + 1), np.float32)
+        out[:, :DIM] = sum(self.context[before[:, k]] * self.place[k] for k in range(CONTEXT))
+        return out
 
-def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def by_group(share: np.ndarray, size: int) -> np.ndarray:
+    """The symbols' shares with a row of `size` for each group."""
+    return np.pad(share, (0, -len(share) % size)).reshape(-1, size)
+
+
+def contexts(texts: list[bytes], symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All symbols, the `CONTEXT` symbols before each (nearest first), and the length of each text.
 
-    Places before the beginning of a text hold the symbol SYMBOLS.
+    Places before the beginning of a text hold the number `symbols`.
     """
-    gap = bytes([SYMBOLS]) * CONTEXT
-    flat = np.frombuffer(gap + gap.join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    at = np.flatnonzero(flat != SYMBOLS)
-    return flat[at], np.stack([flat[at - k] for k in range(1, CONTEXT + 1)], axis=1), sizes
+    kind = _width(symbols)
+    gap = np.full(CONTEXT, symbols, kind).tobytes()
+    flat = np.frombuffer(gap + gap.join(texts), kind)
+    sizes = np.array([len(t) for t in texts], np.int64) // kind.itemsize
+    at = np.flatnonzero(flat != symbols)
+    return flat[at].astype(np.int64), np.stack([flat[at - k] for k in range(1, CONTEXT + 1)], axis=1), sizes
 
 
-def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum `values` by row number."""
+def _climb(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray, rate: float) -> None:
+    """Add `steps`, summed by row number, to the rows of `weights`; AdaGrad keeps its sums in `squares`."""
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.diff(ordered.astype(np.int64), prepend=-1))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[ordered[starts]] = np.add.reduceat(values[order], starts, axis=0)
-    return out
+    touched, total = ordered[starts], np.add.reduceat(steps[order], starts, axis=0)
+    squares[touched] += total * total
+    weights[touched] += rate * total / (np.sqrt(squares[touched]) + 1e-7)
+
 
+def _error(scores: np.ndarray) -> np.ndarray:
+    """How much more probable noise with these scores should be."""
+    return -1 / (1 + np.exp(np.clip(-scores, -30, 30)))
 
-def learn(weights: Weights, squares: list[np.ndarray], target: np.ndarray, before: np.ndarray, share: np.ndarray,
-          rng: np.random.Generator, rate: float = 0.1, noise: int = 64) -> None:
-    """One step of noise-contrastive estimation; AdaGrad keeps its sums in `squares`.
 
-    All tokens of the batch are told from the same `noise` symbols, so their scores are a matrix product.
+def learn(weights: Weights, squares: Weights, target: np.ndarray, before: np.ndarray, share: np.ndarray,
+          rng: np.random.Generator, rate: float = 0.1, noise: tuple[int, int] = (32, 2)) -> None:
+    """Learn from one batch: `target` symbols after the contexts `before`. `share` has a row for each group.
+
+    True choices are told from `noise` drawn ones, first groups, then symbols of the same group.
     """
-    n = len(target)
-    drawn = rng.choice(SYMBOLS, noise, p=share)
-    odds = np.log(noise * share).astype(np.float32)
-    tables = weights.context[None] * weights.place[:, None]
-    predicted = sum(tables[k][before[:, k]] for k in range(CONTEXT))
-    true = np.einsum("nd,nd->n", predicted, weights.target[target]) + weights.bias[target] - odds[target]
-    false = predicted @ weights.target[drawn].T + (weights.bias[drawn] - odds[drawn])
-    up = (1 / (1 + np.exp(np.clip(true, -30, 30)))).astype(np.float32) / n
-    down = (-1 / (1 + np.exp(np.clip(-false, -30, 30)))).astype(np.float32) / n
-    back = up[:, None] * weights.target[target] + down @ weights.target[drawn]
-    target_step = _scatter(target, np.column_stack([up[:, None] * predicted, up]), SYMBOLS)
-    np.add.at(target_step, drawn, np.column_stack([down.T @ predicted, down.sum(0)]))
-    gathered = np.stack([_scatter(before[:, k], back, SYMBOLS + 1) for k in range(CONTEXT)])
-    context_step, place_step = (gathered * weights.place[:, None]).sum(0), (gathered * weights.context).sum(1)
-    for w, g, s in zip(weights.parts(), (context_step, place_step, target_step[:, :-1], target_step[:, -1]), squares, strict=True):
-        s += g * g
-        w += rate * g / (np.sqrt(s) + 1e-7)
-
-
-def train(coded: DataFrame, rounds: int = 1, seed: int = 31) -> tuple[Weights, np.ndarray]:
-    """Weights learned from all texts in `coded` that are not held out, and each symbol's share.
+    predicted, group, mass = weights.predict(before), target // weights.size, share.sum(1)
+    group_ends = np.cumsum(mass)
+
+    # All rows are told from the same drawn groups, so their scores are a matrix product.
+    drawn = np.minimum(np.searchsorted(group_ends, rng.random(noise[0])), len(mass) - 1)
+    odds = np.log(noise[0] * mass).astype(np.float32)
+    own, others = weights.group[group], weights.group[drawn]
+    true = _error(np.einsum("nd,nd->n", predicted, own) - odds[group])[:, None] + 1
+    false = _error(predicted @ others.T - odds[drawn])
+    back = true * own + false @ others
+    _climb(weights.group, squares.group, np.concatenate([group, drawn]), np.concatenate([true * predicted, false.T @ predicted]), rate)
+
+    # Each row has symbols of its own group as noise.
+    at = (group_ends - mass)[group][:, None] + rng.random((len(target), noise[1])) * mass[group][:, None]
+    drawn = np.clip(np.searchsorted(np.cumsum(share), at), (group * weights.size)[:, None], len(weights.context) - 2)
+    odds = np.log(noise[1] * share / mass[:, None] + 1e-30).astype(np.float32).ravel()
+    choices = np.column_stack([target, drawn])
+    chosen = weights.symbol[choices]
+    error = _error(np.matmul(chosen, predicted[:, :, None])[:, :, 0] - odds[choices])
+    error[:, 0] += 1
+    back += np.matmul(error[:, None], chosen)[:, 0]
+    _climb(weights.symbol, squares.symbol, choices.ravel(), (error[:, :, None] * predicted[:, None]).reshape(-1, DIM + 1), rate)
+
+    back = back[:, :DIM]
+    place_steps = np.stack([(back * weights.context[before[:, k]]).sum(0) for k in range(CONTEXT)])
+    _climb(weights.context, squares.context, before.T.ravel(), (back[None] * weights.place[:, None]).reshape(-1, DIM), rate)
+    _climb(weights.place, squares.place, np.arange(CONTEXT), place_steps, rate)
+
+
+def train(coded: DataFrame, symbols: int, rounds: int = 1, seed: int = 31) -> tuple[Weights, np.ndarray]:
+    """Weights learned from all texts in `coded` that are not held out, and how often each symbol comes.
 
     In each round every partition starts from the same weights and learns from all its texts.
     """
     spark, texts = coded.sparkSession, coded.where(~F.col("held_out")).select("symbols")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum((np.bincount(np.frombuffer(b"".join(x["symbols"]), np.uint8), minlength=SYMBOLS) for x in batches), np.zeros(SYMBOLS, np.int64))
-        yield pd.DataFrame({"symbol": range(SYMBOLS), "n": total})
+        total = np.zeros(symbols, np.int64)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch["symbols"]), _width(symbols)), minlength=symbols)
+        yield pd.DataFrame({"symbol": np.flatnonzero(total), "n": total[total > 0]})
 
     found = texts.mapInPandas(tally, "symbol int, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toPandas()
-    seen = np.full(SYMBOLS, 1.0)
+    seen = np.full(symbols, 1.0)
     seen[found["symbol"]] += found["n"]
-    share = seen / seen.sum()
-    weights = Weights.start(share, seed)
+    weights = Weights.start(seen / seen.sum(), seed)
+    share = by_group(seen / seen.sum(), weights.size)
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast((weights.flat(), share))
+        shared = spark.sparkContext.broadcast(weights)
 
         def step(batches: Iterator[pd.DataFrame], shared=shared, turn=turn) -> Iterator[pd.DataFrame]:
-            own, noise = Weights.from_flat(shared.value[0]), shared.value[1]
-            squares, rng, n = [np.zeros_like(x) for x in own.parts()], np.random.default_rng(seed + turn), 0
+            own = shared.value.like(shared.value.flat())
+            squares, rng, n = own.like(np.zeros(own.flat().size)), np.random.default_rng(seed + turn), 0
             for batch in batches:
                 for a in range(0, len(batch), 1000):
-                    target, before, _ = contexts(batch["symbols"].iloc[a:a + 1000].tolist())
+                    target, before, _ = contexts(batch["symbols"].iloc[a:a + 1000].tolist(), symbols)
                     steps = -(-len(target) // BATCH)  # each takes tokens at even distances, so from many texts
                     for i in range(steps):
-                        learn(own, squares, target[i::steps], before[i::steps], noise, rng)
+                        learn(own, squares, target[i::steps], before[i::steps], share, rng)
                     n += len(target)
             if n:
-                yield pd.DataFrame({"place": range(len(own.flat())), "value": own.flat().astype(np.float64) * n, "n": n})
+                values = own.flat().astype(np.float64) * n
+                parts = range(0, len(values), PART)
+                yield pd.DataFrame({"part": parts, "values": [values[a:a + PART] for a in parts], "n": n})
+
+        def merge(found: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"part": found["part"].iloc[:1], "values": [np.sum(found["values"].tolist(), axis=0) / found["n"].sum()]})
 
-        merged = (texts.mapInPandas(step, "place int, value double, n long").groupBy("place")
-                  .agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place"))
+        merged = (texts.mapInPandas(step, "part long, values array<double>, n long").groupBy("part")
+                  .applyInPandas(merge, "part long, values array<double>").toPandas().sort_values("part"))
         if len(merged):
-            weights = Weights.from_flat(merged["value"].to_numpy())
+            weights = weights.like(np.concatenate(merged["values"].tolist()))
     return weights, seen - 1
 
 
 def log_probabilities(texts: list[bytes], weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     """log10 probability of every symbol of all texts given those before it, and the texts' lengths."""
-    target, before, sizes = contexts(texts)
-    tables = weights.context[None] * weights.place[:, None]
-    out = np.zeros(len(target))
-    for i in range(0, len(target), BATCH):
-        near = before[i:i + BATCH]
-        predicted = sum(tables[k][near[:, k]] for k in range(CONTEXT))
-        logits = predicted @ weights.target.T + weights.bias
-        chosen = logits[np.arange(len(near)), target[i:i + BATCH]]
-        top = logits.max(1, keepdims=True)
-        out[i:i + BATCH] = chosen - top[:, 0] - np.log(np.exp(logits - top).sum(1))
+    target, before, sizes = contexts(texts, len(weights.context) - 1)
+    size, out = weights.size, np.zeros(len(target))
+
+    def log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        logits -= logits.max(1, keepdims=True)
+        return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(1))
+
+    for a in range(0, len(target), 8 * BATCH):
+        wanted, predicted = target[a:a + 8 * BATCH], weights.predict(before[a:a + 8 * BATCH])
+        group = wanted // size
+        log = log_softmax(predicted @ weights.group.T, group)
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            own = slice(group[rows[0]] * size, (group[rows[0]] + 1) * size)
+            log[rows] += log_softmax(predicted[rows] @ weights.symbol[own].T, wanted[rows] - own.start)
+        out[a:a + 8 * BATCH] = log
     return out / np.log(10), sizes
 
 
@@ -261,27 +333,25 @@ def score(docs: DataFrame, folder: str, common: int = 200_000) -> DataFrame:
     Columns: doc_id, held_out, n_tokens (words and the end), n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by smoothed word counts) and score (by the model).
     A null or empty text has one token, its end. A null held_out counts as held out. With no text
-    to learn from, all tokens are unknown. doc_id tells rows apart: rows that repeat one must be
-    equal. Intermediate tables go to `folder`, a new shared folder; other columns are ignored.
+    to learn from, all tokens are unknown. Repeated rows are scored each. Intermediate tables go to `folder`, a new shared folder; other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     counts = count_words(docs.where(~F.col("held_out")), f"{folder}/words", common)
     to_symbols(docs, counts).write.option("compression", "zstd").parquet(f"{folder}/coded")
     coded, table = spark.read.parquet(f"{folder}/coded"), spark.read.parquet(f"{folder}/words")
-    weights, seen = train(coded)
+    own, symbols = counts.own, counts.symbols
+    weights, seen = train(coded, symbols)
 
     # Each class shares its probability among its words by their smoothed counts.
-    in_class = np.zeros(SYMBOLS)
+    in_class = np.zeros(symbols)
     ending = F.regexp_replace("word", r"[.,!?]+$", "").cast("binary")
     ending = F.substring(ending, F.greatest(F.octet_length(ending) - 1, F.lit(1)), F.lit(2))
-    symbol = F.crc32(ending) % (SYMBOLS - OWN - 1) + OWN + 1
-    for r in table.groupBy(symbol.cast("int").alias("symbol")).count().collect():
-        in_class[r["symbol"]] = r["count"]
-    for i, w in enumerate(counts.common):
-        if i < OWN:
-            in_class[_symbol(w)] -= 1
-    room = np.where(np.arange(SYMBOLS) > OWN, np.log10(seen + SMOOTH * (in_class + 1)), 0)
+    for r in table.groupBy((F.crc32(ending) % ENDINGS).cast("int").alias("ending")).count().collect():
+        in_class[own + 1 + r["ending"]] = r["count"]
+    for word in islice(counts.common, own):
+        in_class[own + 1 + _ending(word)] -= 1
+    room = np.where(np.arange(symbols) > own, np.log10(seen + SMOOTH * (in_class + 1)), 0)
     shared = spark.sparkContext.broadcast((weights, room))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,19 +360,19 @@ def score(docs: DataFrame, folder: str, common: int = 200_000) -> DataFrame:
             for a in range(0, len(batch), 500):
                 some = batch.iloc[a:a + 500]
                 log, sizes = log_probabilities(some["symbols"].tolist(), weights)
-                log -= room[np.frombuffer(b"".join(some["symbols"]), np.uint8)]
+                log -= room[np.frombuffer(b"".join(some["symbols"]), _width(len(room)))]
                 yield some.drop(columns="symbols").assign(n_tokens=sizes, model_log=segment_sum(log, sizes))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = coded.drop("rare").mapInPandas(run, (
-        f"doc_id {kind}, held_out boolean, n_common long, all_log double, class_log double, n_tokens long, model_log double"))
-    rare = coded.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").count().join(table, "word", "left")
-    rare = rare.groupBy("doc_id").agg(
+        f"row long, doc_id {kind}, held_out boolean, n_common long, all_log double, class_log double, n_tokens long, model_log double"))
+    rare = coded.select("row", F.explode("rare").alias("word")).groupBy("row", "word").count().join(table, "word", "left")
+    rare = rare.groupBy("row").agg(
         F.sum(F.col("count") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))).alias("rare_log"),
         F.sum(F.when(F.col("n") > 0, F.col("count")).otherwise(0)).alias("n_rare"))
     total = float(np.log10(counts.tokens + SMOOTH * (counts.distinct + 1)))
     rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"), (F.col("all_log") + rare_log - F.col("n_tokens") * total).alias("base_score"),
         (F.col("model_log") + F.col("class_log") + rare_log).alias("score"))

@@ -115,7 +115,24 @@ def test_model_scores(spark, work):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_symbol_probabilities_sum_to_one():
-    weights = neural_lm.Weights.start(np.full(neural_lm.SYMBOLS, 1 / neural_lm.SYMBOLS), 1)
-    each = [neural_lm.log_probabilities([bytes([5, 9, s])], weights)[0][2] for s in range(neural_lm.SYMBOLS)]
-    assert abs((10 ** np.array(each)).sum() - 1) < 1e-5
+def test_symbol_probabilities_equal_brute_force_and_sum_to_one():
+    symbols, rng = 130, np.random.default_rng(1)
+    weights = neural_lm.Weights.start(rng.dirichlet(np.ones(symbols)), 1)
+    text = lambda *s: np.array(s, "<u2").tobytes()
+    each = np.array([neural_lm.log_probabilities([text(5, 129, s)], weights)[0][2] for s in range(symbols)])
+    assert abs((10 ** each).sum() - 1) < 1e-4
+    expected = np.append(sum(weights.context[c] * weights.place[k] for k, c in enumerate([129, 5, symbols, symbols, symbols])), 1)
+    softmax = lambda x: np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+    groups = softmax(weights.group @ expected)
+    for s in range(symbols):
+        own = slice(s // weights.size * weights.size, (s // weights.size + 1) * weights.size)
+        inside = softmax(weights.symbol[own] @ expected)
+        assert abs(10 ** each[s] - groups[s // weights.size] * inside[s % weights.size]) < 1e-5
+
+
+def test_repeated_rows_score_alike(spark, work):
+    rows = [(i, f"common words and w{i % 50}", i % 10 == 0) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (7, "unseen x1 x2", True), (7, "unseen x1 x2", True)], "doc_id long, text string, held_out boolean")
+    out = [r for r in neural_lm.score(docs, work, common=10).collect() if r["held_out"] and r["n_tokens"] == 4]
+    alone = neural_lm.score(docs.dropDuplicates(), f"{work}/once", common=10).where("held_out AND n_tokens = 4").collect()
+    assert [tuple(r)[:6] for r in out] == [tuple(alone[0])[:6]] * 2
