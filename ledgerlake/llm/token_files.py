@@ -29,6 +29,8 @@ ROWS = 500
 
 #: ASCII marks that the tokenizer splits from the letters before them.
 _TAIL = b".,!?;:#$%&*)"
+#: A text that shows whether a tokenizer splits words as assumed here.
+_PROBE = "It's a test, of Words; SOME words:\n over-used (twice!) and  more... costs $5 & 12%."
 
 
 @lru_cache(maxsize=1)
@@ -63,7 +65,10 @@ def word_table(tokenizer: str) -> WordTable:
         core = word.rstrip(_TAIL)
         return [core, word[len(core):]] if len(core) < len(word) and core.decode()[-1:].lower()[-1:].isalpha() else [word]
 
-    return WordTable(lambda found: parts.ids([split(w) for w in found]), limit=600_000)
+    table = WordTable(lambda found: parts.ids([split(w) for w in found]), limit=600_000)
+    if table.ids([words(_PROBE)])[0].tolist() != library.encode(_PROBE, add_special_tokens=False).ids:
+        raise ValueError("the tokenizer minds letter case, or doesn't split words from white space and from the marks after them")
+    return table
 
 
 def tokens(batches: Iterator[pd.DataFrame], tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,11 +85,12 @@ def write(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, parts: in
     """Encode `docs` and write them to the new folder `path`, `end_id` after each document.
 
     A null text counts as empty. Rows that repeat a doc_id are written each. Documents are encoded
-    once, to a table of plain ids in `path`/plain. The codes follow from the counts of all ids;
+    once, to a table of plain ids in `path`/plain. A tokenizer that splits words otherwise is refused. The codes follow from the counts of all ids;
     only these counts, one for each id of the vocabulary, pass through the driver. `parts` is the
     number of files, by default the session's number of shuffle partitions.
     """
     spark = docs.sparkSession
+    word_table(tokenizer)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
+import pytest
 
 from ledgerlake.llm import huffman, language, neural_lm, pieces, repetition, token_files, toxicity
 
@@ -64,6 +66,13 @@ def test_token_files_hold_what_the_library_encodes(spark, work, tokenizer_file):
         start += len(want)
 
 
+def test_tokenizer_that_minds_letter_case_is_refused(tokenizer_file):
+    other = json.loads(tokenizer_file("word_bpe_49k.json"))
+    other["normalizer"] = None
+    with pytest.raises(ValueError, match="letter case"):
+        token_files.word_table(json.dumps(other))
+
+
 def test_huffman_codes_are_prefix_free_and_limited():
     rng = np.random.default_rng(1)
     counts = (2.0 ** rng.integers(0, 40, 300)).astype(np.int64)
