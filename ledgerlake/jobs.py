@@ -469,7 +469,8 @@ def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def elt_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily load from the landing listing, in a fresh work folder."""
-    return pipeline.elt_pipeline(read_table(spark, folder, "landing_files"), run_folder(spark, "elt"))
+    run = run_folder(spark, "elt")
+    return _publish_loaded(spark, folder, pipeline.elt_pipeline(read_table(spark, folder, "landing_files"), run), f"{run}/warehouse")
 
 
 def merchant_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
