@@ -11,13 +11,14 @@ finds by job and warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import analytics, conform, fraud_model, investigations, kpis, quality, sketches
-from ledgerlake.plans import pipeline, quarantine, refresh, snapshots, storage
+from ledgerlake.operators import analytics, conform, connected, fraud_model, investigations, kpis, quality, sketches, statements
+from ledgerlake.plans import export, pipeline, quarantine, refresh, snapshots, storage
 from ledgerlake.session import latest_run, publish_run, resumed_run, run_folder
 from ledgerlake.sources import csv_io, landing, synthetic
 from ledgerlake.sources.tables import read_staging, read_table, read_typed, table_files, table_version, write_table
@@ -212,6 +213,29 @@ def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     return investigations.common_purchase_points(_facts(spark, folder))
 
 
+def connected_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped by shared emails and addresses, so that duplicates can be reviewed together."""
+    return connected.connected_customers(read_table(spark, folder, "dim_customers"), run_folder(spark, "connected-customers"))
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statement of every account, worked back from its present balance."""
+    return statements.account_statements(read_table(spark, folder, "dim_accounts"), _facts(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who are new, stayed, came back or left, month by month."""
+    return statements.customer_retention(read_table(spark, folder, "dim_accounts"), _facts(spark, folder))
+
+
+def pseudonymised_export(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of the warehouse for analysts, with pseudonyms for ids; returns its transactions.
+
+    Give the same `secret` to match ids across exports. Without one, a random secret is used and forgotten.
+    """
+    return export.pseudonymised_export(read_typed(spark, folder), secret or secrets.token_hex(32), run_folder(spark, "pseudonymised"))
+
+
 # Conformance and data quality.
 
 def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
