@@ -3,10 +3,13 @@
 A passage is a run of `min_words` words or more, wherever it begins or ends in its lines. Documents are
 winnowed: every window of `min_words` words has the least of its words by rank as its anchor, the first of
 equal ones. A word's rank is a class taken from its hash, so it depends on the word alone. A repeated window
-therefore has the same anchor each time, while one anchor serves many windows. The few words from the
-anchor on are its fingerprint. Only windows whose fingerprint occurs again are hashed whole and
-compared. Overlapping repeated windows join to passages, which so extend both ways to the very word
-where the likeness ends, even if several earlier documents share a passage in part.
+therefore has the same anchor each time. The few words from the anchor on are its fingerprint, and the
+windows that one anchor serves form a block.
+
+Positions of equal fingerprints are joined. Where the whole block is equal, all its windows are repeated at
+once, which settles the inside of passages. Only where blocks differ, at the ends of passages, are single
+windows compared. Repeated blocks and windows that touch make up a passage, which so extends both ways
+to the very word where the likeness ends, even if several earlier documents share a passage in part.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from ledgerlake.llm.text import SPACES
 
 #: A word has the rank of the first of these numbers that divides its hash. Every few words one has the
 #: least rank, which makes most windows share their anchor with their neighbours.
-RANKS = (16, 8, 4)
+RANKS = (32, 16, 8, 4)
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
@@ -34,7 +37,7 @@ def _hashes(text: Column) -> Column:
 
 
 def _anchors(hashes: Column, min_words: int) -> Column:
-    """Anchors of all windows: the first and last window start that each serves, and its fingerprint."""
+    """Anchors of all windows: the first and last window start that each serves, its fingerprint, and its block's hash."""
     length = max(1, min_words // 3)
     reach = min_words - length + 1  # places in a window where an anchor fits
     anchor = lambda first, last, at: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("anchor"))
@@ -53,7 +56,8 @@ def _anchors(hashes: Column, min_words: int) -> Column:
 
         return _let(F.filter(F.sequence(low, high + reach - 1), lambda at: F.get(hashes, at) % ranks[0] == 0), build)
 
-    return cover(F.lit(0), F.size(hashes) - min_words, RANKS)
+    block = lambda x: F.xxhash64(F.slice(hashes, x["first"] + 1, x["last"] - x["first"] + min_words))
+    return F.transform(cover(F.lit(0), F.size(hashes) - min_words, RANKS), lambda x: x.withField("block", block(x)))
 
 
 def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
@@ -64,32 +68,42 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     a window apart are one, so that a short text of one word over and over is no repeat of itself.
     """
     spark, docs = docs.sparkSession, docs.where(F.col("doc_id").isNotNull())
-    found = _let(_hashes(F.col("text")), lambda h: F.when(F.size(h) >= min_words, _anchors(h, min_words)))
-    docs.select("doc_id", F.inline(found)).write.parquet(f"{folder}/anchors")
-    anchors = spark.read.parquet(f"{folder}/anchors")
-    # Written first, so that each side of the join has a shuffle of its own and Spark can split a passage that very many share.
-    anchors.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{folder}/again")
-    starts = (anchors.join(spark.read.parquet(f"{folder}/again"), "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
-              .agg(F.collect_set(F.struct("first", "last")).alias("starts")))
 
+    # Tables are written before a join, so that each side has a shuffle of its own and Spark can split a passage that very many share.
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def is_later(start: str) -> Column:
+        return (F.col("doc_id") > F.col("earliest.doc_id")) | (F.col(start) - F.col("earliest.start") >= (min_words + 1) // 2)
+
+    found = _let(_hashes(F.col("text")), lambda h: F.when(F.size(h) >= min_words, _anchors(h, min_words)))
+    anchors = stored(docs.select("doc_id", F.inline(found)), "anchors")
+    again = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "again")
+    shared = stored(anchors.join(again, "anchor", "left_semi"), "shared")
+    blocks = stored(shared.groupBy("anchor", "block").agg(F.min(F.struct("doc_id", F.col("first").alias("start"))).alias("earliest")), "blocks")
+    differing = stored(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "differing")
+    judged = stored(shared.join(blocks, ["anchor", "block"]).select("doc_id", "first", "last", "anchor", is_later("first").alias("later")), "judged")
+
+    # A block's earliest place stands for its copies when single windows are compared.
+    starts = stored(judged.where("not later").join(differing, "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
+                    .agg(F.collect_set(F.struct("first", "last")).alias("starts")), "starts")
     window = lambda h: lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice(h, at + 1, min_words)).alias("content"))
-    windows = _let(_hashes(F.col("text")), lambda h: F.flatten(F.transform(
+    each = _let(_hashes(F.col("text")), lambda h: F.flatten(F.transform(
         "starts", lambda x: F.transform(F.sequence(x["first"], x["last"]), window(h)))))
-    (docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", F.inline(windows))
-     .write.parquet(f"{folder}/windows"))
-    windows = spark.read.parquet(f"{folder}/windows")
-    (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
-     .where("n > 1").drop("n").write.parquet(f"{folder}/earliest"))
-    later = windows.join(spark.read.parquet(f"{folder}/earliest"), "content").where(
-        (F.col("doc_id") > F.col("earliest.doc_id")) | (F.col("start") - F.col("earliest.start") >= (min_words + 1) // 2))
+    windows = stored(docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", F.inline(each)), "windows")
+    earliest = stored(windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "earliest")
+    single = windows.join(earliest, "content").where(is_later("start")).select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
 
     def merge(s: Column) -> Column:
-        firsts = F.filter(s, lambda x, i: (i == 0) | (x > F.get(s, i - 1) + min_words))
-        lasts = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (x + min_words < F.get(s, i + 1)))
-        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), (b + min_words).alias("after")))
+        firsts = F.filter(s, lambda x, i: (i == 0) | (x["first"] > F.get(s, i - 1)["last"] + min_words))
+        lasts = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (x["last"] + min_words < F.get(s, i + 1)["first"]))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["first"].alias("first"), (b["last"] + min_words).alias("after")))
 
-    return (later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-            .select("doc_id", _let(F.array_sort("starts"), merge).alias("repeated")))
+    return stored(judged.where("later").select("doc_id", "first", "last").union(single).groupBy("doc_id")
+                  .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
+                  .select("doc_id", _let(F.array_sort("starts"), merge).alias("repeated")), "repeated")
 
 
 def _without(text: Column, gone: Column) -> Column:
