@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import percent_of
+from ledgerlake.operators.joins import frequent_keys
 from ledgerlake.operators.timelines import HOUR, micros, totals_at
 
 MONEY_OUT = ["Withdrawal", "Transfer", "Payment"]
@@ -23,7 +24,7 @@ def rapid_fund_movement(txns: DataFrame, hours: int = 24) -> DataFrame:
                        & F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
             .select("transaction_id", "account_id", "transaction_type", "transaction_date", "amount").distinct())
     out = totals_at(rows, "account_id", micros("transaction_date"), {"moved": F.when(~deposit, F.col("amount"))},
-                    {"before": 0, "after": hours * HOUR}, asks=deposit)
+                    {"before": 0, "after": hours * HOUR}, asks=deposit, hot=frequent_keys(txns, "account_id"))
     moved = (F.col("after_moved") - F.col("before_moved")).cast("decimal(25,2)")
     return (out.select("transaction_id", "account_id", "transaction_date", "amount", moved.alias("moved_out"))
             .where(F.col("moved_out") >= F.col("amount")))

@@ -60,3 +60,16 @@ def test_purchase_points_count_visits_before_the_first_fraud(spark):
     want = {("m", 2, 1, 50.0), ("n", 1, 0, 0.0)}
     for times in (1, 2):
         assert {tuple(r) for r in investigations.common_purchase_points(facts(spark, rows * times)).collect()} == want
+
+
+def test_rows_are_shuffled_once_for_all_distances(spark):
+    rows = spark.createDataFrame([("a", i, i * timelines.HOUR) for i in range(30)] + [("b", 0, 5), (None, 1, 5), ("b", 2, None)], "key string, id long, at long")
+    out = timelines.totals_at(rows, "key", F.col("at"), {"n": F.lit(1), "ids": F.col("id")},
+                              {"now": 0, "before": -3 * timelines.HOUR, "later": timelines.HOUR}, hot=[])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    got = {(r["key"], r["id"]): (r["now_n"], r["before_n"], r["later_ids"]) for r in out.collect()}
+    assert got == {("b", 0): (1, 0, 0)} | {("a", i): (i + 1, max(0, i - 2), sum(range(min(i + 2, 30)))) for i in range(30)}
+    spread = timelines.totals_at(rows, "key", F.col("at"), {"n": F.lit(1), "ids": F.col("id")},
+                                 {"now": 0, "before": -3 * timelines.HOUR, "later": timelines.HOUR}, hot=["a"])
+    assert sorted(spread.collect()) == sorted(out.collect())
