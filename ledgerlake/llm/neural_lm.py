@@ -188,7 +188,7 @@ class Weights:
     def predict(self, before: np.ndarray) -> np.ndarray:
         """The vector expected after each row of context symbols, with a 1 for the target's bias."""
         out = np.ones((len(before), DIM + 1), np.float32)
-        out[:, :DIM] = sum(self.context[before[:, k]] * self.place[k] for k in range(CONTEXT))
+        out[:, :DIM] = sum(self.context.take(before[:, k], axis=0) * self.place[k] for k in range(CONTEXT))
         return out
 
 
@@ -211,11 +211,13 @@ def contexts(texts: list[bytes], symbols: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _climb(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray, rate: float) -> None:
-    """Add `steps`, summed by row number, to the rows of `weights`; AdaGrad keeps its sums in `squares`."""
-    order = np.argsort(rows, kind="stable")
-    ordered = rows[order]
-    starts = np.flatnonzero(np.diff(ordered.astype(np.int64), prepend=-1))
-    touched, total = ordered[starts], np.add.reduceat(steps[order], starts, axis=0)
+    """Add `steps`, one in each column, to the `rows` of `weights`, summed by row; AdaGrad keeps its sums in `squares`."""
+    touched = np.flatnonzero(np.bincount(rows, minlength=len(weights)))
+    place = np.empty(len(weights), np.int64)
+    place[touched] = np.arange(len(touched))
+    place = place[rows]
+    # Counting with weights sums a column several times faster than sorting the steps by row.
+    total = np.stack([np.bincount(place, column) for column in steps], axis=1).astype(np.float32)
     squares[touched] += total * total
     weights[touched] += rate * total / (np.sqrt(squares[touched]) + 1e-7)
 
@@ -241,23 +243,23 @@ def learn(weights: Weights, squares: Weights, target: np.ndarray, before: np.nda
     true = _error(np.einsum("nd,nd->n", predicted, own) - odds[group])[:, None] + 1
     false = _error(predicted @ others.T - odds[drawn])
     back = true * own + false @ others
-    _climb(weights.group, squares.group, np.concatenate([group, drawn]), np.concatenate([true * predicted, false.T @ predicted]), rate)
+    _climb(weights.group, squares.group, np.concatenate([group, drawn]), np.concatenate([true * predicted, false.T @ predicted]).T, rate)
 
     # Each row has symbols of its own group as noise.
     at = (group_ends - mass)[group][:, None] + rng.random((len(target), noise[1])) * mass[group][:, None]
     drawn = np.clip(np.searchsorted(np.cumsum(share), at), (group * weights.size)[:, None], len(weights.context) - 2)
     odds = np.log(noise[1] * share / mass[:, None] + 1e-30).astype(np.float32).ravel()
     choices = np.column_stack([target, drawn])
-    chosen = weights.symbol[choices]
-    error = _error(np.matmul(chosen, predicted[:, :, None])[:, :, 0] - odds[choices])
+    chosen = weights.symbol.take(choices, axis=0)
+    error = _error(np.einsum("ncd,nd->nc", chosen, predicted) - odds[choices])
     error[:, 0] += 1
-    back += np.matmul(error[:, None], chosen)[:, 0]
-    _climb(weights.symbol, squares.symbol, choices.ravel(), (error[:, :, None] * predicted[:, None]).reshape(-1, DIM + 1), rate)
+    back += np.einsum("nc,ncd->nd", error, chosen)
+    _climb(weights.symbol, squares.symbol, choices.T.ravel(), (np.ascontiguousarray(predicted.T)[:, None] * error.T).reshape(DIM + 1, -1), rate)
 
     back = back[:, :DIM]
-    place_steps = np.stack([(back * weights.context[before[:, k]]).sum(0) for k in range(CONTEXT)])
-    _climb(weights.context, squares.context, before.T.ravel(), (back[None] * weights.place[:, None]).reshape(-1, DIM), rate)
-    _climb(weights.place, squares.place, np.arange(CONTEXT), place_steps, rate)
+    place_steps = np.stack([np.einsum("nd,nd->d", back, weights.context.take(before[:, k], axis=0)) for k in range(CONTEXT)])
+    _climb(weights.context, squares.context, before.T.ravel(), (np.ascontiguousarray(back.T)[:, None] * weights.place.T[:, :, None]).reshape(DIM, -1), rate)
+    _climb(weights.place, squares.place, np.arange(CONTEXT), place_steps.T, rate)
 
 
 def train(coded: DataFrame, symbols: int, rounds: int = 1, seed: int = 31) -> tuple[Weights, np.ndarray]:
@@ -313,13 +315,15 @@ def log_probabilities(texts: list[bytes], weights: Weights) -> tuple[np.ndarray,
 
     def log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         logits -= logits.max(1, keepdims=True)
-        return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(1))
+        own = logits[np.arange(len(chosen)), chosen]
+        return own - np.log(np.exp(logits, out=logits).sum(1))
 
     for a in range(0, len(target), 8 * BATCH):
         wanted, predicted = target[a:a + 8 * BATCH], weights.predict(before[a:a + 8 * BATCH])
         group = wanted // size
-        log = log_softmax(predicted @ weights.group.T, group)
-        order = np.argsort(group, kind="stable")
+        # Scores of a thousand rows at a time stay in the processor's cache.
+        log = np.concatenate([log_softmax(predicted[i:i + 1024] @ weights.group.T, group[i:i + 1024]) for i in range(0, len(group), 1024)])
+        order = np.argsort(group.astype(_width(len(weights.group))), kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             own = slice(group[rows[0]] * size, (group[rows[0]] + 1) * size)
             log[rows] += log_softmax(predicted[rows] @ weights.symbol[own].T, wanted[rows] - own.start)

@@ -145,3 +145,13 @@ def test_repeated_rows_score_alike(spark, work):
     out = [r for r in neural_lm.score(docs, work, common=10).collect() if r["held_out"] and r["n_tokens"] == 4]
     alone = neural_lm.score(docs.dropDuplicates(), f"{work}/once", common=10).where("held_out AND n_tokens = 4").collect()
     assert [tuple(r)[:6] for r in out] == [tuple(alone[0])[:6]] * 2
+
+
+def test_steps_of_a_symbol_are_summed_without_loss():
+    # A common symbol gets thousands of small steps beside a large one.
+    steps = np.full((1, 20_001), 0.01, np.float32)
+    steps[0, 0] = 1e6
+    weights, squares = np.zeros((3, 1), np.float32), np.zeros((3, 1), np.float32)
+    neural_lm._climb(weights, squares, np.full(20_001, 1, np.uint16), steps, 0.5)
+    assert np.sqrt(squares[:, 0]).tolist() == pytest.approx([0, 1e6 + 200, 0], rel=1e-6)
+    assert weights[:, 0].tolist() == pytest.approx([0, 0.5, 0])
