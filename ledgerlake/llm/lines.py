@@ -23,7 +23,7 @@ from ledgerlake.llm.text import SPACES
 
 #: A word has the rank of the first of these numbers that divides its hash. Every few words one has the
 #: least rank, which makes most windows share their anchor with their neighbours.
-RANKS = (32, 16, 8, 4)
+RANKS = (16, 8, 4)
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
@@ -36,28 +36,32 @@ def _hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, SPACES), ""), lambda word: F.xxhash64(word))
 
 
-def _anchors(hashes: Column, min_words: int) -> Column:
-    """Anchors of all windows: the first and last window start that each serves, its fingerprint, and its block's hash."""
-    length = max(1, min_words // 3)
-    reach = min_words - length + 1  # places in a window where an anchor fits
-    anchor = lambda first, last, at: F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("anchor"))
+def _length(min_words: int) -> int:
+    """The number of words in a fingerprint."""
+    return max(1, min_words // 3)
+
 
-    def cover(low: Column, high: Column, ranks: tuple[int, ...]) -> Column:
-        """Anchors of the windows that start from `low` to `high`, none of which has a word of a lesser rank."""
-        if not ranks:
-            return F.transform(F.sequence(low, high), lambda at: anchor(at, at, at))
+def _anchors(hashes: Column, min_words: int) -> Column:
+    """Anchors of all windows: the first and last window start that each serves, and its own place."""
+    reach = min_words - _length(min_words) + 1  # places in a window where an anchor fits
+    anchor = lambda first, last, at: F.struct(first.alias("first"), last.alias("last"), at.alias("at"))
 
+    def cover(low: Column, high: Column, found: Column, ranks: tuple[int, ...]) -> Column:
+        """Anchors of the windows that start from `low` to `high`; `found` has the words of the first of `ranks`, none is of a lesser one."""
         def build(chosen: Column) -> Column:
             after = lambda k: F.coalesce(F.get(chosen, k - 1) + 1, low)
-            served = F.transform(chosen, lambda at, k: anchor(F.greatest(after(k), at - reach + 1), F.least(at, high), at))
-            others = F.transform(F.concat(chosen, F.array(high + reach)), lambda at, k: F.when(
-                at - reach >= after(k), cover(after(k), at - reach, ranks[1:])))
-            return F.concat(F.filter(served, lambda x: x["first"] <= x["last"]), F.flatten(F.array_compact(others)))
+            ranked = lambda a, b: F.filter(F.sequence(a, b + reach - 1), lambda at: F.get(hashes, at) % ranks[1] == 0)
+            rest = lambda a, b: cover(a, b, ranked(a, b), ranks[1:]) if ranks[1:] else F.transform(F.sequence(a, b), lambda at: anchor(at, at, at))
+            near = lambda at, k: F.array(anchor(F.greatest(after(k), at - reach + 1), F.least(at, high), at))
+            return F.flatten(F.transform(F.concat(chosen, F.array(high + reach)), lambda at, k: F.when(
+                at - reach < after(k), near(at, k)).otherwise(F.concat(rest(after(k), at - reach), near(at, k)))))
 
-        return _let(F.filter(F.sequence(low, high + reach - 1), lambda at: F.get(hashes, at) % ranks[0] == 0), build)
+        return _let(found, build)
 
-    block = lambda x: F.xxhash64(F.slice(hashes, x["first"] + 1, x["last"] - x["first"] + min_words))
-    return F.transform(cover(F.lit(0), F.size(hashes) - min_words, RANKS), lambda x: x.withField("block", block(x)))
+    # Most words are looked at only here, so this is one plain pass.
+    first = F.array_compact(F.transform(hashes, lambda h, at: F.when(h % RANKS[0] == 0, at)))
+    high = F.size(hashes) - min_words
+    return cover(F.lit(0), high, F.filter(first, lambda at: at < high + reach), RANKS)
 
 
 def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
@@ -77,8 +81,13 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     def is_later(start: str) -> Column:
         return (F.col("doc_id") > F.col("earliest.doc_id")) | (F.col(start) - F.col("earliest.start") >= (min_words + 1) // 2)
 
-    found = _let(_hashes(F.col("text")), lambda h: F.when(F.size(h) >= min_words, _anchors(h, min_words)))
-    anchors = stored(docs.select("doc_id", F.inline(found)), "anchors")
+    # Slices are hashed outside of lambdas, in rows of their own, where Spark compiles the work.
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("hashes"))
+    found = F.when(F.size("hashes") >= min_words, _anchors(F.col("hashes"), min_words))
+    found = hashed.select("doc_id", "hashes", F.inline(found)).where("first <= last")
+    part = lambda start, length: F.xxhash64(F.slice("hashes", F.col(start) + 1, length))
+    anchors = stored(found.select("doc_id", "first", "last", part("at", F.lit(_length(min_words))).alias("anchor"),
+                                  part("first", F.col("last") - F.col("first") + min_words).alias("block")), "anchors")
     again = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "again")
     shared = stored(anchors.join(again, "anchor", "left_semi"), "shared")
     blocks = stored(shared.groupBy("anchor", "block").agg(F.min(F.struct("doc_id", F.col("first").alias("start"))).alias("earliest")), "blocks")
@@ -88,10 +97,10 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     # A block's earliest place stands for its copies when single windows are compared.
     starts = stored(judged.where("not later").join(differing, "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
                     .agg(F.collect_set(F.struct("first", "last")).alias("starts")), "starts")
-    window = lambda h: lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice(h, at + 1, min_words)).alias("content"))
-    each = _let(_hashes(F.col("text")), lambda h: F.flatten(F.transform(
-        "starts", lambda x: F.transform(F.sequence(x["first"], x["last"]), window(h)))))
-    windows = stored(docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", F.inline(each)), "windows")
+    places = F.flatten(F.transform("starts", lambda x: F.sequence(x["first"], x["last"])))
+    each = (docs.join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", _hashes(F.col("text")).alias("hashes"), places.alias("places"))
+            .select("doc_id", "hashes", F.explode("places").alias("start")))
+    windows = stored(each.select("doc_id", "start", part("start", F.lit(min_words)).alias("content")), "windows")
     earliest = stored(windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "earliest")
     single = windows.join(earliest, "content").where(is_later("start")).select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))

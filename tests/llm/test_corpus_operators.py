@@ -85,6 +85,19 @@ def test_passages_inside_lines_are_deleted_to_the_word(spark, work):
     assert [got[i] for i in range(len(texts))] == want and sum(n for _, n in want) > 500
 
 
+def test_each_window_has_one_anchor_that_follows_from_its_words(spark):
+    rng = random.Random(8)
+    passage = [rng.randint(0, 999) for _ in range(60)]
+    docs = [[rng.randint(0, 999) for _ in range(n)] + passage + [rng.choice([1, 3, 8]) for _ in range(n)] for n in (0, 1, 7, 40)]
+    found = spark.createDataFrame([(d,) for d in docs], "hashes array<long>").select("hashes", lines._anchors(F.col("hashes"), 10).alias("found")).collect()
+    place = {}
+    for row in found:
+        served = [(start, a["at"] - start) for a in row["found"] for start in range(a["first"], a["last"] + 1)]
+        assert sorted(start for start, _ in served) == list(range(len(row["hashes"]) - 9))
+        for start, offset in served:
+            assert 0 <= offset <= 7 and place.setdefault(tuple(row["hashes"][start:start + 10]), offset) == offset
+
+
 def test_exact_duplicates_and_a_second_delivery(spark, work):
     rng = random.Random(4)
     texts = [rng.choice(["a b", "a  b", "a\tb", "c", "", " ", None, f"d{i}"]) for i in range(100)]
