@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 
 import numpy as np
@@ -82,17 +82,21 @@ class WordTable:
         self._numbers = _Numbering()
         self._ids, self._starts, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def ids(self, documents: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all documents, each a list of words, in one array, and the ids in each document."""
+    def each(self, words: Iterable) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all `words` in one array, and the number of ids of each word."""
         if len(self._numbers) > self._limit:
             self._clear()
         known = len(self._numbers)
-        number = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(documents)), np.int64)
+        number = np.fromiter(map(self._numbers.__getitem__, words), np.int64)
         if len(self._numbers) > known:
             ids, lengths = self._encode(list(islice(self._numbers, known, None)))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
         lengths = self._lengths[number]
-        per_document = segment_sum(lengths, np.array([len(d) for d in documents], np.int64)).astype(np.int64)
-        return self._ids[spans(self._starts[number], lengths)], per_document
+        return self._ids[spans(self._starts[number], lengths)], lengths
+
+    def ids(self, documents: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all documents, each a list of words, in one array, and the ids in each document."""
+        ids, lengths = self.each(chain.from_iterable(documents))
+        return ids, segment_sum(lengths, np.array([len(d) for d in documents], np.int64)).astype(np.int64)

@@ -9,10 +9,12 @@ decoded. Any block can be read on its own.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -20,17 +22,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.huffman import Codebook, code_lengths
-from ledgerlake.llm.text import ASCII_LOWER, WordTable, slices, words
+from ledgerlake.llm.text import ASCII_LOWER, WordTable, segment_sum, slices
 
 SLICE_CHARS = 1_000_000
 #: Documents coded or decoded together.
 ROWS = 500
 
 
-#: ASCII marks that the tokenizer splits from the letters before them.
-_TAIL = b".,!?;:#$%&*)"
+#: ASCII marks between letters, digits and the ends of a word, where the tokenizer splits it. Apostrophes have rules of their own.
+_MARKS = re.compile(rb"(?<![^a-z0-9\n])[!-&(-/:-@\[-`{-~]+(?![^a-z0-9\n])")
+#: The characters by which byte-level tokenizers write the bytes that are no visible character of Latin-1.
+_BYTES = {b: chr(256 + i) for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: A text that shows whether a tokenizer splits words as assumed here.
-_PROBE = "It's a test, of Words; SOME words:\n over-used (twice!) and  more... costs $5 & 12%."
+_PROBE = "It's a test, of Words; SOME words:\n over-used (twice!) and  more... costs $5 & 12%. Naïve café, ворона."
+
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text in lower case, but as they are if it may hold a special token, which is matched in its own case."""
+    raw = text.encode() if text else b""
+    return (raw if b"<|" in raw else raw.translate(ASCII_LOWER)).split()
 
 
 @lru_cache(maxsize=1)
@@ -38,7 +48,7 @@ def word_table(tokenizer: str) -> WordTable:
     """Ids of words by a tokenizer (its JSON) of lower-case words, which never joins text across white space.
 
     The table lives as long as the Python worker, so later tasks find the words of earlier ones.
-    Words are looked up without the marks after them and in lower case.
+    Words are looked up without the marks around them.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
     from tokenizers import Tokenizer
@@ -47,27 +57,39 @@ def word_table(tokenizer: str) -> WordTable:
 
     merge = library.model.tokenize
 
+    def prepared(word: bytes) -> str | None:
+        """The word as the tokenizer's model takes it, None if only the library can prepare it."""
+        if word.isalpha() and word.islower():  # true for ASCII bytes only
+            return word.decode()
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0530" and text == text.lower() and is_normalized("NFC", text):
+            return word.decode("latin-1").translate(_BYTES)
+        return None
+
     def encode_each(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        # A word of the letters a to z passes the tokenizer's preparation unchanged, so its model takes it as it is.
-        plain = [w.isalpha() and w.islower() for w in found]  # true for ASCII bytes only
-        other = iter(library.encode_batch_fast([w.decode() for w, p in zip(found, plain, strict=True) if not p], add_special_tokens=False))
-        ids = [[t.id for t in merge(w.decode())] if p else next(other).ids for w, p in zip(found, plain, strict=True)]
+        ready = [prepared(w) for w in found]
+        other = iter(library.encode_batch_fast([w.decode() for w, p in zip(found, ready, strict=True) if p is None], add_special_tokens=False))
+        ids = [next(other).ids if p is None else [t.id for t in merge(p)] for p in ready]
         return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(x) for x in ids], np.int64)
 
     parts = WordTable(encode_each, limit=1_000_000)
 
-    def split(word: bytes) -> list[bytes]:
-        if word.isalpha():
-            return [word.lower()]
-        if b"<|" in word:  # may hold a special token, which is matched in its own case
-            return [word]
-        word = word.translate(ASCII_LOWER)
-        core = word.rstrip(_TAIL)
-        return [core, word[len(core):]] if len(core) < len(word) and core.decode()[-1:].lower()[-1:].isalpha() else [word]
-
-    table = WordTable(lambda found: parts.ids([split(w) for w in found]), limit=600_000)
-    if table.ids([words(_PROBE)])[0].tolist() != library.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError("the tokenizer minds letter case, or doesn't split words from white space and from the marks after them")
+    def encode_parts(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # All words are split at once, with a line for each.
+        lines = b"\n".join([*found, b""])
+        if b"<|" in lines:  # words that may hold a special token stay whole
+            lines = b"\n".join([*[w if b"<|" in w else _MARKS.sub(rb" \g<0> ", w) for w in found], b""])
+        else:
+            lines = _MARKS.sub(rb" \g<0> ", lines)
+        marks = np.frombuffer(lines, np.uint8)
+        inside = (marks != ord(" ")) & (marks != ord("\n"))
+        begun = np.cumsum(inside & ~np.concatenate([[False], inside[:-1]]))
+        ids, lengths = parts.each(lines.split())
+        return ids, segment_sum(lengths, np.diff(begun[marks == ord("\n")], prepend=0)).astype(np.int64)
+
+    table = WordTable(encode_parts, limit=600_000)
+    if table.ids([_words(_PROBE)])[0].tolist() != library.encode(_PROBE, add_special_tokens=False).ids:
+        raise ValueError("the tokenizer minds letter case, is not byte-level, or doesn't split words from white space and from the marks around them")
     return table
 
 
@@ -77,7 +99,7 @@ def tokens(batches: Iterator[pd.DataFrame], tokenizer: str, end_id: int) -> Iter
     for batch in batches:
         texts = batch["text"].tolist()
         for a, b in slices(texts, SLICE_CHARS):
-            ids, lengths = table.ids([words(t) for t in texts[a:b]])
+            ids, lengths = table.ids([_words(t) for t in texts[a:b]])
             yield batch["doc_id"].iloc[a:b].to_numpy(), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
@@ -134,9 +156,10 @@ def write(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, parts: in
                 data, used = codes.encode(unpack(some), n_tokens)
                 yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "n_tokens": n_tokens, "checkpoints": used, "data": data})
 
+    # The plain ids are put in order, not the coded ones, which would be coded twice: once to find the ranges.
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (plain.mapInPandas(code, f"doc_id {kind}, n_tokens long, checkpoints array<int>, data binary")
-     .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    (plain.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+     .mapInPandas(code, f"doc_id {kind}, n_tokens long, checkpoints array<int>, data binary").withColumn("part", F.spark_partition_id())
      .write.parquet(f"{path}/blocks"))
 
 

@@ -53,6 +53,18 @@ def test_pieces_equal_the_library(tokenizer_file):
         assert own.decode(ids) == library.decode(ids)
 
 
+def test_words_with_marks_are_looked_up_by_their_parts(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    text = tokenizer_file("word_bpe_49k.json").decode()
+    library, table = Tokenizer.from_str(text), token_files.word_table(text)
+    # Odd words made up for this test: marks next to other scripts, apostrophes, digits and special tokens.
+    odd = ["well-known", "(naïve)", "it's-x", "(a)--'q'", "–-", "-–", "é-e", "5,000.00", "x≠y", "a-\u0301b", "a=\u0338b", "e\u0301t", "don't.",
+           "a<|endoftext|>B,", "<|EndofText|>-x", "İ-X", "ß", "ворона,", "σς", "ŉ", "a_b`c", "日本-語"]
+    ids, lengths = table.each([w.encode() for w in odd])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w, add_special_tokens=False).ids for w in odd]
+
+
 def test_token_files_hold_what_the_library_encodes(spark, work, tokenizer_file):
     from tokenizers import Tokenizer
 
