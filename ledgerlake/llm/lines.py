@@ -24,6 +24,8 @@ from ledgerlake.llm.text import SPACES
 #: A word has the rank of the first of these numbers that divides its hash. Every few words one has the
 #: least rank, which makes most windows share their anchor with their neighbours.
 RANKS = (16, 8, 4)
+#: Documents that have something to join are marked with one bit of so many. Their number bounds a table that every task gets.
+MARKS = 1 << 25
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
@@ -64,6 +66,19 @@ def _anchors(hashes: Column, min_words: int) -> Column:
     return cover(F.lit(0), high, F.filter(first, lambda at: at < high + reach), RANKS)
 
 
+def _split(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` whose doc_id may be among those of `ids`, and all other rows, which are certainly not.
+
+    Neither part is shuffled, so only the texts of the first part need to be for a join with `ids`. Ids are told
+    apart by a hash: the more there are, the more rows without a partner get into the first part.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (mark % 64).cast("int"))
+    marks = F.broadcast(ids.groupBy(F.shiftright(mark, 6).alias("_place")).agg(F.bit_or(bit).alias("_bits")))
+    marked = (F.shiftright(mark, 6) == F.col("_place")) & (F.getbit("_bits", (mark % 64).cast("int")) == 1)
+    return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
+
+
 def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> DataFrame:
     """Per document with any: doc_id and `repeated`, the passages to delete in order.
 
@@ -98,7 +113,8 @@ def repeated_passages(docs: DataFrame, folder: str, min_words: int = 30) -> Data
     starts = stored(judged.where("not later").join(differing, "anchor", "left_semi").groupBy(F.col("doc_id").alias("_doc_id"))
                     .agg(F.collect_set(F.struct("first", "last")).alias("starts")), "starts")
     places = F.flatten(F.transform("starts", lambda x: F.sequence(x["first"], x["last"])))
-    each = (docs.join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", _hashes(F.col("text")).alias("hashes"), places.alias("places"))
+    compared, _ = _split(docs, starts.withColumnRenamed("_doc_id", "doc_id"))
+    each = (compared.join(starts, F.col("doc_id") == F.col("_doc_id")).select("doc_id", _hashes(F.col("text")).alias("hashes"), places.alias("places"))
             .select("doc_id", "hashes", F.explode("places").alias("start")))
     windows = stored(each.select("doc_id", "start", part("start", F.lit(min_words)).alias("content")), "windows")
     earliest = stored(windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
@@ -142,7 +158,9 @@ def drop_repeated(docs: DataFrame, folder: str, min_words: int = 30) -> DataFram
     """
     found = repeated_passages(docs.select("doc_id", "text"), folder, min_words)
     # The row is kept as one column, so that no name of its own can clash.
-    joined = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(found, F.col("id") == F.col("doc_id"), "left")
+    changed, others = _split(docs.select(F.struct("*").alias("row"), "doc_id"), found)
+    changed = changed.withColumnRenamed("doc_id", "id").join(found, F.col("id") == F.col("doc_id"), "left").select("row", "repeated")
+    joined = changed.union(others.select("row", F.lit(None).cast(found.schema["repeated"].dataType)))
     row = F.col("row")
     text = F.when(F.col("repeated").isNull(), row["text"]).otherwise(_without(row["text"], F.col("repeated")))
     removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, x: n + x["after"] - x["first"])

@@ -85,6 +85,28 @@ def test_passages_inside_lines_are_deleted_to_the_word(spark, work):
     assert [got[i] for i in range(len(texts))] == want and sum(n for _, n in want) > 500
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, work):
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(39)), lambda k: F.concat_ws("x", F.when(F.col("id") % 50 > 0, F.col("id")).otherwise(0), k)), " ")
+    docs = spark.range(1000, 0, -1, 8).select(F.col("id").alias("doc_id"), text.alias("text"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = lines.drop_repeated(docs, work).select("doc_id", "words_removed").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert sorted(r["doc_id"] for r in out if r["words_removed"] == 40) == list(range(100, 1001, 50))
+    assert [r["doc_id"] for r in out if not r["words_removed"]] == [i for i in range(1000, 0, -1) if i % 50 or i == 50]  # still in their order
+
+
+def test_split_loses_no_row(spark, monkeypatch):
+    rows = spark.createDataFrame([(i,) for i in [None, *range(-500, 500), 7]], "doc_id long")
+    for marks in (lines.MARKS, 256):  # with few marks, many rows share one
+        monkeypatch.setattr(lines, "MARKS", marks)
+        maybe, others = ([r["doc_id"] for r in part.collect()] for part in lines._split(rows, rows.where("doc_id % 10 = 7")))
+        assert {i for i in range(-500, 500) if i > 0 and i % 10 == 7} <= set(maybe) and not set(maybe) & set(others)
+        assert len(maybe) + len(others) == 1002 and len(others) > 500
+
+
 def test_each_window_has_one_anchor_that_follows_from_its_words(spark):
     rng = random.Random(8)
     passage = [rng.randint(0, 999) for _ in range(60)]
