@@ -34,6 +34,8 @@ DIM = 16
 SLICE_CHARS = 1_000_000
 SMOOTH = 0.1
 BATCH = 4096
+#: Neighbouring places that are learned from together, so that their context vectors are looked up once.
+RUN = 32
 #: Weights that are averaged together.
 PART = 1024
 
@@ -185,80 +187,144 @@ class Weights:
         cuts = np.cumsum([x.size for x in self.parts()])[:-1]
         return Weights(*[x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(values, cuts), self.parts(), strict=True)])
 
-    def predict(self, before: np.ndarray) -> np.ndarray:
-        """The vector expected after each row of context symbols, with a 1 for the target's bias."""
-        out = np.ones((len(before), DIM + 1), np.float32)
-        out[:, :DIM] = sum(self.context.take(before[:, k], axis=0) * self.place[k] for k in range(CONTEXT))
+    def wide_place(self) -> np.ndarray:
+        """The place weights, repeated for all places of a run."""
+        return np.tile(self.place, RUN)
+
+    def predict(self, seen: np.ndarray) -> np.ndarray:
+        """The vector expected at each place of the runs, with a 1 for the target's bias.
+
+        `seen` has a row for each run: the context vectors of its places and of the `CONTEXT` places before, one after the other.
+        """
+        total, term, place = np.zeros((len(seen), RUN * DIM), np.float32), np.empty((len(seen), RUN * DIM), np.float32), self.wide_place()
+        for k in range(CONTEXT):
+            total += np.multiply(seen[:, before(k)], place[k], out=term)
+        out = np.ones((len(seen) * RUN, DIM + 1), np.float32)
+        out[:, :DIM] = total.reshape(-1, DIM)
         return out
 
 
+def before(k: int) -> slice:
+    """Where a run's context vectors begin and end that are k + 1 places before each of its places."""
+    start = (CONTEXT - 1 - k) * DIM
+    return slice(start, start + RUN * DIM)
+
+
 def by_group(share: np.ndarray, size: int) -> np.ndarray:
     """The symbols' shares with a row of `size` for each group."""
     return np.pad(share, (0, -len(share) % size)).reshape(-1, size)
 
 
-def contexts(texts: list[bytes], symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All symbols, the `CONTEXT` symbols before each (nearest first), and the length of each text.
+class Noise:
+    """Draws groups, and symbols of a given group, as often as they come in the corpus.
+
+    `share` has a row for each group. A symbol is drawn in two looks, however many there are: each place of a
+    group holds a symbol and another one that takes over above the place's `limit`.
+    """
 
-    Places before the beginning of a text hold the number `symbols`.
+    def __init__(self, share: np.ndarray, groups: int, symbols: int):
+        self.groups, self.symbols, self.size = groups, symbols, share.shape[1]
+        mass = share.sum(1)
+        self.ends = np.cumsum(mass)
+        self.group_odds = np.log(groups * mass).astype(np.float32)
+        self.symbol_odds = np.log(symbols * share / mass[:, None] + 1e-30).astype(np.float32).ravel()
+        self.limit, self.other = np.ones(share.size), np.arange(share.size)
+        for start, left in zip(range(0, share.size, self.size), share / mass[:, None] * self.size, strict=True):
+            left = left.tolist()
+            low, high = [i for i, x in enumerate(left) if x < 1], [i for i, x in enumerate(left) if x >= 1]
+            while low and high:
+                i, j = low.pop(), high[-1]
+                self.limit[start + i], self.other[start + i] = left[i], start + j
+                left[j] -= 1 - left[i]
+                if left[j] < 1:
+                    low.append(high.pop())
+
+    def draw_groups(self, rng: np.random.Generator) -> np.ndarray:
+        return np.minimum(np.searchsorted(self.ends, rng.random(self.groups)), len(self.ends) - 1)
+
+    def draw_symbols(self, group: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """A row of symbols for each of the groups."""
+        at = rng.random((self.symbols, len(group))) * self.size
+        place = at.astype(np.int64)
+        at -= place
+        place += group * self.size
+        return np.where(at < self.limit[place], place, self.other[place])
+
+
+def runs(texts: list[bytes], symbols: int) -> np.ndarray:
+    """All texts cut into runs of `RUN` places, a row for each, which begins with the `CONTEXT` places before the run.
+
+    Places before the beginning of a text, and after the last one, hold the number `symbols`.
     """
-    kind = _width(symbols)
-    gap = np.full(CONTEXT, symbols, kind).tobytes()
-    flat = np.frombuffer(gap + gap.join(texts), kind)
-    sizes = np.array([len(t) for t in texts], np.int64) // kind.itemsize
-    at = np.flatnonzero(flat != symbols)
-    return flat[at].astype(np.int64), np.stack([flat[at - k] for k in range(1, CONTEXT + 1)], axis=1), sizes
+    gap = np.full(CONTEXT, symbols, _width(symbols)).tobytes()
+    flat = np.frombuffer(gap + gap.join(texts), _width(symbols))
+    flat = np.pad(flat, (0, (CONTEXT - len(flat)) % RUN), constant_values=symbols)
+    return np.lib.stride_tricks.sliding_window_view(flat, CONTEXT + RUN)[::RUN]
 
 
 def _climb(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray, rate: float) -> None:
     """Add `steps`, one in each column, to the `rows` of `weights`, summed by row; AdaGrad keeps its sums in `squares`."""
+    rows = rows.astype(np.int64, copy=False)
     touched = np.flatnonzero(np.bincount(rows, minlength=len(weights)))
     place = np.empty(len(weights), np.int64)
     place[touched] = np.arange(len(touched))
     place = place[rows]
     # Counting with weights sums a column several times faster than sorting the steps by row.
     total = np.stack([np.bincount(place, column) for column in steps], axis=1).astype(np.float32)
-    squares[touched] += total * total
-    weights[touched] += rate * total / (np.sqrt(squares[touched]) + 1e-7)
+    size = squares.take(touched, axis=0)
+    size += total * total
+    squares[touched] = size
+    np.sqrt(size, out=size)
+    size += 1e-7
+    total *= rate
+    total /= size
+    total += weights.take(touched, axis=0)
+    weights[touched] = total
 
 
 def _error(scores: np.ndarray) -> np.ndarray:
     """How much more probable noise with these scores should be."""
-    return -1 / (1 + np.exp(np.clip(-scores, -30, 30)))
+    out = np.exp(np.minimum(-scores, 30))
+    out += 1
+    return np.divide(-1, out, out=out)
 
 
-def learn(weights: Weights, squares: Weights, target: np.ndarray, before: np.ndarray, share: np.ndarray,
-          rng: np.random.Generator, rate: float = 0.1, noise: tuple[int, int] = (32, 2)) -> None:
-    """Learn from one batch: `target` symbols after the contexts `before`. `share` has a row for each group.
+def learn(weights: Weights, squares: Weights, run: np.ndarray, noise: Noise, rng: np.random.Generator, rate: float = 0.1) -> None:
+    """Learn from one batch of runs.
 
-    True choices are told from `noise` drawn ones, first groups, then symbols of the same group.
+    True choices are told from drawn ones, first groups, then symbols of the same group.
     """
-    predicted, group, mass = weights.predict(before), target // weights.size, share.sum(1)
-    group_ends = np.cumsum(mass)
+    seen, target = weights.context.take(run, axis=0).reshape(len(run), -1), run[:, CONTEXT:].ravel()
+    real = np.flatnonzero(target < len(weights.context) - 1)
+    target, predicted = target[real].astype(np.int64), weights.predict(seen).take(real, axis=0)
+    group, columns = target // weights.size, np.ascontiguousarray(predicted.T)
 
     # All rows are told from the same drawn groups, so their scores are a matrix product.
-    drawn = np.minimum(np.searchsorted(group_ends, rng.random(noise[0])), len(mass) - 1)
-    odds = np.log(noise[0] * mass).astype(np.float32)
-    own, others = weights.group[group], weights.group[drawn]
-    true = _error(np.einsum("nd,nd->n", predicted, own) - odds[group])[:, None] + 1
-    false = _error(predicted @ others.T - odds[drawn])
-    back = true * own + false @ others
-    _climb(weights.group, squares.group, np.concatenate([group, drawn]), np.concatenate([true * predicted, false.T @ predicted]).T, rate)
+    drawn = noise.draw_groups(rng)
+    own, others = weights.group.take(group, axis=0), weights.group[drawn]
+    true = _error(np.einsum("nd,nd->n", predicted, own) - noise.group_odds[group]) + 1
+    false = _error(predicted @ others.T - noise.group_odds[drawn])
+    back = false @ others
+    back += true[:, None] * own
+    _climb(weights.group, squares.group, np.concatenate([group, drawn]), np.hstack([columns * true, columns @ false]), rate)
 
     # Each row has symbols of its own group as noise.
-    at = (group_ends - mass)[group][:, None] + rng.random((len(target), noise[1])) * mass[group][:, None]
-    drawn = np.clip(np.searchsorted(np.cumsum(share), at), (group * weights.size)[:, None], len(weights.context) - 2)
-    odds = np.log(noise[1] * share / mass[:, None] + 1e-30).astype(np.float32).ravel()
-    choices = np.column_stack([target, drawn])
+    choices = np.vstack([target, noise.draw_symbols(group, rng)])
     chosen = weights.symbol.take(choices, axis=0)
-    error = _error(np.einsum("ncd,nd->nc", chosen, predicted) - odds[choices])
-    error[:, 0] += 1
-    back += np.einsum("nc,ncd->nd", error, chosen)
-    _climb(weights.symbol, squares.symbol, choices.T.ravel(), (np.ascontiguousarray(predicted.T)[:, None] * error.T).reshape(DIM + 1, -1), rate)
-
-    back = back[:, :DIM]
-    place_steps = np.stack([np.einsum("nd,nd->d", back, weights.context.take(before[:, k], axis=0)) for k in range(CONTEXT)])
-    _climb(weights.context, squares.context, before.T.ravel(), (np.ascontiguousarray(back.T)[:, None] * weights.place.T[:, :, None]).reshape(DIM, -1), rate)
+    error = _error(np.einsum("cnd,nd->cn", chosen, predicted) - noise.symbol_odds[choices])
+    error[0] += 1
+    back += np.einsum("cn,cnd->nd", error, chosen)
+    _climb(weights.symbol, squares.symbol, choices.ravel(), (columns[:, None] * error).reshape(DIM + 1, -1), rate)
+
+    # A place of a run is context to several targets; its steps are summed before they are added to its symbol.
+    spread = np.zeros((len(run) * RUN, DIM), np.float32)
+    spread[real] = back[:, :DIM]
+    spread = spread.reshape(len(run), -1)
+    steps, term, place, place_steps = np.zeros_like(seen), np.empty_like(spread), weights.wide_place(), np.empty_like(weights.place)
+    for k in range(CONTEXT):
+        place_steps[k] = np.einsum("rn,rn->n", spread, seen[:, before(k)]).reshape(RUN, DIM).sum(0)
+        steps[:, before(k)] += np.multiply(spread, place[k], out=term)
+    _climb(weights.context, squares.context, run.ravel(), np.ascontiguousarray(steps.reshape(-1, DIM).T), rate)
     _climb(weights.place, squares.place, np.arange(CONTEXT), place_steps.T, rate)
 
 
@@ -279,20 +345,22 @@ def train(coded: DataFrame, symbols: int, rounds: int = 1, seed: int = 31) -> tu
     seen = np.full(symbols, 1.0)
     seen[found["symbol"]] += found["n"]
     weights = Weights.start(seen / seen.sum(), seed)
-    share = by_group(seen / seen.sum(), weights.size)
+    noise = Noise(by_group(seen / seen.sum(), weights.size), groups=32, symbols=2)
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast((weights, noise))
 
         def step(batches: Iterator[pd.DataFrame], shared=shared, turn=turn) -> Iterator[pd.DataFrame]:
-            own = shared.value.like(shared.value.flat())
+            start, noise = shared.value
+            own = start.like(start.flat())
             squares, rng, n = own.like(np.zeros(own.flat().size)), np.random.default_rng(seed + turn), 0
             for batch in batches:
                 for a in range(0, len(batch), 1000):
-                    target, before, _ = contexts(batch["symbols"].iloc[a:a + 1000].tolist(), symbols)
-                    steps = -(-len(target) // BATCH)  # each takes tokens at even distances, so from many texts
+                    texts = batch["symbols"].iloc[a:a + 1000].tolist()
+                    cut = runs(texts, symbols)
+                    steps = -(-len(cut) * RUN // BATCH)  # each takes runs at even distances, so from many texts
                     for i in range(steps):
-                        learn(own, squares, target[i::steps], before[i::steps], share, rng)
-                    n += len(target)
+                        learn(own, squares, cut[i::steps], noise, rng)
+                    n += sum(map(len, texts)) // _width(symbols).itemsize
             if n:
                 values = own.flat().astype(np.float64) * n
                 parts = range(0, len(values), PART)
@@ -308,27 +376,40 @@ def train(coded: DataFrame, symbols: int, rounds: int = 1, seed: int = 31) -> tu
     return weights, seen - 1
 
 
-def log_probabilities(texts: list[bytes], weights: Weights) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of every symbol of all texts given those before it, and the texts' lengths."""
-    target, before, sizes = contexts(texts, len(weights.context) - 1)
-    size, out = weights.size, np.zeros(len(target))
+def _log_softmax(predicted: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of the `chosen` one of the targets, for each prediction."""
+    out, ones = np.empty(len(chosen), np.float32), np.ones(len(targets), np.float32)
+    for a in range(0, len(chosen), 1024):  # their scores stay in the processor's cache
+        some = slice(a, a + 1024)
+        logits = predicted[some] @ targets.T
+        own = logits[np.arange(len(logits)), chosen[some]]
+        with np.errstate(over="ignore"):
+            total = np.exp(logits, out=logits) @ ones
+        if not (total.min() > 1e-30 and total.max() < 1e30):  # too small or large for a plain sum
+            logits = predicted[some] @ targets.T
+            top = logits.max(1)
+            own, total = own - top, np.exp(logits - top[:, None]).sum(1)
+        out[some] = own - np.log(total)
+    return out
 
-    def log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        logits -= logits.max(1, keepdims=True)
-        own = logits[np.arange(len(chosen)), chosen]
-        return own - np.log(np.exp(logits, out=logits).sum(1))
 
-    for a in range(0, len(target), 8 * BATCH):
-        wanted, predicted = target[a:a + 8 * BATCH], weights.predict(before[a:a + 8 * BATCH])
+def log_probabilities(texts: list[bytes], weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of every symbol of all texts given those before it, and the texts' lengths."""
+    symbols, size, out = len(weights.context) - 1, weights.size, []
+    cut = runs(texts, symbols)
+    for a in range(0, len(cut), 4096):
+        some = cut[a:a + 4096]
+        wanted = some[:, CONTEXT:].ravel()
+        real = np.flatnonzero(wanted < symbols)
+        wanted, predicted = wanted[real].astype(np.int64), weights.predict(weights.context.take(some, axis=0).reshape(len(some), -1)).take(real, axis=0)
         group = wanted // size
-        # Scores of a thousand rows at a time stay in the processor's cache.
-        log = np.concatenate([log_softmax(predicted[i:i + 1024] @ weights.group.T, group[i:i + 1024]) for i in range(0, len(group), 1024)])
+        log = _log_softmax(predicted, weights.group, group)
         order = np.argsort(group.astype(_width(len(weights.group))), kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            own = slice(group[rows[0]] * size, (group[rows[0]] + 1) * size)
-            log[rows] += log_softmax(predicted[rows] @ weights.symbol[own].T, wanted[rows] - own.start)
-        out[a:a + 8 * BATCH] = log
-    return out / np.log(10), sizes
+            first = group[rows[0]] * size
+            log[rows] += _log_softmax(predicted.take(rows, axis=0), weights.symbol[first:first + size], wanted[rows] - first)
+        out.append(log)
+    return np.concatenate(out) / np.log(10), np.array([len(t) for t in texts], np.int64) // cut.itemsize
 
 
 def score(docs: DataFrame, folder: str, common: int = 200_000) -> DataFrame:

@@ -151,6 +151,44 @@ def test_symbol_probabilities_equal_brute_force_and_sum_to_one():
         assert abs(10 ** each[s] - groups[s // weights.size] * inside[s % weights.size]) < 1e-5
 
 
+def test_training_steps_equal_brute_force_with_each_context_looked_up_once():
+    symbols, rng = 130, np.random.default_rng(2)
+    texts = [rng.integers(0, symbols, n) for n in (1, 700, 3, 40)]
+    run = neural_lm.runs([t.astype("<u2").tobytes() for t in texts], symbols)
+    assert run.size < 1.4 * sum(map(len, texts))  # five vectors a token if each target looked up its own context
+    weights = neural_lm.Weights.start(rng.dirichlet(np.ones(symbols)), 1)
+    noise = neural_lm.Noise(neural_lm.by_group(rng.dirichlet(np.ones(symbols)), weights.size), groups=32, symbols=2)
+    start, squares = weights.like(weights.flat()), weights.like(np.zeros(weights.flat().size))
+    neural_lm.learn(weights, squares, run, noise, np.random.default_rng(3))
+
+    target, rng = np.concatenate(texts), np.random.default_rng(3)
+    groups, drawn = noise.draw_groups(rng), noise.draw_symbols(target // weights.size, rng)
+    error = lambda x: 1 / (1 + np.exp(-x))
+    context, place, at = np.zeros(start.context.shape), np.zeros(start.place.shape), 0
+    for text in texts:
+        for i, s in enumerate(text):
+            before = [text[i - k] if i >= k else symbols for k in range(1, 6)]
+            expected = np.append((start.context[before] * start.place).sum(0), 1)
+            g, back = s // weights.size, 0
+            choices = [(start.group, noise.group_odds, g, 1), *((start.group, noise.group_odds, x, 0) for x in groups),
+                       (start.symbol, noise.symbol_odds, s, 1), *((start.symbol, noise.symbol_odds, x, 0) for x in drawn[:, at])]
+            for vectors, odds, x, true in choices:
+                back = back + (true - error(vectors[x] @ expected - odds[x])) * vectors[x]
+            for k, b in enumerate(before):
+                context[b] += back[:-1] * start.place[k]
+                place[k] += back[:-1] * start.context[b]
+            at += 1
+    assert np.allclose(np.sqrt(squares.context), abs(context), rtol=1e-3, atol=1e-4)
+    assert np.allclose(np.sqrt(squares.place), abs(place), rtol=1e-3, atol=1e-3)
+
+
+def test_noise_comes_as_often_as_the_symbols():
+    share = neural_lm.by_group(np.random.default_rng(4).dirichlet(np.full(130, 0.3)), 12)
+    noise = neural_lm.Noise(share, groups=32, symbols=2)
+    drawn = noise.limit + np.bincount(noise.other, 1 - noise.limit, minlength=share.size)
+    assert np.allclose(drawn.reshape(share.shape) / 12, share / share.sum(1, keepdims=True), atol=1e-9)
+
+
 def test_repeated_rows_score_alike(spark, work):
     rows = [(i, f"common words and w{i % 50}", i % 10 == 0) for i in range(200)]
     docs = spark.createDataFrame([*rows, (7, "unseen x1 x2", True), (7, "unseen x1 x2", True)], "doc_id long, text string, held_out boolean")
